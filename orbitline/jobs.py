@@ -5,7 +5,7 @@ Every job is a function ``(spark, catalog_dir, **params) -> DataFrame``.
 
 from __future__ import annotations
 
-from .plans import catalog, key_dates, platforms, timeline
+from .plans import capability, catalog, country, inventory, key_dates, platforms, timeline
 
 JOBS = {
     # key dates
@@ -52,4 +52,28 @@ JOBS = {
     "sensor_by_rank": timeline.sensor_by_rank,
     "sensor_year_counts": timeline.sensor_year_counts,
     "sun_synchronous_plane_gaps": timeline.sun_synchronous_plane_gaps,
+    # capability
+    "capability_matrix": capability.capability_matrix,
+    "capability_summary": capability.capability_summary,
+    "sensor_presence_matrix": capability.sensor_presence_matrix,
+    "sensor_class_spelling_audit": capability.sensor_class_spelling_audit,
+    # country
+    "country_fleet": country.country_fleet,
+    "country_timeline": country.country_timeline,
+    "country_platform_counts": country.country_platform_counts,
+    "country_sensor_coverage": country.country_sensor_coverage,
+    "owner_fleet_summary": country.owner_fleet_summary,
+    "platform_activity_by_year": country.platform_activity_by_year,
+    # partner inventory
+    "instrument_labels": inventory.instrument_labels,
+    "element_org_paths": inventory.element_org_paths,
+    "system_owner_lists": inventory.system_owner_lists,
+    "element_usage": inventory.element_usage,
+    "platform_instruments": inventory.platform_instruments,
+    "platform_inherited_fields": inventory.platform_inherited_fields,
+    "instrument_overrides": inventory.instrument_overrides,
+    "inventory_instruments": inventory.inventory_instruments,
+    "inventory_systems": inventory.inventory_systems,
+    "inventory_platforms": inventory.inventory_platforms,
+    "mission_inventory": inventory.mission_inventory,
 }

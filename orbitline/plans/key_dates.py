@@ -153,7 +153,7 @@ def exclude_pairs(dates: DataFrame, owners: DataFrame, pairs: list[tuple[str, st
     spark = dates.sparkSession
     listed = F.broadcast(spark.createDataFrame(pairs, f"{acronym} string, date string"))
     hit = owners.select(entity, acronym).join(listed, acronym).select(entity, "date")
-    return dates.join(hit, [entity, "date"], "left_anti")
+    return dates.join(hit, [entity, "date"], "left_anti").select(*dates.columns)
 
 
 def exclude_listed_pairs(spark: SparkSession, catalog_dir: str,

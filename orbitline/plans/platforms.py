@@ -6,7 +6,7 @@ needs more than one shuffle, and most need none.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import config
@@ -70,10 +70,18 @@ def platform_distinct_agencies(spark: SparkSession, catalog_dir: str) -> DataFra
 
 
 def org_ranks(orgs: DataFrame, top: int = 3) -> DataFrame:
-    ordered = F.array_sort(F.collect_list(F.struct("platform_poh_id", "level_3_short_name")))
-    agg = orgs.groupBy("platform_id").agg(F.count(F.lit(1)).alias("orgs"), ordered.alias("o"))
-    return agg.select("platform_id", "orgs", *[
-        F.get(F.col("o"), i)["level_3_short_name"].alias(f"agency_{i + 1}") for i in range(top)])
+    """Row count per platform and the short names of its first ``top`` rows.
+
+    The row-number filter is applied as a group limit before the shuffle, so
+    only ``top`` rows per platform and task travel, however many it has.
+    """
+    counts = orgs.groupBy("platform_id").agg(F.count(F.lit(1)).alias("orgs"))
+    n = F.row_number().over(Window.partitionBy("platform_id").orderBy("platform_poh_id"))
+    firsts = (orgs.select("platform_id", "level_3_short_name", n.alias("n"))
+              .filter(F.col("n") <= top).groupBy("platform_id")
+              .agg(*[F.max(F.when(F.col("n") == i + 1, F.col("level_3_short_name"))).alias(f"agency_{i + 1}")
+                     for i in range(top)]))
+    return counts.join(firsts, "platform_id")
 
 
 def platform_org_ranks(spark: SparkSession, catalog_dir: str) -> DataFrame:

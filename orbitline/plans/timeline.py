@@ -30,7 +30,8 @@ from .platforms import orbit_codes, sensor_classes
 from ..functions.labels import is_owner_affiliation
 
 
-def coordination_platforms(cat: Catalog, network: str = config.COORDINATION_GROUP) -> DataFrame:
+def coordination_platforms(cat: Catalog, network: str = config.COORDINATION_GROUP,
+                           require_acronym: bool = True) -> DataFrame:
     """Platforms the coverage charts may show.
 
     A platform qualifies when it has an acronym, belongs to a satellite
@@ -50,9 +51,10 @@ def coordination_platforms(cat: Catalog, network: str = config.COORDINATION_GROU
                      .agg(F.max(not_in_keep_null("sensing_element_type",
                                                  config.FAILED_ELEMENT_TYPES).cast("int")).alias("k")))
     all_failed = element_state.filter(F.col("k") == 0).select("platform_id")
-    return (cat.platforms
-            .filter(F.col("platform_acronym").isNotNull()
-                    & F.col("platform_deployment_plans").contains(network))
+    platforms = cat.platforms.filter(F.col("platform_deployment_plans").contains(network))
+    if require_acronym:
+        platforms = platforms.filter(F.col("platform_acronym").isNotNull())
+    return (platforms
             .join(linked, "platform_id", "left_semi")
             .join(owned, "platform_id", "left_semi")
             .join(all_failed, "platform_id", "left_anti"))
