@@ -5,9 +5,15 @@ Every job is a function ``(spark, catalog_dir, **params) -> DataFrame``.
 
 from __future__ import annotations
 
+from .sources import snapshot
+from .streaming import key_dates as streaming_key_dates
 from .plans import capability, catalog, country, inventory, key_dates, platforms, timeline
 
 JOBS = {
+    # loading and writing
+    "catalog_snapshot_load": snapshot.catalog_snapshot_load,
+    "sink_partitioned_reports": catalog.sink_partitioned_reports,
+    "key_dates_stream_first": streaming_key_dates.key_dates_stream_first,
     # key dates
     "key_dates_first": key_dates.key_dates_first,
     "system_key_dates_first": key_dates.system_key_dates_first,

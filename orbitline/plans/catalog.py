@@ -226,3 +226,17 @@ def joint_mission_clusters(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return labels.join(sizes, "cluster_id").select("system_id", "cluster_id", "cluster_size")
 
 
+
+
+def sink_partitioned_reports(spark: SparkSession, catalog_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the network membership report with one folder per network; return it read back.
+
+    A null acronym gets its own folder; acronyms with ``/`` or non-ASCII
+    text round-trip through Spark's partition-path escaping.  Earlier output
+    under ``out_dir`` is replaced whole.
+    """
+    from ..sources.sinks import read_partitioned, write_partitioned
+    out = out_dir or scratch_path(spark, "network-reports")
+    report = membership(Catalog(spark, catalog_dir)).select("network_acronym", "system_id", "system_name")
+    write_partitioned(report, out, "network_acronym", sort_within=["system_id"])
+    return read_partitioned(spark, out, "network_acronym").select("network_acronym", "system_id", "system_name")

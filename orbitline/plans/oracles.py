@@ -1,6 +1,6 @@
 """Reference SQL kept beside the reports as an independent statement of results.
 
-Each ``<report>.sql`` file is DuckDB SQL over the catalog tables registered as
+Each ``<report>.sql`` file (beside the report's module) is DuckDB SQL over the catalog tables registered as
 views under their own names.  The test suite runs it against the same
 Parquet files and compares the rows with the Spark report's.
 """
@@ -9,12 +9,17 @@ from __future__ import annotations
 
 from pathlib import Path
 
-_HERE = Path(__file__).parent
+_PACKAGE = Path(__file__).parent.parent
+_FOLDERS = [_PACKAGE / "plans", _PACKAGE / "sources"]
+
+
+def _files() -> dict[str, Path]:
+    return {p.stem: p for folder in _FOLDERS for p in folder.glob("*.sql")}
 
 
 def oracle_names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(_files())
 
 
 def oracle_sql(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+    return _files()[name].read_text()

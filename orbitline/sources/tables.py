@@ -1,0 +1,92 @@
+"""Tables replaced all at once: data folders plus an append-only commit log.
+
+Each write lands in a new data folder; only then is a commit file created
+that names it.  Readers follow the highest commit, so they see either the
+previous version or the new one, never a half-written table, and a job that
+stops midway leaves no commit behind.  Creating a file that must not exist
+is the only atomic step needed, which shared file systems and object stores
+both provide.  Commits may also record a key (say a stream's batch id) so a
+rerun of the same step can see it was already applied.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        conf = spark._jsc.hadoopConfiguration()
+        self._fs = self._Path(self.root).getFileSystem(conf)
+
+    def _commits(self) -> list[tuple[int, str]]:
+        log = self._Path(f"{self.root}/_commits")
+        if not self._fs.exists(log):
+            return []
+        out = []
+        for status in self._fs.listStatus(log):
+            name = status.getPath().getName()
+            if name.isdigit():
+                out.append((int(name), status.getPath().toString()))
+        return sorted(out)
+
+    def _read_text(self, path: str) -> str:
+        stream = self._fs.open(self._Path(path))
+        try:
+            reader = self.spark._jvm.java.io.BufferedReader(
+                self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            return "\n".join(lines)
+        finally:
+            stream.close()
+
+    def current(self) -> dict | None:
+        commits = self._commits()
+        if not commits:
+            return None
+        return json.loads(self._read_text(commits[-1][1]))
+
+    def applied_keys(self) -> set[str]:
+        cur = self.current()
+        return set(cur.get("applied", [])) if cur else set()
+
+    def read(self, name: str = "data") -> DataFrame | None:
+        cur = self.current()
+        if cur is None:
+            return None
+        return self.spark.read.parquet(cur["folders"][name])
+
+    def commit(self, frames: dict[str, DataFrame], applied_key: str | None = None,
+               extra: dict | None = None) -> dict:
+        """Write every frame to a new folder, then publish them in one commit."""
+        version = uuid.uuid4().hex
+        folders = {}
+        for name, df in frames.items():
+            folder = f"{self.root}/{name}-{version}"
+            df.write.mode("errorifexists").parquet(folder)
+            folders[name] = folder
+        previous = self.current() or {}
+        applied = list(previous.get("applied", []))
+        if applied_key is not None and applied_key not in applied:
+            applied.append(applied_key)
+        record = {"version": version, "folders": folders, "applied": applied, **(extra or {})}
+        commits = self._commits()
+        number = commits[-1][0] + 1 if commits else 0
+        target = self._Path(f"{self.root}/_commits/{number:020d}")
+        out = self._fs.create(target, False)
+        try:
+            out.write(bytearray(json.dumps(record).encode("utf-8")))
+        finally:
+            out.close()
+        return record
