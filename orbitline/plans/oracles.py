@@ -10,7 +10,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent.parent
-_FOLDERS = [_PACKAGE / "plans", _PACKAGE / "sources"]
+_FOLDERS = [_PACKAGE / "plans", _PACKAGE / "sources", _PACKAGE / "streaming"]
 
 
 def _files() -> dict[str, Path]:
