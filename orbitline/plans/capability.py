@@ -54,14 +54,12 @@ def satellite_rows(cat: Catalog, slots: int) -> DataFrame:
         F.array_distinct(F.flatten(F.transform(
             F.filter(s, lambda x: x["key"] == F.lit(config.SENSORS_KEY)),
             lambda x: F.coalesce(split_list(x["value"]), F.array().cast("array<string>"))))).alias("classes"))
-    ids = plats.select("platform_id")
-    owners = (cat.platform_orgs.join(ids, "platform_id", "left_semi").filter(is_owner_affiliation())
+    owners = (cat.platform_orgs.filter(is_owner_affiliation())
               .groupBy("platform_id")
               .agg(F.array_sort(F.collect_list(F.struct("platform_poh_id", na_text(owner_label()).alias("l"))))
                    .alias("o"))
               .select("platform_id", F.transform("o", lambda x: x["l"]).alias("agencies")))
-    dates = (cat.platform_dates.join(ids, "platform_id", "left_semi")
-             .filter(F.col("date_type").isin(LAUNCH, END_OF_LIFE))
+    dates = (cat.platform_dates.filter(F.col("date_type").isin(LAUNCH, END_OF_LIFE))
              .select("platform_id", "platform_date_id", "date_type",
                      F.date_format(parse_key_date("date"), "yyyy-MM-dd").alias("d"))
              .groupBy("platform_id")

@@ -152,14 +152,19 @@ def coverage_slots(plans, n: int):
     return split_slots(section, n, ":", value=trim_left)
 
 
-def sensor_classes(platforms: DataFrame, slots: int = 4) -> DataFrame:
-    """Distinct ``(platform_id, sensor)`` named in the ``Sensors`` slot."""
-    s = coverage_slots(F.col("platform_deployment_plans"), slots)
+def sensor_class_array(plans, slots: int = 4):
+    """Distinct sensor classes named in the ``Sensors`` slot, as an array (empty if none)."""
+    s = coverage_slots(plans, slots)
     values = F.transform(F.filter(s, lambda x: x["key"] == F.lit(config.SENSORS_KEY)),
                          lambda x: x["value"])
     pieces = F.flatten(F.transform(values, lambda v: F.coalesce(split_list(v), F.array().cast("array<string>"))))
-    return (platforms.filter(F.col("platform_deployment_plans").isNotNull())
-            .select("platform_id", F.explode(F.array_distinct(pieces)).alias("sensor")))
+    return F.coalesce(F.array_distinct(pieces), F.array().cast("array<string>"))
+
+
+def sensor_classes(platforms: DataFrame, slots: int = 4) -> DataFrame:
+    """Distinct ``(platform_id, sensor)`` named in the ``Sensors`` slot."""
+    return platforms.select("platform_id", F.explode(
+        sensor_class_array(F.col("platform_deployment_plans"), slots)).alias("sensor"))
 
 
 def platform_sensor_classes(spark: SparkSession, catalog_dir: str) -> DataFrame:
@@ -215,11 +220,7 @@ def profile(platforms: DataFrame, dates: DataFrame, orgs: DataFrame) -> DataFram
         F.when(F.size(literal_items("country_names")) > 0,
                literal_display("country_names")).alias("countries"),
         "platform_deployment_plans")
-    s = coverage_slots(F.col("platform_deployment_plans"), 4)
-    values = F.transform(F.filter(s, lambda x: x["key"] == F.lit(config.SENSORS_KEY)), lambda x: x["value"])
-    pieces = F.flatten(F.transform(values, lambda v: F.coalesce(split_list(v), F.array().cast("array<string>"))))
-    base = base.withColumn("sensors", F.coalesce(F.array_sort(F.array_distinct(pieces)),
-                                                 F.array().cast("array<string>"))) \
+    base = base.withColumn("sensors", F.array_sort(sensor_class_array(F.col("platform_deployment_plans")))) \
         .drop("platform_deployment_plans")
     life = lifetimes(dates).select("platform_id", "launch_date", "eol_date")
     agencies = distinct_agencies(orgs).select("platform_id", "agencies_known")

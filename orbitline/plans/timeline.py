@@ -26,7 +26,8 @@ from ..operators.reshape import year_cells
 from ..sources.catalog import Catalog
 from .catalog import not_in_keep_null, satellite_systems
 from .key_dates import lifetimes
-from .platforms import orbit_codes, sensor_classes
+from ..functions import orbit as orb
+from .platforms import sensor_class_array
 from ..functions.labels import is_owner_affiliation
 
 
@@ -65,15 +66,21 @@ def lifetimes_by_sensor(cat: Catalog, network: str = config.COORDINATION_GROUP)
 
     Platforms sharing an acronym are one: the lowest platform_id gives the
     orbit fields, the lowest key-date id of each type gives the dates.  Rows
-    without both a launch and an end-of-life date are dropped.
+    without both a launch and an end-of-life date are dropped.  Classes and
+    orbit codes come from one projection of the in-scope platforms.
     """
     platforms = coordination_platforms(cat, network)
-    classes = sensor_classes(platforms)
-    orbits = orbit_codes(platforms)
-    life = lifetimes(cat.platform_dates.join(platforms.select("platform_id"), "platform_id", "left_semi"))
-    rows = (classes.join(platforms.select("platform_id", "platform_acronym"), "platform_id")
-            .join(orbits, "platform_id")
-            .join(life, "platform_id", "left"))
+    args = ("orbit_type", "orbit_crossing_time", "satellite_longitude_deg", "orbit_inclination_deg")
+    per_platform = platforms.select(
+        "platform_id", "platform_acronym",
+        orb.orbit_code(*args).alias("orbit_code"),
+        orb.orbit_code(*args, bucket_sun_synchronous=False).alias("sun_sync_code"),
+        orb.orbit_longitude("orbit_type", "satellite_longitude_deg").alias("longitude"),
+        F.explode(sensor_class_array(F.col("platform_deployment_plans"))).alias("sensor"))
+    # Aggregated before joining: the key-date scan is needed anyway, and the
+    # join then meets one row per platform instead of every key-date row.
+    life = lifetimes(cat.platform_dates)
+    rows = per_platform.join(life, "platform_id", "left")
     grouped = rows.groupBy("sensor", F.col("platform_acronym").alias("platform")).agg(
         F.min(F.struct("platform_id", "orbit_code", "sun_sync_code", "longitude")).alias("o"),
         F.min(F.when(F.col("launch_id").isNotNull(),
