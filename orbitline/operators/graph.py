@@ -5,9 +5,15 @@ platform).  Labels propagate as minima: each ``via`` takes the smallest label
 of its nodes, each node the smallest label of its ``via`` values.  Every
 round is two grouped aggregations that Spark combines map-side, so a
 ``via`` value shared by very many nodes never lands whole in one task, and
-no pairs of nodes are ever materialised.  Each round's labels are
-checkpointed, keeping the lineage (and recovery after a lost executor)
-one round long.  Rounds repeat until no label changes.
+no pairs of nodes are ever materialised.
+
+Propagation alone needs as many rounds as the longest path in the graph.
+Each round therefore also jumps pointers: a node's label is itself a node,
+and the node takes that node's label when it is smaller.  Label chains halve
+every round, so a long chain of joint missions settles in a logarithmic
+number of rounds.  Each round's labels are checkpointed, keeping the lineage
+(and recovery after a lost executor) one round long.  Rounds repeat until no
+label changes.
 """
 
 from __future__ import annotations
@@ -28,11 +34,16 @@ def connected_components(edges: DataFrame, node: str, via: str,
         .checkpoint(eager=True)
     linked = links.where(F.col(via).isNotNull())
     while True:
-        via_min = linked.join(labels, node).groupBy(via).agg(F.min("_label").alias("_via_label"))
+        parents = labels.select(F.col(node).alias("_parent"), F.col("_label").alias("_grand"))
+        jumped = (labels.join(parents, F.col("_label") == F.col("_parent"), "left")
+                  .select(node, F.col("_label").alias("_start"),
+                          F.least("_label", F.coalesce("_grand", "_label")).alias("_label")))
+        via_min = linked.join(jumped, node).groupBy(via).agg(F.min("_label").alias("_via_label"))
         node_min = linked.join(via_min, via).groupBy(node).agg(F.min("_via_label").alias("_new"))
-        updated = (labels.join(node_min, node, "left")
+        updated = (jumped.join(node_min, node, "left")
                    .select(node, F.least("_label", F.coalesce("_new", "_label")).alias("_label"),
-                           (F.col("_new") < F.col("_label")).alias("_changed"))
+                           F.col("_start"))
+                   .select(node, "_label", (F.col("_label") < F.col("_start")).alias("_changed"))
                    .checkpoint(eager=True))
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")

@@ -87,15 +87,16 @@ def wide_table(cat: Catalog) -> DataFrame:
                     "sensing_element_name", "sensing_element_acronym", "sensing_element_type"))
 
 
-def catalog_wide(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """The wide, fanned-out table the coverage and capability reports start from."""
-    return wide_table(Catalog(spark, catalog_dir))
+def catalog_wide(spark: SparkSession, catalog_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the wide, fanned-out table the reports start from; return it read back.
 
-
-def write_wide_table(spark: SparkSession, catalog_dir: str, out_dir: str) -> DataFrame:
-    """Write the wide table as Parquet (replacing earlier output) and read it back."""
-    catalog_wide(spark, catalog_dir).write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    The table lands under ``out_dir`` (default: a new folder in the checkpoint
+    folder), replacing earlier output there whole.  Report jobs that start
+    from it read the written files instead of repeating eight joins.
+    """
+    out = out_dir or scratch_path(spark, "catalog-wide")
+    wide_table(Catalog(spark, catalog_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def membership(cat: Catalog) -> DataFrame:

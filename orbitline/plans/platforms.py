@@ -16,6 +16,7 @@ from ..functions.text import (literal_display, literal_items, section_after_last
                               section_before_first, strip_name_suffix, trim_left)
 from ..operators.aggregate import first_seen_distinct
 from ..operators.reshape import slot_value, split_list, split_slots
+from ..session import scratch_path
 from ..sources.catalog import Catalog
 from .key_dates import lifetimes
 
@@ -229,7 +230,14 @@ def profile(platforms: DataFrame, dates: DataFrame, orgs: DataFrame) -> DataFram
                     "eol_date", "countries", "agencies_known", "sensors"))
 
 
-def platform_profile(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """One enriched row per platform: name, orbit, first dates, countries, owners, sensors."""
+def platform_profile(spark: SparkSession, catalog_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one enriched row per platform (name, orbit, first dates, countries,
+    owners, sensors) as the profile table; return it read back.
+
+    The table lands under ``out_dir`` (default: a new folder in the checkpoint
+    folder), replacing earlier output there whole.
+    """
     cat = Catalog(spark, catalog_dir)
-    return profile(cat.platforms, cat.platform_dates, cat.platform_orgs)
+    out = out_dir or scratch_path(spark, "platform-profile")
+    profile(cat.platforms, cat.platform_dates, cat.platform_orgs).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

@@ -23,6 +23,8 @@ from ..functions.dates import covered_years
 from ..functions.palettes import palette_color
 from ..operators.ranking import rank_rows
 from ..operators.reshape import year_cells
+from ..session import scratch_path
+from ..sources.sinks import read_partitioned, write_partitioned
 from ..sources.catalog import Catalog
 from .catalog import not_in_keep_null, satellite_systems
 from .key_dates import lifetimes
@@ -116,20 +118,44 @@ def chart_code(variant: str) -> Column:
     return F.col("sun_sync_code") if variant == config.UNBUCKETED else F.col("orbit_code")
 
 
-def sensor_timeline(lifetimes_df: DataFrame, sensor: str, variant: str,
-                    window: tuple[int, int] = config.SENSOR_WINDOW) -> DataFrame:
-    """Wide coverage chart of one sensor class in the given variant's order."""
+def sensor_timelines(lifetimes_df: DataFrame, variant: str,
+                     window: tuple[int, int] = config.SENSOR_WINDOW) -> DataFrame:
+    """Wide coverage charts of every class in ``lifetimes_df``, each ranked
+    by itself in the given variant's order, with a ``sensor`` column."""
     first, last = window
     code = chart_code(variant)
-    rows = (lifetimes_df.filter(F.col("sensor") == sensor)
-            .select("platform", code.alias("orbit_code"), "longitude", "launch_date", "eol_date",
+    rows = (lifetimes_df
+            .select("sensor", "platform", code.alias("orbit_code"), "longitude", "launch_date", "eol_date",
                     covered_years("launch_date", "eol_date", first, last).alias("years"))
             .filter(F.size("years") > 0))
-    ranked = rank_rows(rows, variant_keys(variant, F.col("orbit_code"), F.col("longitude")))
-    return ranked.select("row_rank", "platform", "orbit_code", "launch_date", "eol_date",
+    ranked = rank_rows(rows, variant_keys(variant, F.col("orbit_code"), F.col("longitude")), group=["sensor"])
+    return ranked.select("sensor", "row_rank", "platform", "orbit_code", "launch_date", "eol_date",
                          *year_cells(F.col("years"), F.col("orbit_code"), first, last))
 
 
+def sensor_timeline(lifetimes_df: DataFrame, sensor: str, variant: str,
+                    window: tuple[int, int] = config.SENSOR_WINDOW) -> DataFrame:
+    """Wide coverage chart of one sensor class in the given variant's order."""
+    return sensor_timelines(lifetimes_df.filter(F.col("sensor") == sensor), variant, window).drop("sensor")
+
+
+def write_sensor_timelines(spark: SparkSession, catalog_dir: str, out_dir: str,
+                           variant: str = config.BY_LAUNCH,
+                           charts: list[config.Chart] = config.CHARTS) -> DataFrame:
+    """Draw one variant's chart for every class of the chart list in a single
+    pass and write one output folder per class; return the charts read back.
+
+    The lifetimes are computed once for all classes and each class is ranked
+    inside its own group, so the run costs one scan of the catalog however
+    long the list is.
+    """
+    listed = chart_list(spark, charts).select("sensor")
+    lifetimes_df = lifetimes_by_sensor(Catalog(spark, catalog_dir)).join(F.broadcast(listed), "sensor", "left_semi")
+    charts_df = sensor_timelines(lifetimes_df, variant)
+    write_partitioned(charts_df, out_dir, "sensor", sort_within=["row_rank"])
+    return read_partitioned(spark, out_dir, "sensor").select(*charts_df.columns)
+
+
 def timeline_by_orbit(spark: SparkSession, catalog_dir: str,
                       sensor: str = "Multi-viewing, Multi-channel, Multi-polarisation imager") -> DataFrame:
     """Coverage chart ordered by orbit code, platform, end of life."""
@@ -229,11 +255,19 @@ def all_sensor_cells(lifetimes_df: DataFrame, charts: DataFrame,
                          F.explode("years").alias("year"), "orbit_code", "longitude", "palette")
 
 
-def timeline_all_sensors(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """All coverage charts in one pass, as long cells in each chart's own order."""
+def timeline_all_sensors(spark: SparkSession, catalog_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All coverage charts in one pass, as long cells in each chart's own order.
+
+    The cells are written with one output folder per sensor class under
+    ``out_dir`` (default: a new folder in the checkpoint folder), replacing
+    earlier output there whole, and returned read back.
+    """
     cat = Catalog(spark, catalog_dir)
-    cells = all_sensor_cells(lifetimes_by_sensor(cat), chart_list(spark))
-    return cells.select("sensor", "sensor_rank", "row_rank", "platform", "year", "orbit_code")
+    columns = ["sensor", "sensor_rank", "row_rank", "platform", "year", "orbit_code"]
+    cells = all_sensor_cells(lifetimes_by_sensor(cat), chart_list(spark)).select(*columns)
+    out = out_dir or scratch_path(spark, "timelines")
+    write_partitioned(cells, out, "sensor", sort_within=["row_rank", "year"])
+    return read_partitioned(spark, out, "sensor").select(*columns)
 
 
 def timeline_cell_colors(spark: SparkSession, catalog_dir: str) -> DataFrame:
@@ -244,14 +278,6 @@ def timeline_cell_colors(spark: SparkSession, catalog_dir: str) -> DataFrame:
                         "palette", palette_color("palette", "orbit_code", "longitude").alias("color"))
 
 
-def write_timelines(spark: SparkSession, catalog_dir: str, out_dir: str) -> DataFrame:
-    """Write all charts' cells with one folder per sensor class; return them read back."""
-    from ..sources.sinks import write_partitioned, read_partitioned
-    cells = timeline_all_sensors(spark, catalog_dir)
-    write_partitioned(cells, out_dir, "sensor", sort_within=["row_rank", "year"])
-    return read_partitioned(spark, out_dir, "sensor")
-
-
 def index_of_sensors(lifetimes_df: DataFrame, charts: DataFrame) -> DataFrame:
     classes = lifetimes_df.select("sensor").filter(F.col("sensor") != "").distinct()
     listed = classes.join(F.broadcast(charts.select("sensor", "sensor_rank")), "sensor", "left")

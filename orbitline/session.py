@@ -40,15 +40,19 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting must name a shared file system.  Only when it is
-    unset (local runs and tests) is a private scratch folder created and
-    registered, so lineage cutting works the same everywhere.
+    On a cluster the setting must name a shared file system, since executors
+    that replace lost ones read checkpoints written by others; a missing
+    setting is an error there.  Only in local mode (single machine, as in
+    tests) is a private scratch folder created and registered when unset, so
+    lineage cutting works the same everywhere.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not path:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} must name a folder on a shared file system")
         path = tempfile.mkdtemp(prefix="orbitline-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, path)
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path

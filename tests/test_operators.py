@@ -71,3 +71,15 @@ def test_slots_lists_and_ordered_text(spark):
                               first_seen_distinct("o", "v").alias("d"),
                               first_seen_distinct("o", "v", skip_nulls=True).alias("k")).first()
     assert (r["all"], r.d, r.k) == ("b, NA, b, a", "b, NA, a", "b, a")
+
+
+def test_connected_components_on_a_long_chain(spark):
+    # Node i shares a via value with node i + 1, numbered so that the
+    # smallest id sits at the far end: plain propagation would need one round
+    # per link.
+    n = 300
+    order = list(range(n, 0, -1))
+    edges = [(order[i], i) for i in range(n - 1)] + [(order[i + 1], i) for i in range(n - 1)]
+    df = spark.createDataFrame(edges, "n long, v long")
+    got = {r.n: r.cluster_id for r in connected_components(df, "n", "v").collect()}
+    assert got == {i: 1 for i in range(1, n + 1)}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orbitline import config
 from orbitline.jobs import JOBS
-from orbitline.plans import capability, country, inventory, timeline
+from orbitline.plans import capability, catalog, country, inventory, platforms, timeline
 from orbitline.sources.catalog import Catalog
 
 
@@ -80,13 +80,31 @@ def test_overrides_keep_every_platform(spark, odd):
     assert listed.count() == listed.select("platform_id", "sensing_element_id").distinct().count()
 
 
-PLAN_CHECKED = ["catalog_wide", "capability_matrix", "timeline_all_sensors", "mission_inventory",
-                "country_fleet", "platform_profile", "sensor_platform_lifetimes", "key_dates_first"]
+def _lazy_wide(spark, d):
+    return catalog.wide_table(Catalog(spark, d))
 
 
-@pytest.mark.parametrize("name", PLAN_CHECKED)
+def _lazy_cells(spark, d):
+    return timeline.all_sensor_cells(timeline.lifetimes_by_sensor(Catalog(spark, d)), timeline.chart_list(spark))
+
+
+def _lazy_profile(spark, d):
+    cat = Catalog(spark, d)
+    return platforms.profile(cat.platforms, cat.platform_dates, cat.platform_orgs)
+
+
+# Jobs that write their table return it read back; their plans are checked
+# on the builder that computes what they write.
+PLAN_CHECKED = {"catalog_wide": _lazy_wide, "timeline_all_sensors": _lazy_cells,
+                "platform_profile": _lazy_profile, "capability_matrix": JOBS["capability_matrix"],
+                "mission_inventory": JOBS["mission_inventory"], "country_fleet": JOBS["country_fleet"],
+                "sensor_platform_lifetimes": JOBS["sensor_platform_lifetimes"],
+                "key_dates_first": JOBS["key_dates_first"]}
+
+
+@pytest.mark.parametrize("name", sorted(PLAN_CHECKED))
 def test_plans_stay_in_the_jvm(spark, sf0001, name):
-    plan = JOBS[name](spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    plan = PLAN_CHECKED[name](spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, (name, bad)
 
@@ -94,3 +112,25 @@ def test_plans_stay_in_the_jvm(spark, sf0001, name):
 def test_scans_read_only_needed_columns(spark, sf0001):
     plan = JOBS["key_dates_first"](spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "date_comment" not in plan
+
+
+def test_whole_chart_list_writes_one_folder_per_class(spark, sf001, tmp_path):
+    out = str(tmp_path / "charts")
+    got = timeline.write_sensor_timelines(spark, sf001, out).cache()
+    folders = {p.name for p in (tmp_path / "charts").iterdir() if p.name.startswith("sensor=")}
+    classes = {r.sensor for r in got.select("sensor").distinct().collect()}
+    assert len(folders) == len(classes) > 0
+    assert classes <= {c.sensor for c in config.CHARTS}
+    lifetimes = timeline.lifetimes_by_sensor(Catalog(spark, sf001))
+    for sensor in sorted(classes)[:4]:
+        one = timeline.sensor_timeline(lifetimes, sensor, config.BY_LAUNCH)
+        assert rows(got.filter(F.col("sensor") == sensor).drop("sensor")) == rows(one), sensor
+    got.unpersist()
+
+
+def test_all_sensor_cells_written_per_class(spark, sf0001, tmp_path):
+    out = tmp_path / "cells"
+    got = JOBS["timeline_all_sensors"](spark, sf0001, str(out))
+    folders = {p.name for p in out.iterdir() if p.name.startswith("sensor=")}
+    assert len(folders) == got.select("sensor").distinct().count()
+    assert got.columns == ["sensor", "sensor_rank", "row_rank", "platform", "year", "orbit_code"]
