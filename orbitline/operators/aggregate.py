@@ -1,12 +1,16 @@
 """Order-aware text aggregates.
 
-Both build on ``collect_list(struct(order, value))`` and sort the collected
+They build on ``collect_list(struct(order, value))`` and sort the collected
 array, so the result is independent of how rows arrive at the task.
+Distinct lists first reduce every (group, value) pair to its first position,
+so only distinct values are ever collected.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import as_col
@@ -26,14 +30,27 @@ def ordered_concat(order, value, sep: str = ", ", null_text: str | None = "NA")
     return F.array_join(vals, sep, null_text)
 
 
-def first_seen_distinct(order, value, sep: str = ", ", skip_nulls: bool = False,
-                        null_text: str = "NA") -> Column:
-    """Join a group's distinct values in order of first appearance.
+def first_seen_values(df: DataFrame, keys: Sequence[str], order, value, out: str = "values") -> DataFrame:
+    """Per group of ``keys``, the distinct values of ``value`` as an array in
+    order of first appearance by ``order``; a null is kept as one element.
+
+    Each (group, value) pair is first reduced to its smallest ``order``, an
+    aggregate Spark combines map-side, so a group with very many rows but
+    few distinct values (a flagship platform with a long revision history)
+    never collects its rows in one task.
+    """
+    firsts = df.groupBy(*keys, as_col(value).alias("_v")).agg(F.min(as_col(order)).alias("_o"))
+    pairs = F.array_sort(F.collect_list(F.struct("_o", "_v")))
+    return firsts.groupBy(*keys).agg(F.transform(pairs, lambda p: p["_v"]).alias(out))
+
+
+def join_first_seen(values, sep: str = ", ", skip_nulls: bool = False, null_text: str = "NA") -> Column:
+    """Join an array from ``first_seen_values``.
 
-    With ``skip_nulls`` nulls are ignored and an all-null group gives ``""``;
-    otherwise a null prints as ``null_text`` at its first position.
+    With ``skip_nulls`` the null is left out and an all-null group gives
+    ``""``; otherwise it prints as ``null_text`` at its first position.
     """
-    v = as_col(value)
-    v = v if skip_nulls else F.coalesce(v, F.lit(null_text))
-    vals = F.array_distinct(ordered_values(order, v))
-    return F.array_join(F.filter(vals, lambda x: x.isNotNull()), sep)
+    v = as_col(values)
+    if skip_nulls:
+        return F.array_join(F.filter(v, lambda x: x.isNotNull()), sep)
+    return F.array_join(v, sep, null_text)

@@ -16,6 +16,7 @@ from ..functions.dates import END_OF_LIFE, LAUNCH, parse_key_date
 from ..functions.labels import is_owner_affiliation, owner_label
 from ..functions.orbit import orbit_description
 from ..functions.text import literal_display, na_text, strip_name_suffix
+from ..operators.aggregate import first_seen_values
 from ..operators.reshape import presence_marks, slot_value, split_list
 from ..sources.catalog import Catalog
 from .catalog import not_in_keep_null
@@ -54,16 +55,18 @@ def satellite_rows(cat: Catalog, slots: int) -> DataFrame:
         F.array_distinct(F.flatten(F.transform(
             F.filter(s, lambda x: x["key"] == F.lit(config.SENSORS_KEY)),
             lambda x: F.coalesce(split_list(x["value"]), F.array().cast("array<string>"))))).alias("classes"))
-    owners = (cat.platform_orgs.filter(is_owner_affiliation())
-              .groupBy("platform_id")
-              .agg(F.array_sort(F.collect_list(F.struct("platform_poh_id", na_text(owner_label()).alias("l"))))
-                   .alias("o"))
-              .select("platform_id", F.transform("o", lambda x: x["l"]).alias("agencies")))
+    # Only distinct owners and dates per platform matter downstream, so each
+    # (platform, value) pair is reduced to its first position before the
+    # lists are collected: a platform with thousands of revised end-of-life
+    # rows collects only its distinct dates (bounded by the calendar).
+    owners = first_seen_values(cat.platform_orgs.filter(is_owner_affiliation()), ["platform_id"],
+                               "platform_poh_id", na_text(owner_label()), out="agencies")
     dates = (cat.platform_dates.filter(F.col("date_type").isin(LAUNCH, END_OF_LIFE))
-             .select("platform_id", "platform_date_id", "date_type",
-                     F.date_format(parse_key_date("date"), "yyyy-MM-dd").alias("d"))
+             .groupBy("platform_id", "date_type",
+                      F.date_format(parse_key_date("date"), "yyyy-MM-dd").alias("d"))
+             .agg(F.min("platform_date_id").alias("first_id"))
              .groupBy("platform_id")
-             .agg(F.array_sort(F.collect_list(F.struct("platform_date_id", "date_type", "d"))).alias("ds")))
+             .agg(F.array_sort(F.collect_list(F.struct("first_id", "date_type", "d"))).alias("ds")))
     dates = dates.select(
         "platform_id",
         F.transform(F.filter("ds", lambda x: x["date_type"] == LAUNCH), lambda x: x["d"]).alias("launch"),

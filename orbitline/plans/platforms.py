@@ -14,7 +14,7 @@ from ..functions import orbit as orb
 from ..functions.labels import is_owner_affiliation, owner_label
 from ..functions.text import (literal_display, literal_items, section_after_last,
                               section_before_first, strip_name_suffix, trim_left)
-from ..operators.aggregate import first_seen_distinct
+from ..operators.aggregate import first_seen_values, join_first_seen
 from ..operators.reshape import slot_value, split_list, split_slots
 from ..session import scratch_path
 from ..sources.catalog import Catalog
@@ -60,9 +60,9 @@ def platform_owner_labels(spark: SparkSession, catalog_dir: str) -> DataFrame:
 def distinct_agencies(orgs: DataFrame) -> DataFrame:
     owners = orgs.filter(is_owner_affiliation()).select(
         "platform_id", "platform_poh_id", owner_label().alias("owner_name"))
-    return owners.groupBy("platform_id").agg(
-        first_seen_distinct("platform_poh_id", "owner_name").alias("agencies"),
-        first_seen_distinct("platform_poh_id", "owner_name", skip_nulls=True).alias("agencies_known"))
+    firsts = first_seen_values(owners, ["platform_id"], "platform_poh_id", "owner_name")
+    return firsts.select("platform_id", join_first_seen("values").alias("agencies"),
+                         join_first_seen("values", skip_nulls=True).alias("agencies_known"))
 
 
 def platform_distinct_agencies(spark: SparkSession, catalog_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from orbitline.operators.aggregate import first_seen_distinct, ordered_concat
+from orbitline.operators.aggregate import first_seen_values, join_first_seen, ordered_concat
 from orbitline.operators.graph import connected_components
 from orbitline.operators.ranking import rank_rows
 from orbitline.operators.reshape import slot_value, split_list, split_slots
@@ -66,11 +66,13 @@ def test_slots_lists_and_ordered_text(spark):
                   split_list(F.trim(slot_value(s, "Sensors"))).alias("l"),
                   F.size(s).alias("k")).first()
     assert (r.v, r.n, r.l, r.k) == (" A; B;C", " at 10", ["A", "B;C"], 5)
-    vals = spark.createDataFrame([(1, 3, "b"), (1, 1, "b"), (1, 2, None), (1, 4, "a")], "g int, o int, v string")
-    r = vals.groupBy("g").agg(ordered_concat("o", "v").alias("all"),
-                              first_seen_distinct("o", "v").alias("d"),
-                              first_seen_distinct("o", "v", skip_nulls=True).alias("k")).first()
-    assert (r["all"], r.d, r.k) == ("b, NA, b, a", "b, NA, a", "b, a")
+    vals = spark.createDataFrame([(1, 3, "b"), (1, 1, "b"), (1, 2, None), (1, 4, "a"), (1, 5, None),
+                                  (2, 1, None)], "g int, o int, v string")
+    r = vals.groupBy("g").agg(ordered_concat("o", "v").alias("all")).orderBy("g").collect()
+    assert [x["all"] for x in r] == ["b, NA, b, a, NA", "NA"]
+    firsts = first_seen_values(vals, ["g"], "o", "v").select(
+        "g", join_first_seen("values").alias("d"), join_first_seen("values", skip_nulls=True).alias("k"))
+    assert sorted(map(tuple, firsts.collect())) == [(1, "b, NA, a", "b, a"), (2, "NA", "")]
 
 
 def test_connected_components_on_a_long_chain(spark):
