@@ -30,9 +30,14 @@ def connected_components(edges: DataFrame, node: str, via: str,
     checkpoint_dir(edges.sparkSession)
     links = edges.select(node, via).where(F.col(node).isNotNull()).distinct() \
         .checkpoint(eager=True)
-    labels = links.select(node).distinct().withColumn("_label", F.col(node)) \
-        .checkpoint(eager=True)
     linked = links.where(F.col(via).isNotNull())
+    # The first round needs no labels yet: a node's first label is the
+    # smallest node sharing one of its via values (itself if none).
+    via_min = linked.groupBy(via).agg(F.min(node).alias("_via_label"))
+    node_min = linked.join(via_min, via).groupBy(node).agg(F.min("_via_label").alias("_new"))
+    labels = (links.select(node).distinct().join(node_min, node, "left")
+              .select(node, F.least(F.col(node), F.coalesce("_new", F.col(node))).alias("_label"))
+              .checkpoint(eager=True))
     while True:
         parents = labels.select(F.col(node).alias("_parent"), F.col("_label").alias("_grand"))
         jumped = (labels.join(parents, F.col("_label") == F.col("_parent"), "left")
