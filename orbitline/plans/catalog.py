@@ -14,6 +14,8 @@ from ..functions.text import literal_display
 from ..operators.graph import connected_components
 from ..session import scratch_path
 from ..sources.catalog import CATALOG_TABLES, Catalog
+from ..sources.sinks import read_partitioned, write_partitioned, write_report
+from ..sources.tables import VersionedTable
 
 
 def not_in_keep_null(col: str, values: list[str]):
@@ -90,13 +92,13 @@ def wide_table(cat: Catalog) -> DataFrame:
 def catalog_wide(spark: SparkSession, catalog_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the wide, fanned-out table the reports start from; return it read back.
 
-    The table lands under ``out_dir`` (default: a new folder in the checkpoint
-    folder), replacing earlier output there whole.  Report jobs that start
-    from it read the written files instead of repeating eight joins.
+    The table is published under ``out_dir`` (default: a new folder in the
+    checkpoint folder), replacing the current one there whole.  Report jobs
+    that start from it read the written files instead of repeating eight
+    joins.
     """
     out = out_dir or scratch_path(spark, "catalog-wide")
-    wide_table(Catalog(spark, catalog_dir)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(write_report(wide_table(Catalog(spark, catalog_dir)), out))
 
 
 def membership(cat: Catalog) -> DataFrame:
@@ -166,17 +168,17 @@ def orphan_references(spark: SparkSession, catalog_dir: str,
                       quarantine_dir: str | None = None) -> DataFrame:
     """Orphaned bridge and child rows per referencing column.
 
-    Orphaned rows are written to one quarantine table per referencing table
-    (under ``quarantine_dir``, or a new folder in the checkpoint folder) and
-    the counts are read back from what was written.
+    Orphaned rows are written to one quarantine table per referencing table,
+    all published in one commit under ``quarantine_dir`` (or a new folder in
+    the checkpoint folder), and the counts are read back from what was
+    written.
     """
     cat = Catalog(spark, catalog_dir)
     root = quarantine_dir or scratch_path(spark, "quarantine")
     tables = sorted({r[0] for r in REFERENCES})
-    for t in tables:
-        orphans(cat, t).write.mode("overwrite").parquet(f"{root}/{t}")
+    folders = VersionedTable(spark, root).commit({t: orphans(cat, t) for t in tables})["folders"]
     found = reduce(DataFrame.unionByName, [
-        spark.read.parquet(f"{root}/{t}").select("ref_column", "orphan_id") for t in tables])
+        spark.read.parquet(folders[t]).select("ref_column", "orphan_id") for t in tables])
     counts = found.groupBy("ref_column").agg(F.count(F.lit(1)).alias("orphan_rows"),
                                              F.count_distinct("orphan_id").alias("orphan_ids"))
     names = spark.createDataFrame([(f"{c}.{k}",) for c, k, _, _ in REFERENCES], "ref_column string")
@@ -236,7 +238,6 @@ def sink_partitioned_reports(spark: SparkSession, catalog_dir: str, out_dir: str
     text round-trip through Spark's partition-path escaping.  Earlier output
     under ``out_dir`` is replaced whole.
     """
-    from ..sources.sinks import read_partitioned, write_partitioned
     out = out_dir or scratch_path(spark, "network-reports")
     report = membership(Catalog(spark, catalog_dir)).select("network_acronym", "system_id", "system_name")
     write_partitioned(report, out, "network_acronym", sort_within=["system_id"])

@@ -18,6 +18,7 @@ from ..operators.aggregate import first_seen_values, join_first_seen
 from ..operators.reshape import slot_value, split_list, split_slots
 from ..session import scratch_path
 from ..sources.catalog import Catalog
+from ..sources.sinks import write_report
 from .key_dates import lifetimes
 
 
@@ -234,10 +235,9 @@ def platform_profile(spark: SparkSession, catalog_dir: str, out_dir: str | None
     """Write one enriched row per platform (name, orbit, first dates, countries,
     owners, sensors) as the profile table; return it read back.
 
-    The table lands under ``out_dir`` (default: a new folder in the checkpoint
-    folder), replacing earlier output there whole.
+    The table is published under ``out_dir`` (default: a new folder in the
+    checkpoint folder), replacing the current one there whole.
     """
     cat = Catalog(spark, catalog_dir)
     out = out_dir or scratch_path(spark, "platform-profile")
-    profile(cat.platforms, cat.platform_dates, cat.platform_orgs).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(write_report(profile(cat.platforms, cat.platform_dates, cat.platform_orgs), out))

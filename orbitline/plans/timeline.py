@@ -258,9 +258,9 @@ def all_sensor_cells(lifetimes_df: DataFrame, charts: DataFrame,
 def timeline_all_sensors(spark: SparkSession, catalog_dir: str, out_dir: str | None = None) -> DataFrame:
     """All coverage charts in one pass, as long cells in each chart's own order.
 
-    The cells are written with one output folder per sensor class under
+    The cells are published with one output folder per sensor class under
     ``out_dir`` (default: a new folder in the checkpoint folder), replacing
-    earlier output there whole, and returned read back.
+    the current output there whole, and returned read back.
     """
     cat = Catalog(spark, catalog_dir)
     columns = ["sensor", "sensor_rank", "row_rank", "platform", "year", "orbit_code"]

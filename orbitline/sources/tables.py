@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,12 +70,22 @@ class VersionedTable:
 
     def commit(self, frames: dict[str, DataFrame], applied_key: str | None = None,
                extra: dict | None = None) -> dict:
-        """Write every frame to a new folder, then publish them in one commit."""
+        """Write every frame to a new Parquet folder, then publish them in one commit."""
+        def parquet(df: DataFrame) -> Callable[[str], None]:
+            return lambda folder: df.write.mode("errorifexists").parquet(folder)
+        return self.publish({name: parquet(df) for name, df in frames.items()}, applied_key, extra)
+
+    def publish(self, writers: dict[str, Callable[[str], None]], applied_key: str | None = None,
+                extra: dict | None = None) -> dict:
+        """Call each writer with a new, unused folder, then publish them in one commit.
+
+        Earlier versions stay where they are; they are only no longer current.
+        """
         version = uuid.uuid4().hex
         folders = {}
-        for name, df in frames.items():
+        for name, write in writers.items():
             folder = f"{self.root}/{name}-{version}"
-            df.write.mode("errorifexists").parquet(folder)
+            write(folder)
             folders[name] = folder
         previous = self.current() or {}
         applied = list(previous.get("applied", []))

@@ -1,6 +1,7 @@
 """Report properties that hold whatever the data, plus plan-shape checks."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from orbitline import config
 from orbitline.jobs import JOBS
 from orbitline.plans import capability, catalog, country, inventory, platforms, timeline
 from orbitline.sources.catalog import Catalog
+from orbitline.sources.tables import VersionedTable
 
 
 def rows(df):
@@ -117,7 +119,8 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 def test_whole_chart_list_writes_one_folder_per_class(spark, sf001, tmp_path):
     out = str(tmp_path / "charts")
     got = timeline.write_sensor_timelines(spark, sf001, out).cache()
-    folders = {p.name for p in (tmp_path / "charts").iterdir() if p.name.startswith("sensor=")}
+    published = Path(VersionedTable(spark, out).current()["folders"]["data"])
+    folders = {p.name for p in published.iterdir() if p.name.startswith("sensor=")}
     classes = {r.sensor for r in got.select("sensor").distinct().collect()}
     assert len(folders) == len(classes) > 0
     assert classes <= {c.sensor for c in config.CHARTS}
@@ -129,8 +132,9 @@ def test_whole_chart_list_writes_one_folder_per_class(spark, sf001, tmp_path):
 
 
 def test_all_sensor_cells_written_per_class(spark, sf0001, tmp_path):
-    out = tmp_path / "cells"
-    got = JOBS["timeline_all_sensors"](spark, sf0001, str(out))
-    folders = {p.name for p in out.iterdir() if p.name.startswith("sensor=")}
+    out = str(tmp_path / "cells")
+    got = JOBS["timeline_all_sensors"](spark, sf0001, out)
+    published = Path(VersionedTable(spark, out).current()["folders"]["data"])
+    folders = {p.name for p in published.iterdir() if p.name.startswith("sensor=")}
     assert len(folders) == got.select("sensor").distinct().count()
     assert got.columns == ["sensor", "sensor_rank", "row_rank", "platform", "year", "orbit_code"]

@@ -13,7 +13,7 @@ from orbitline.plans.key_dates import first_dates
 from orbitline.sources.catalog import Catalog, table_schema
 from orbitline.sources.envelope import parse_catalog_report, parse_envelope
 from orbitline.sources.http_reports import read_reports
-from orbitline.sources.sinks import read_partitioned, write_partitioned
+from orbitline.sources.sinks import read_partitioned, read_report, write_partitioned, write_report
 from orbitline.sources.snapshot import load_snapshot, read_snapshot_table
 from orbitline.sources.tables import VersionedTable
 from orbitline.streaming.key_dates import (corrected_key_dates, first_key_dates_table,
@@ -89,10 +89,20 @@ def test_partitioned_sink_round_trip(spark):
     rows = [("a/b", 1), ("Réseau Sud", 2), (None, 3), ("IIAD-Interagency ", 4), ("a/b", 5)]
     df = spark.createDataFrame(rows, "k string, v int")
     out = scratch() + "/out"
-    write_partitioned(df, out, "k")
-    write_partitioned(df, out, "k")
+    first = write_partitioned(df.filter("v < 3"), out, "k")
+    second = write_partitioned(df, out, "k")
     back = read_partitioned(spark, out, "k")
     assert sorted(back.select("v", "k").collect()) == sorted(df.select("v", "k").collect())
+    assert Path(first).is_dir() and first != second
+    assert len([p for p in Path(second).iterdir() if p.name.startswith("k=")]) == 4
+
+
+def test_report_sink_publishes_whole_versions(spark):
+    df = spark.createDataFrame([("x", 1), (None, 2)], "k string, v int")
+    out = scratch() + "/report"
+    write_report(df, out, fmt="csv")
+    write_report(df.filter("v = 2"), out, fmt="csv")
+    assert [tuple(r) for r in read_report(spark, out, fmt="csv").collect()] == [(None, "2")]
 
 
 def test_stream_matches_batch_first_dates_across_restarts(spark, sf0001):
