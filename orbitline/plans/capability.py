@@ -32,12 +32,22 @@ def _slot(slots: Column, key: str, blank_to_null: bool = True) -> Column:
 
 
 def _ordered_distinct(pairs: Column) -> Column:
-    """Distinct non-null values of collected ``struct(order, values[])`` in order."""
+    """Distinct non-null values of collected ``struct(order, values[])`` in order.
+
+    A null value array (a platform with no rows of that kind) adds nothing;
+    it must not null the whole list, as ``flatten`` alone would.
+    """
     sorted_pairs = F.array_sort(pairs)
-    vals = F.flatten(F.transform(sorted_pairs, lambda p: p["v"]))
+    vals = F.flatten(F.transform(sorted_pairs,
+                                 lambda p: F.coalesce(p["v"], F.array().cast("array<string>"))))
     return F.array_distinct(F.filter(vals, lambda x: x.isNotNull()))
 
 
+def _listed(values: Column) -> Column:
+    """Values joined with ``, ``; null when there are none."""
+    return F.nullif(F.array_join(values, ", "), F.lit(""))
+
+
 def satellite_rows(cat: Catalog, slots: int) -> DataFrame:
     """Per in-scope platform: descriptive fields, parsed slots and sensor classes."""
     plats = (coordination_platforms(cat, require_acronym=False)
@@ -87,13 +97,13 @@ def matrix(cat: Catalog, slots: int = 5, marks: list[str] = config.SENSOR_CLASSE
 
     grouped = rows.groupBy("satellite").agg(
         F.min_by("platform_acronym", "platform_id").alias("platform_acronym"),
-        F.array_join(collected("countries"), ", ").alias("countries"),
-        F.array_join(collected_array("agencies"), ", ").alias("agencies"),
-        F.array_join(collected("sensors"), ", ").alias("sensors"),
-        F.array_join(collected("instrument_types"), ", ").alias("instrument_types"),
-        F.array_join(collected("orbit"), ", ").alias("orbit"),
-        F.array_join(collected_array("launch"), ", ").alias("launch_dates"),
-        F.array_join(collected_array("eol"), ", ").alias("end_of_life"),
+        _listed(collected("countries")).alias("countries"),
+        _listed(collected_array("agencies")).alias("agencies"),
+        _listed(collected("sensors")).alias("sensors"),
+        _listed(collected("instrument_types")).alias("instrument_types"),
+        _listed(collected("orbit")).alias("orbit"),
+        _listed(collected_array("launch")).alias("launch_dates"),
+        _listed(collected_array("eol")).alias("end_of_life"),
         F.min_by("usable", "platform_id").alias("usable"),
         F.min_by("usable_by", "platform_id").alias("usable_by"),
         F.array_distinct(F.flatten(F.collect_list("classes"))).alias("classes"))
