@@ -150,7 +150,9 @@ def instrument_records(elements: DataFrame, element_orgs: DataFrame, bridge: Dat
                        acronyms: list[str]) -> DataFrame:
     listed = elements.filter(F.col("sensing_element_acronym").isin(*acronyms)) if acronyms \
         else elements.limit(0)
-    slots = split_slots(F.col("sensing_element_deployment_plans"), 3, ": ", key=F.trim)
+    # Instrument plan keys are matched as written: unlike the platform plan
+    # text, a key padded with blanks names no attribute.
+    slots = split_slots(F.col("sensing_element_deployment_plans"), 3, ": ")
     suppliers = (element_orgs.filter(F.col("poh_affiliation_type") == ELEMENT_SUPPLIER)
                  .select("sensing_element_id", org_long_path().alias("organizations")))
     hosts = bridge.select("sensing_element_id", "platform_id")

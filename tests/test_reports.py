@@ -138,3 +138,39 @@ def test_all_sensor_cells_written_per_class(spark, sf0001, tmp_path):
     folders = {p.name for p in published.iterdir() if p.name.startswith("sensor=")}
     assert len(folders) == got.select("sensor").distinct().count()
     assert got.columns == ["sensor", "sensor_rank", "row_rank", "platform", "year", "orbit_code"]
+
+
+def test_instrument_records_fan_out_and_first_key_wins(spark):
+    # Made-up instruments; acronyms are passed as the listed ones.
+    elements = spark.createDataFrame([
+        (1, "Irradiance Monitor", "TSI-X", "Radiometer", "d1", "Operational",
+         "Agreement Status: Signed|NESDIS Status: Live: since 2024|Data Available to NESDIS: Yes"
+         "|IA Evaluation of data availability: Good", '{"Avalor",Borealia}'),
+        (2, "Imaging Spectrometer", "SPEC-Y", None, None, None,
+         " NESDIS Status: padded|Agreement Status: First|Agreement Status: Second", "{}"),
+        (3, "Unlisted", "OTHER", None, None, None, "Agreement Status: x", None),
+        (4, None, "LIDAR-Z", None, None, None, None, None),
+    ], "sensing_element_id long, sensing_element_name string, sensing_element_acronym string, "
+       "sensing_element_type string, sensing_element_description string, "
+       "sensing_element_life_cycle_phase string, sensing_element_deployment_plans string, country_names string")
+    orgs = spark.createDataFrame([
+        (10, 1, 100, "SENSING ELEMENT SUPPLIER", "Avalor Space Office", "ASO", None, None),
+        (11, 1, 101, "SENSING ELEMENT SUPPLIER", "NONE", None, "Optics Lab", "OL"),
+        (12, 1, 102, "PLATFORM OWNER", "Owner", "OWN", None, None),
+        (13, 2, 103, "SENSING ELEMENT SUPPLIER", "Borealia Agency", None, "NONE", "X"),
+    ], "sensing_element_poh_id long, sensing_element_id long, poh_master_id long, "
+       "poh_affiliation_type string, level_3_name string, level_3_short_name string, "
+       "level_4_name string, level_4_short_name string")
+    bridge = spark.createDataFrame([(20, 7, 1), (21, 8, 1), (22, 9, 2), (23, 9, 2)],
+                                   "platform_sensing_element_id long, platform_id long, sensing_element_id long")
+    got = rows(inventory.instrument_records(elements, orgs, bridge, ["TSI-X", "SPEC-Y", "LIDAR-Z"]))
+    one = (1, "Irradiance Monitor", "TSI-X", "Radiometer", "d1", "Operational", "Avalor,Borealia",
+           "Signed", "Live", "Yes", None)
+    two = (2, "Imaging Spectrometer", "SPEC-Y", None, None, None, "", "First", None, None, None,
+           "Borealia Agency")
+    assert got == Counter({
+        one + ("Avalor Space Office (ASO)", 7): 1, one + ("Avalor Space Office (ASO)", 8): 1,
+        one + ("NA, Optics Lab (OL)", 7): 1, one + ("NA, Optics Lab (OL)", 8): 1,
+        two + (9,): 2,
+        (4, None, "LIDAR-Z", None, None, None, None, None, None, None, None, None, None): 1,
+    })
