@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orbitline import config
 from orbitline.jobs import JOBS
+from orbitline.functions import palettes
 from orbitline.plans import capability, catalog, country, inventory, platforms, timeline
 from orbitline.sources.catalog import Catalog
 from orbitline.sources.tables import VersionedTable
@@ -43,6 +44,62 @@ def test_colors_cover_every_cell(spark, sf001):
     assert df.count() == JOBS["timeline_all_sensors"](spark, sf001).count()
 
 
+def _first_rule_color(palette, code, x):
+    """Row-at-a-time statement of the palette rules: first match wins."""
+    if code is None:
+        return None
+    for rule in palettes.PALETTES.get(palette, []):
+        kind, args = rule[0], rule[1:-1]
+        if kind == "code":
+            hit = code == args[0]
+        elif kind == "any":
+            hit = True
+        elif x is None:
+            hit = False
+        elif kind == "in":
+            hit = x in [float(v) for v in args[0]]
+        elif kind == "gt_lt":
+            hit = args[0] < x < args[1]
+        elif kind == "ge_lt":
+            hit = args[0] <= x < args[1]
+        else:
+            v = args[0]
+            hit = {"lt": x < v, "le": x <= v, "gt": x > v, "ge": x >= v, "eq": x == v, "ne": x != v}[kind]
+        if hit:
+            return rule[-1]
+    return palettes.UNMATCHED
+
+
+def test_cell_colors_follow_first_matching_rule(spark, sf001):
+    cat = Catalog(spark, sf001)
+    cells = timeline.all_sensor_cells(timeline.lifetimes_by_sensor(cat), timeline.chart_list(spark))
+    colored = JOBS["timeline_cell_colors"](spark, sf001)
+    joined = colored.join(cells.select("sensor", "row_rank", "year", "longitude"),
+                          ["sensor", "row_rank", "year"])
+    got = joined.collect()
+    assert len(got) == colored.count() > 0
+    for r in got:
+        assert r.color == _first_rule_color(r.palette, r.orbit_code, r.longitude), r
+
+
+def test_palette_edges(spark):
+    cases = [
+        ("colormatrix4", "TBD", None), ("colormatrix4", "86.5", 86.5), ("colormatrix4", "-50", -50.0),
+        ("colormatrix4", "74", 74.0), ("colormatrix4", "170", 170.0), ("colormatrix4", "100", 100.0),
+        ("colormatrix4", "L1", None), ("colormatrix3", "-137.2", -137.2), ("colormatrix3", "-20", -20.0),
+        ("colormatrix3", "0", 0.0), ("colormatrix2", "86.5", 86.5), ("colormatrix2", "SS Drift Low Incl", None),
+        ("colormatrix_xray", "SS PM", None), ("colormatrix", None, None), ("no such palette", "SS PM", None),
+        ("colormatrix_energetic_particle_GEO_high", "128.2", 128.2), ("country", "Geo", None),
+    ]
+    df = spark.createDataFrame(cases, "palette string, code string, lon double")
+    got = [r.c for r in df.select(palettes.palette_color("palette", "code", "lon").alias("c")).collect()]
+    assert got == [_first_rule_color(*c) for c in cases]
+    assert got[:7] == [palettes.PURPLE, palettes.LILAC, palettes.LIGHTPINK, palettes.ORCHID,
+                       palettes.CORAL, palettes.PURPLE, palettes.ORANGE]
+    assert got[7:] == [palettes.WINE, palettes.CORAL, palettes.PURPLE, palettes.LILAC, palettes.MEDIUMBLUE,
+                       palettes.UNMATCHED, None, palettes.UNMATCHED, palettes.PURPLE, palettes.WINE]
+
+
 def test_sensor_by_rank_picks_index_row(spark, sf001):
     index = {r.row_rank: (r.sensor, r.sensor_rank) for r in JOBS["sensor_index"](spark, sf001).collect()}
     for i in (1, 3, len(index), len(index) + 1):
