@@ -231,3 +231,84 @@ def test_instrument_records_fan_out_and_first_key_wins(spark):
         two + (9,): 2,
         (4, None, "LIDAR-Z", None, None, None, None, None, None, None, None, None, None): 1,
     })
+
+
+def _write_catalog(folder, tables):
+    """Write made-up catalog tables as Parquet; unnamed columns are null."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from orbitline.sources.catalog import TABLE_COLUMNS
+    for name, cols in TABLE_COLUMNS.items():
+        given = tables.get(name, [])
+        data = {c: [row.get(c) for row in given] for c in cols}
+        schema = pa.schema([(c, pa.int64() if c.endswith("_id") else pa.string()) for c in cols])
+        pq.write_table(pa.table(data, schema=schema), f"{folder}/{name}.parquet")
+
+
+def test_partner_platforms_override_then_fall_back(spark, tmp_path):
+    # A made-up partner catalog: one partner system with five platforms.
+    owner = "OBSERVING SYSTEM OWNER"
+    _write_catalog(tmp_path, {
+        "networks": [dict(network_id=1, network_acronym="IIAD-Interagency"),
+                     dict(network_id=2, network_acronym="CGMS")],
+        "network_systems": [dict(network_id=1, system_id=10), dict(network_id=2, system_id=11)],
+        "systems": [dict(system_id=10, system_name="Sys Ten", system_acronym="S10", system_type="Satellite",
+                         system_description="system desc", system_life_cycle_phase="Operational",
+                         country_names="{Avalor}"),
+                    dict(system_id=11, system_name="Sys Eleven", system_acronym="S11")],
+        "system_dates": [dict(system_date_id=100, system_id=10, date_type="Date Launched", date="01-01-2010"),
+                         dict(system_date_id=101, system_id=10, date_type="Date End of Life (EOL)", date="TBD"),
+                         dict(system_date_id=102, system_id=10, date_type="Date End of Life (EOL)",
+                              date="12-31-2030")],
+        "system_orgs": [dict(system_poh_id=200, system_id=10, poh_affiliation_type=owner,
+                             level_3_name="Avalor Agency", level_3_short_name="AA"),
+                        dict(system_poh_id=201, system_id=10, poh_affiliation_type=owner, level_3_name="NONE"),
+                        dict(system_poh_id=202, system_id=10, poh_affiliation_type="OTHER", level_3_name="X")],
+        "system_platforms": [dict(system_platform_id=300 + i, system_id=10, platform_id=p)
+                             for i, p in enumerate([1000, 1001, 1002, 1003, 1005, 1006])]
+                            + [dict(system_platform_id=399, system_id=11, platform_id=1004)],
+        "platforms": [
+            dict(platform_id=1000, platform_name="Plat A", platform_acronym="PL-A", country_names="{}",
+                 platform_deployment_plans="IIAD Information - Agreement Status: Signed"
+                                           "|NESDIS Status: Live: now|CGMS Information - Sensors: X"),
+            dict(platform_id=1001, platform_name="Plat B", platform_acronym="PL-B", platform_description="own",
+                 platform_life_cycle_phase="Operational", country_names='{"Gallovia"}',
+                 platform_deployment_plans="IIAD Information - Data Available to NESDIS: Yes"),
+            dict(platform_id=1002, platform_name="Plat C", platform_acronym="Landsat-7"),
+            dict(platform_id=1003, platform_name="Plat D", platform_acronym="PL-D", platform_life_cycle_phase="Retired"),
+            dict(platform_id=1004, platform_name="Plat G", platform_acronym="PL-G"),
+            dict(platform_id=1005, platform_name="Plat E"),
+            dict(platform_id=1006, platform_acronym="PL-F"),
+        ],
+        "platform_dates": [
+            dict(platform_date_id=400, platform_id=1000, date_type="Date Full Operating Capability (FOC)",
+                 date="02-02-2012"),
+            dict(platform_date_id=401, platform_id=1001, date_type="Date Launched", date="03-01-2020"),
+            dict(platform_date_id=402, platform_id=1001, date_type="Date Launched", date="04-01-2021 est"),
+            dict(platform_date_id=403, platform_id=1001, date_type="OSC Comment", date="01-01-1999"),
+            dict(platform_date_id=404, platform_id=1001, date_type="Date End of Life (EOL)", date="12-31-2030"),
+        ],
+        "platform_orgs": [dict(platform_poh_id=500, platform_id=1000, poh_affiliation_type="PLATFORM OWNER",
+                               level_3_name="Plat Owner", level_3_short_name="PO")],
+        "elements": [dict(sensing_element_id=50, sensing_element_name="Inst One", sensing_element_acronym="INST-1",
+                          sensing_element_type="Imager", sensing_element_life_cycle_phase="Planned",
+                          sensing_element_deployment_plans="NESDIS Status: Inst live", country_names="{Borealia}"),
+                     dict(sensing_element_id=51, sensing_element_name="Other", sensing_element_acronym="OTHER")],
+        "platform_elements": [dict(platform_sensing_element_id=700, platform_id=1001, sensing_element_id=50),
+                              dict(platform_sensing_element_id=701, platform_id=1001, sensing_element_id=51)],
+        "element_orgs": [dict(sensing_element_poh_id=600, sensing_element_id=50,
+                              poh_affiliation_type="SENSING ELEMENT SUPPLIER",
+                              level_3_name="Inst Maker", level_3_short_name="IM")],
+    })
+    df = inventory.partner_platforms(Catalog(spark, str(tmp_path)), [], [("PL-B", "03-01-2020")], ["INST-1"])
+    system = ("IIAD-Interagency", "Sys Ten (S10)", "01-01-2010", None)
+    # Columns after the system ones: agreement, nesdis, data available, IA evaluation, platform id,
+    # mission, country, organizations, mission status, launch, end of life, uses.
+    assert rows(df) == Counter({
+        system + ("Signed", "Live", None, None, 1000, "Plat A (PL-A)", "Avalor", "Plat Owner (PO)",
+                  "Operational", "02-02-2012", None, "system desc"): 1,
+        system + (None, "Inst live", None, None, 1001, "Inst One (INST-1)", "Borealia", "Inst Maker (IM)",
+                  "Planned", "04-01-2021 est", "12-31-2030", "system desc"): 1,
+        system + (None, None, None, None, 1005, "Plat E", None, "Avalor Agency (AA), NA",
+                  "Operational", None, None, "system desc"): 1,
+    })
