@@ -18,6 +18,10 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     partitions of narrow catalog tables, switch joins to broadcast when a side
     proves small at run time and split skewed join partitions (one flagship
     platform can own a large share of all key-date rows).
+
+    Streaming state lives in RocksDB on local disk with changelog
+    checkpoints, not in executor heap: the first-key-date stream remembers
+    every key-date id it has seen, which grows with the catalog.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -29,6 +33,9 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

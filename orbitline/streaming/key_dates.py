@@ -8,7 +8,8 @@ carries only the groups it changed; ``foreachBatch`` merges them into a
 commit-log table and records the batch id in the same commit, so a batch
 replayed after a restart is recognised and skipped.  Progress and state live
 in the checkpoint folder, so a stopped job resumes without losing or
-double-counting rows.
+double-counting rows.  The id state grows with the table, so sessions from
+``build_session`` keep it in the RocksDB state store rather than in memory.
 
 ``merge_correction_batch`` applies a batch of corrections where the latest
 row per platform and date type wins.  The target keeps a log of every
