@@ -11,8 +11,11 @@ from orbitline.jobs import JOBS
 from orbitline.functions import palettes
 from orbitline.plans import capability, catalog, country, inventory, platforms, timeline
 from orbitline.sources.catalog import Catalog
+from orbitline.plans.oracles import oracle_sql
 from orbitline.sources.tables import VersionedTable
 
+from .compare import duck_rows
+
 
 def rows(df):
     return Counter(map(tuple, df.collect()))
@@ -312,3 +315,24 @@ def test_partner_platforms_override_then_fall_back(spark, tmp_path):
         system + (None, None, None, None, 1005, "Plat E", None, "Avalor Agency (AA), NA",
                   "Operational", None, None, "system desc"): 1,
     })
+
+
+def test_capability_summary_blanks_and_marks(spark, sf001):
+    summary = JOBS["capability_summary"](spark, sf001)
+    desc_cols, class_cols = summary.columns[:9], summary.columns[9:]
+    assert class_cols == sorted(class_cols)
+    # The matrix statement read with four slots; its final projection swapped
+    # for the summary's descriptive columns or for (satellite, class) pairs.
+    head = oracle_sql("capability_matrix").replace("[1:5]", "[1:4]").split("\nSELECT g.satellite,")[0]
+    lists = ", ".join(f"coalesce((SELECT listed FROM lists l WHERE l.satellite IS NOT DISTINCT FROM g.satellite "
+                      f"AND l.col = '{c}'), '')" for c in desc_cols[2:])
+    _, want_desc = duck_rows(head + f"\nSELECT coalesce(g.satellite, ''), coalesce(g.platform_acronym, ''), {lists} "
+                             "FROM grouped g", sf001)
+    _, want_pairs = duck_rows(head + "\nSELECT DISTINCT b.satellite, c.sensor FROM classes c JOIN base b "
+                              "USING (platform_id) WHERE b.satellite IS NOT NULL", sf001)
+    got = summary.collect()
+    assert Counter(tuple(r[:9]) for r in got) == Counter(want_desc)
+    assert all(v in ("", "X") for r in got for v in r[9:])
+    got_pairs = {(r[0], c) for r in got for c, v in zip(class_cols, r[9:]) if v == "X"}
+    assert got_pairs == set(want_pairs)
+    assert set(class_cols) == {c for _, c in want_pairs}
