@@ -8,10 +8,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+INITIAL_PARTITIONS_CONF = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "orbitline") -> SparkSession:
+                  app_name: str = "orbitline", cluster_shuffle_partitions: int = 4096) -> SparkSession:
     """Return a SparkSession configured for the catalog reports.
 
     Adaptive query execution stays on so Spark can coalesce the small shuffle
@@ -19,6 +20,11 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     proves small at run time and split skewed join partitions (one flagship
     platform can own a large share of all key-date rows).
 
+    On a cluster, unless set otherwise, every shuffle starts with
+    ``cluster_shuffle_partitions`` partitions and adaptive execution coalesces
+    them to its advisory size, so the same job runs on a small catalog and on
+    one a thousand times larger without retuning ``spark.sql.shuffle.partitions``.
+
     Streaming state lives in RocksDB on local disk with changelog
     checkpoints, not in executor heap: the first-key-date stream remembers
     every key-date id it has seen, which grows with the catalog.
@@ -41,6 +47,9 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if not spark.sparkContext.master.startswith("local") and not shuffle_partitions \
+            and spark.conf.get(INITIAL_PARTITIONS_CONF, None) is None:
+        spark.conf.set(INITIAL_PARTITIONS_CONF, str(cluster_shuffle_partitions))
     return spark
 
 
