@@ -248,10 +248,10 @@ def _write_catalog(folder, tables):
         pq.write_table(pa.table(data, schema=schema), f"{folder}/{name}.parquet")
 
 
-def test_partner_platforms_override_then_fall_back(spark, tmp_path):
-    # A made-up partner catalog: one partner system with five platforms.
+def _partner_catalog(folder):
+    """A made-up partner catalog: one partner system with six platforms."""
     owner = "OBSERVING SYSTEM OWNER"
-    _write_catalog(tmp_path, {
+    _write_catalog(folder, {
         "networks": [dict(network_id=1, network_acronym="IIAD-Interagency"),
                      dict(network_id=2, network_acronym="CGMS")],
         "network_systems": [dict(network_id=1, system_id=10), dict(network_id=2, system_id=11)],
@@ -303,6 +303,11 @@ def test_partner_platforms_override_then_fall_back(spark, tmp_path):
                               poh_affiliation_type="SENSING ELEMENT SUPPLIER",
                               level_3_name="Inst Maker", level_3_short_name="IM")],
     })
+    return str(folder)
+
+
+def test_partner_platforms_override_then_fall_back(spark, tmp_path):
+    _partner_catalog(tmp_path)
     df = inventory.partner_platforms(Catalog(spark, str(tmp_path)), [], [("PL-B", "03-01-2020")], ["INST-1"])
     system = ("IIAD-Interagency", "Sys Ten (S10)", "01-01-2010", None)
     # Columns after the system ones: agreement, nesdis, data available, IA evaluation, platform id,
@@ -336,3 +341,24 @@ def test_capability_summary_blanks_and_marks(spark, sf001):
     got_pairs = {(r[0], c) for r in got for c, v in zip(class_cols, r[9:]) if v == "X"}
     assert got_pairs == set(want_pairs)
     assert set(class_cols) == {c for _, c in want_pairs}
+
+
+def test_mission_inventory_on_made_up_catalog(spark, tmp_path):
+    # With the configured lists the made-up instrument is not listed, so
+    # platform B keeps its own values and its first launch date.
+    df = inventory.mission_inventory(spark, _partner_catalog(tmp_path))
+    assert df.columns == ["network_acronym", *inventory.MISSION_COLUMNS]
+    blank = (None,) * 4
+    system = ("Sys Ten (S10)", "01-01-2010", None)
+    assert rows(df) == Counter({
+        ("IIAD-Interagency",) + blank + system + ("Live", "Signed", None, None, "Plat A (PL-A)", "Avalor",
+                                                  "Plat Owner (PO)", "Operational", "02-02-2012", None,
+                                                  "system desc", None, None): 1,
+        ("IIAD-Interagency",) + blank + system + (None, None, "Yes", None, "Plat B (PL-B)", "Gallovia",
+                                                  "Avalor Agency (AA), NA", "Operational", "03-01-2020",
+                                                  "12-31-2030", "own", None,
+                                                  "Inst One (INST-1) - Imager; Other (OTHER)"): 1,
+        ("IIAD-Interagency",) + blank + system + (None, None, None, None, "Plat E", None,
+                                                  "Avalor Agency (AA), NA", "Operational", None, None,
+                                                  "system desc", None, None): 1,
+    })
