@@ -2,6 +2,7 @@
 
 They build on ``collect_list(struct(order, value))`` and sort the collected
 array, so the result is independent of how rows arrive at the task.
+``concat_in_order`` does so in two stages for lists whose groups may be large.
 Distinct lists first reduce every (group, value) pair to its first position,
 so only distinct values are ever collected.
 """
@@ -30,6 +31,34 @@ def ordered_concat(order, value, sep: str = ", ", null_text: str | None = "NA")
     return F.array_join(vals, sep, null_text)
 
 
+# Width of the order ranges ``concat_in_order`` joins in its first stage.
+CHUNK_WIDTH = 1 << 20
+
+
+def concat_in_order(df: DataFrame, keys: Sequence[str], order, value, out: str, sep: str = ", ",
+                    null_text: str = "NA", chunk: Column | None = None,
+                    count_as: str | None = None) -> DataFrame:
+    """Per group of ``keys``, ``value`` joined in ``order``: duplicates kept, nulls printed.
+
+    Built in two stages, so a group holding a large share of all rows is
+    never collected or sorted by one task.  Rows are first joined per group
+    and chunk, a range of the order (``floor(order / CHUNK_WIDTH)`` unless
+    ``chunk`` is given; it must never fall as the order rises), so a large
+    group is spread over many tasks.  Only the chunk texts, each already in
+    order, are then collected per group and joined.  ``count_as`` adds the
+    group's row count.
+    """
+    o = as_col(order)
+    c = chunk if chunk is not None else F.floor(o / F.lit(CHUNK_WIDTH))
+    parts = (df.groupBy(*keys, c.alias("_chunk"))
+             .agg(ordered_concat(o, value, sep, null_text).alias("_part"), F.count(F.lit(1)).alias("_n")))
+    pieces = F.array_sort(F.collect_list(F.struct("_chunk", "_part")))
+    aggs = [F.array_join(F.transform(pieces, lambda p: p["_part"]), sep).alias(out)]
+    if count_as:
+        aggs.append(F.sum("_n").alias(count_as))
+    return parts.groupBy(*keys).agg(*aggs)
+
+
 def first_seen_values(df: DataFrame, keys: Sequence[str], order, value, out: str = "values") -> DataFrame:
     """Per group of ``keys``, the distinct values of ``value`` as an array in
     order of first appearance by ``order``; a null is kept as one element.

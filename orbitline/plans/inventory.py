@@ -17,7 +17,7 @@ from ..functions.dates import COMMENT, END_OF_LIFE, FULL_CAPABILITY, LAUNCH
 from ..functions.labels import (ELEMENT_SUPPLIER, PLATFORM_OWNER, SYSTEM_OWNER, instrument_label,
                                 level_label, name_with_acronym, org_long_path, org_short_path)
 from ..functions.text import literal_unquoted
-from ..operators.aggregate import ordered_concat
+from ..operators.aggregate import CHUNK_WIDTH, concat_in_order
 from ..operators.reshape import slot_value, split_slots
 from ..sources.catalog import Catalog
 from ..sources.sinks import read_partitioned, write_partitioned
@@ -49,9 +49,9 @@ def element_org_paths(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 def owner_lists(system_orgs: DataFrame) -> DataFrame:
     owners = system_orgs.filter(F.col("poh_affiliation_type") == SYSTEM_OWNER)
-    return owners.groupBy("system_id").agg(
-        ordered_concat("system_poh_id", level_label("level_3_name", "level_3_short_name")).alias("organizations"),
-        F.count(F.lit(1)).alias("owners"))
+    return concat_in_order(owners, ["system_id"], "system_poh_id",
+                           level_label("level_3_name", "level_3_short_name"), "organizations",
+                           count_as="owners")
 
 
 def system_owner_lists(spark: SparkSession, catalog_dir: str) -> DataFrame:
@@ -82,9 +82,10 @@ def instrument_lists(elements: DataFrame, bridge: DataFrame) -> DataFrame:
     live = (elements.filter(not_in_keep_null("sensing_element_life_cycle_phase", config.GONE_PHASES))
             .select("sensing_element_id", instrument_label().alias("label")))
     entries = bridge.join(live, "sensing_element_id", "left")
-    order = F.struct(F.col("label").isNull().alias("gone"), F.col("sensing_element_id"),
-                     F.col("platform_sensing_element_id"))
-    return entries.groupBy("platform_id").agg(ordered_concat(order, "label", "; ").alias("instruments"))
+    gone = F.col("label").isNull()
+    order = F.struct(gone.alias("gone"), F.col("sensing_element_id"), F.col("platform_sensing_element_id"))
+    chunk = F.struct(gone.alias("gone"), F.floor(F.col("sensing_element_id") / F.lit(CHUNK_WIDTH)).alias("c"))
+    return concat_in_order(entries, ["platform_id"], order, "label", "instruments", sep="; ", chunk=chunk)
 
 
 def platform_instruments(spark: SparkSession, catalog_dir: str) -> DataFrame:
@@ -238,10 +239,9 @@ def partner_platforms(cat: Catalog, system_exclusions: list[tuple[str, str]],
     dated = first_date_texts(dates, "platform_id", "platform_date_id").select(
         "platform_id", F.coalesce("launch_text", "foc_text").alias("launch_date"),
         F.col("eol_text").alias("end_of_life"))
-    owners = (cat.platform_orgs.filter(F.col("poh_affiliation_type") == PLATFORM_OWNER)
-              .groupBy("platform_id")
-              .agg(ordered_concat("platform_poh_id", level_label("level_3_name", "level_3_short_name"))
-                   .alias("organizations")))
+    owners = concat_in_order(cat.platform_orgs.filter(F.col("poh_affiliation_type") == PLATFORM_OWNER),
+                             ["platform_id"], "platform_poh_id",
+                             level_label("level_3_name", "level_3_short_name"), "organizations")
     slots = partner_slots(F.col("platform_deployment_plans"))
     plats = cat.platforms.select(
         "platform_id", "platform_name", "platform_acronym", "platform_type", "platform_description",

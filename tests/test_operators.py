@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from orbitline.operators.aggregate import first_seen_values, join_first_seen, ordered_concat
+from orbitline.operators.aggregate import concat_in_order, first_seen_values, join_first_seen, ordered_concat
 from orbitline.operators.graph import connected_components
 from orbitline.operators.ranking import rank_rows
 from orbitline.operators.reshape import slot_value, split_list, split_slots
@@ -85,3 +85,17 @@ def test_connected_components_on_a_long_chain(spark):
     df = spark.createDataFrame(edges, "n long, v long")
     got = {r.n: r.cluster_id for r in connected_components(df, "n", "v").collect()}
     assert got == {i: 1 for i in range(1, n + 1)}
+
+
+def test_concat_in_order_equals_one_stage_join(spark):
+    rng = random.Random(7)
+    # One hot group with most rows, small groups, null orders and values, tied orders.
+    rows = [("hot", rng.randrange(500), rng.choice(["a", "b", None, "c"])) for _ in range(2000)]
+    rows += [("small", 3, "x"), ("small", 3, "w"), ("small", None, "y"), (None, 1, "z"), ("one", None, None)]
+    df = spark.createDataFrame(rows, "g string, o int, v string")
+    want = {r.g: r.t for r in df.groupBy("g").agg(ordered_concat("o", "v", "; ").alias("t")).collect()}
+    for chunk in (None, F.floor(F.col("o") / 7)):
+        got = concat_in_order(df, ["g"], "o", "v", "t", sep="; ", chunk=chunk, count_as="n").collect()
+        assert {r.g: r.t for r in got} == want
+        assert {r.g: r.n for r in got} == {"hot": 2000, "small": 3, None: 1, "one": 1}
+    assert want["small"] == "y; w; x" and want["one"] == "NA"
