@@ -57,6 +57,7 @@ JOBS = {
     "sensor_index": timeline.sensor_index,
     "sensor_by_rank": timeline.sensor_by_rank,
     "sensor_year_counts": timeline.sensor_year_counts,
+    "single_platform_years": timeline.single_platform_years,
     "sun_synchronous_plane_gaps": timeline.sun_synchronous_plane_gaps,
     # capability
     "capability_matrix": capability.capability_matrix,

@@ -309,6 +309,29 @@ def sensor_year_counts(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return year_counts(lifetimes_by_sensor(Catalog(spark, catalog_dir)))
 
 
+def single_platform_cover(lifetimes_df: DataFrame,
+                          window: tuple[int, int] = config.SENSOR_WINDOW) -> DataFrame:
+    """Sensor class and years that rest on one platform, with that platform and its orbit code."""
+    first, last = window
+    cells = lifetimes_df.select("sensor", "platform", "orbit_code",
+                                F.explode(covered_years("launch_date", "eol_date", first, last)).alias("year"))
+    per_year = cells.groupBy("sensor", "year").agg(
+        F.count_distinct("platform").alias("platforms"),
+        F.min(F.struct("platform", "orbit_code")).alias("only"))
+    return per_year.filter(F.col("platforms") == 1).select(
+        "sensor", "year", F.col("only.platform").alias("platform"), F.col("only.orbit_code").alias("orbit_code"))
+
+
+def single_platform_years(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Years in which a sensor class is flown by a single platform: no redundancy, a loss is a gap.
+
+    The coordination group's risk assessment asks for at least two platforms
+    per capability; these are the class-years that fall short of it while
+    still being covered.
+    """
+    return single_platform_cover(lifetimes_by_sensor(Catalog(spark, catalog_dir)))
+
+
 def plane_gaps(lifetimes_df: DataFrame, charts: DataFrame,
                window: tuple[int, int] = config.SENSOR_WINDOW) -> DataFrame:
     from ..functions.orbit import EARLY_AM, MID_AM, PM
