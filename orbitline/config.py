@@ -123,6 +123,14 @@ PLATFORM_DATE_EXCLUSIONS = [
 # values override the host platform's in the mission inventory.
 OVERRIDE_INSTRUMENTS = ["TSIS-2", "SENTINEL-4A", "SENTINEL-4B", "ISS-EMIT", "MOLI Lidar",
                         "MOLI Imager", "ISS-DESIS"]
+# Affiliation types as the reports match them, exactly; other spellings
+# (case, blanks) silently fall out of owner and supplier lists.
+AFFILIATION_TYPES = ["OBSERVING SYSTEM OWNER", "OBSERVING SYSTEM OPERATOR", "PLATFORM OWNER",
+                     "PLATFORM OPERATOR", "SENSING ELEMENT SUPPLIER", "SENSING ELEMENT OWNER"]
+# Organisation tables and the entity id each row belongs to.
+ORG_TABLES = [("system_orgs", "system_id"), ("platform_orgs", "platform_id"),
+              ("element_orgs", "sensing_element_id")]
+
 # Platforms left out of the mission inventory, by acronym and by name.
 INVENTORY_DROPPED_ACRONYMS = ["ALOS-1", "FY1", "MTSAT", "Landsat-7", "GRACE-1/2", "Jason-2",
                               "DMSP", "Landsat-5"]

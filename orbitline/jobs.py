@@ -43,6 +43,7 @@ JOBS = {
     "network_summary": catalog.network_summary,
     "orphan_references": catalog.orphan_references,
     "duplicate_row_audit": catalog.duplicate_row_audit,
+    "affiliation_spelling_audit": catalog.affiliation_spelling_audit,
     "shared_platforms": catalog.shared_platforms,
     "joint_mission_clusters": catalog.joint_mission_clusters,
     # coverage timelines

@@ -208,6 +208,31 @@ def duplicate_row_audit(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [repeated_rows(cat.table(t), t) for t in CATALOG_TABLES])
 
 
+def affiliation_spellings(orgs: DataFrame, table_name: str, entity: str,
+                          canonical: list[str] = config.AFFILIATION_TYPES) -> DataFrame:
+    """Affiliation spellings of one organisation table that match no canonical type exactly."""
+    a = F.col("poh_affiliation_type")
+    normalised = F.upper(F.trim(a))
+    odd = orgs.filter(a.isNull() | ~a.isin(*canonical))
+    return (odd.groupBy(a.alias("affiliation"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(entity).alias("entities"),
+                 F.max(F.when(normalised.isin(*canonical), normalised)).alias("canonical"))
+            .select(F.lit(table_name).alias("table_name"), "affiliation", "canonical", "rows", "entities"))
+
+
+def affiliation_spelling_audit(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Affiliation types spelt in a way the reports do not match, per organisation table.
+
+    Owner, operator and supplier lists compare affiliation types exactly, so
+    a type in other case, with stray blanks or null drops its rows from them.
+    Each such spelling is listed with its rows, the entities it touches and
+    the canonical type it becomes once trimmed and upper-cased (null if none).
+    """
+    cat = Catalog(spark, catalog_dir)
+    return reduce(DataFrame.unionByName, [affiliation_spellings(cat.table(t), t, e)
+                                          for t, e in config.ORG_TABLES])
+
+
 def shared(system_platforms: DataFrame) -> DataFrame:
     return (system_platforms.groupBy("platform_id")
             .agg(F.count_distinct("system_id").alias("systems"),
