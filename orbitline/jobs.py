@@ -59,6 +59,7 @@ JOBS = {
     "sensor_by_rank": timeline.sensor_by_rank,
     "sensor_year_counts": timeline.sensor_year_counts,
     "single_platform_years": timeline.single_platform_years,
+    "successor_handovers": timeline.successor_handovers,
     "sun_synchronous_plane_gaps": timeline.sun_synchronous_plane_gaps,
     # capability
     "capability_matrix": capability.capability_matrix,

@@ -332,6 +332,34 @@ def single_platform_years(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return single_platform_cover(lifetimes_by_sensor(Catalog(spark, catalog_dir)))
 
 
+def handovers(lifetimes_df: DataFrame) -> DataFrame:
+    """Each platform's successor in its sensor class and orbit slot, by launch date.
+
+    The successor is the next platform launched into the same class and
+    orbit code; ``handover_days`` runs from this platform's end of life to
+    that launch (positive: a gap, negative: an overlap).  Ranks come from
+    ``rank_rows`` and the successor from a join on the next rank, so no class
+    is ever sorted in one task as a window ``lead`` would.
+    """
+    group = ["sensor", "orbit_code"]
+    ranked = rank_rows(lifetimes_df.select("sensor", "orbit_code", "platform", "launch_date", "eol_date"),
+                       [F.col("launch_date"), F.col("platform")], group=group, rank_col="_rank")
+    following = ranked.select(*[F.col(c).alias(f"_n_{c}") for c in group],
+                              (F.col("_rank") - 1).alias("_n_rank"),
+                              F.col("platform").alias("next_platform"), F.col("launch_date").alias("next_launch"))
+    same = (ranked["sensor"].eqNullSafe(following["_n_sensor"])
+            & ranked["orbit_code"].eqNullSafe(following["_n_orbit_code"])
+            & (ranked["_rank"] == following["_n_rank"]))
+    return ranked.join(following, same, "left").select(
+        "sensor", "orbit_code", "platform", "launch_date", "eol_date", "next_platform", "next_launch",
+        F.datediff("next_launch", "eol_date").alias("handover_days"))
+
+
+def successor_handovers(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Per sensor class and orbit slot, each platform's successor and the gap or overlap at handover."""
+    return handovers(lifetimes_by_sensor(Catalog(spark, catalog_dir)))
+
+
 def plane_gaps(lifetimes_df: DataFrame, charts: DataFrame,
                window: tuple[int, int] = config.SENSOR_WINDOW) -> DataFrame:
     from ..functions.orbit import EARLY_AM, MID_AM, PM
