@@ -362,3 +362,32 @@ def test_mission_inventory_on_made_up_catalog(spark, tmp_path):
                                                   "Avalor Agency (AA), NA", "Operational", None, None,
                                                   "system desc", None, None): 1,
     })
+
+
+def test_capability_lists_skip_platforms_without_rows(spark, tmp_path):
+    # Made-up coordination-group satellite flown as two platforms; only the
+    # first has key dates and only the second names an instrument type.
+    plans = "CGMS Information - Sensors: Microwave Sounder|Instrument Types: {}|Is data currently usable: Yes"
+    _write_catalog(tmp_path, {
+        "networks": [dict(network_id=1, network_acronym="CGMS")],
+        "network_systems": [dict(network_id=1, system_id=10)],
+        "systems": [dict(system_id=10, system_name="Sys", system_type="Satellite")],
+        "system_platforms": [dict(system_platform_id=30, system_id=10, platform_id=p) for p in (100, 101)],
+        "platforms": [
+            dict(platform_id=100, platform_name="Sat X - Spacecraft", platform_acronym="SX-A",
+                 platform_deployment_plans=plans.format("")),
+            dict(platform_id=101, platform_name="Sat X", platform_acronym="SX-B",
+                 platform_deployment_plans=plans.format("Radiometer")),
+        ],
+        "platform_dates": [dict(platform_date_id=1, platform_id=100, date_type="Date Launched", date="5-6-2020"),
+                           dict(platform_date_id=2, platform_id=100, date_type="Date Launched", date="TBD")],
+        "platform_orgs": [dict(platform_poh_id=5 + i, platform_id=p, poh_affiliation_type="PLATFORM OWNER",
+                               level_2_short_name="AG", level_3_name="Agency", level_3_short_name="AG")
+                          for i, p in enumerate((100, 101))],
+    })
+    got = capability.capability_matrix(spark, str(tmp_path)).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r.satellite, r.platform_acronym, r.agencies, r.launch_dates, r.end_of_life) == \
+        ("Sat X", "SX-A", "Agency (AG)", "2020-05-06", None)
+    assert (r.sensors, r.instrument_types, r.usable, r.s01) == ("Microwave Sounder", "Radiometer", "Yes", "X")
