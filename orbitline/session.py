@@ -59,8 +59,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     On a cluster the setting must name a shared file system, since executors
     that replace lost ones read checkpoints written by others; a missing
     setting is an error there.  Only in local mode (single machine, as in
-    tests) is a private scratch folder created and registered when unset, so
-    lineage cutting works the same everywhere.
+    tests) is a private scratch folder created and registered with the
+    context when unset, so lineage cutting works the same everywhere.  The
+    setting itself is a core one that a running session may not change, so
+    it is only read, never set.
     """
     sc = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
@@ -68,7 +70,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_CONF} must name a folder on a shared file system")
         path = tempfile.mkdtemp(prefix="orbitline-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, path)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path

@@ -140,3 +140,37 @@ def test_upserts_are_order_free_and_idempotent(spark, sf0001):
         if k not in last or r.platform_date_id > last[k][0]:
             last[k] = (r.platform_date_id, r.date)
     assert {(r.platform_id, r.date_type): (r.last_id, r.date_text) for r in a} == last
+
+
+class _UnsetConf:
+    def get(self, key, default=None):
+        return default
+
+    def set(self, key, value):
+        raise AssertionError("core settings cannot be changed in a running session")
+
+
+class _Context:
+    def __init__(self, master):
+        self.master, self.dir = master, None
+
+    def getCheckpointDir(self):
+        return self.dir
+
+    def setCheckpointDir(self, path):
+        self.dir = "file:" + path + "/ctx"
+
+
+class _Session:
+    def __init__(self, master):
+        self.conf, self.sparkContext = _UnsetConf(), _Context(master)
+
+
+def test_checkpoint_folder_when_unset():
+    from orbitline.session import checkpoint_dir
+    local = _Session("local[2]")
+    first = checkpoint_dir(local)
+    assert Path(first).is_dir() and local.sparkContext.dir == "file:" + first + "/ctx"
+    assert checkpoint_dir(local) == local.sparkContext.dir
+    with pytest.raises(RuntimeError):
+        checkpoint_dir(_Session("spark://cluster:7077"))
