@@ -15,7 +15,10 @@ import json
 import uuid
 from collections.abc import Callable
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class VersionedTable:
@@ -101,3 +104,45 @@ class VersionedTable:
         finally:
             out.close()
         return record
+
+
+class BucketedTable(VersionedTable):
+    """A versioned table spread over hash buckets of its key columns.
+
+    ``upsert`` replaces the rows whose keys appear in a batch and rewrites
+    only the buckets the batch touches; every other bucket keeps its folder
+    from an earlier version.  A small batch against a large table therefore
+    costs the size of the batch and of its buckets, not of the table.  Only
+    the numbers of the touched buckets (at most ``buckets``) reach the driver.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], buckets: int = 64):
+        super().__init__(spark, root)
+        self.keys = list(keys)
+        self.buckets = buckets
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets))
+
+    def read(self, name: str = "data") -> DataFrame | None:
+        cur = self.current()
+        if cur is None:
+            return None
+        return self.spark.read.parquet(*cur["buckets"].values())
+
+    def upsert(self, updates: DataFrame, applied_key: str | None = None) -> dict:
+        cur = self.current() or {}
+        parts = dict(cur.get("buckets", {}))
+        keyed = updates.withColumn("_bucket", self._bucket())
+        touched = sorted(r[0] for r in keyed.select("_bucket").distinct().collect())
+        earlier = [parts[str(b)] for b in touched if str(b) in parts]
+        merged = keyed
+        if earlier:
+            old = self.spark.read.parquet(*earlier).withColumn("_bucket", self._bucket())
+            same = reduce(lambda a, b: a & b, [old[k].eqNullSafe(keyed[k]) for k in self.keys])
+            merged = old.join(keyed, same, "left_anti").unionByName(keyed)
+        folder = f"{self.root}/data-{uuid.uuid4().hex}"
+        if touched:
+            merged.write.mode("errorifexists").partitionBy("_bucket").parquet(folder)
+        parts.update({str(b): f"{folder}/_bucket={b}" for b in touched})
+        return self.publish({}, applied_key, extra={"buckets": parts})

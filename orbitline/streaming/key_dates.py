@@ -5,8 +5,9 @@ dropped by key-date id (the stream's state remembers every id, so a repeat
 arriving much later is still ignored), then a grouped ``min`` keeps the
 first row per platform and date type.  In update mode each micro-batch
 carries only the groups it changed; ``foreachBatch`` merges them into a
-commit-log table and records the batch id in the same commit, so a batch
-replayed after a restart is recognised and skipped.  Progress and state live
+bucketed commit-log table, rewriting only the buckets they fall in, and
+records the batch id in the same commit, so a batch replayed after a restart
+is recognised and skipped.  Progress and state live
 in the checkpoint folder, so a stopped job resumes without losing or
 double-counting rows.  The id state grows with the table, so sessions from
 ``build_session`` keep it in the RocksDB state store rather than in memory.
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import parse_key_date
 from ..sources.catalog import table_schema
-from ..sources.tables import VersionedTable
+from ..sources.tables import BucketedTable, VersionedTable
 
 KEYS = ["platform_id", "date_type"]
 
@@ -35,34 +36,31 @@ def _same_key(left: DataFrame, right: DataFrame):
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in KEYS])
 
 
-def _upsert(table: VersionedTable, updates: DataFrame, applied_key: str) -> None:
-    current = table.read()
-    if current is None:
-        merged = updates
-    else:
-        kept = current.join(updates, _same_key(current, updates), "left_anti")
-        merged = kept.unionByName(updates)
-    table.commit({"data": merged}, applied_key=applied_key)
-
-
 def stream_first_key_dates(spark: SparkSession, source: str, target_dir: str, checkpoint: str,
-                           files_per_batch: int = 1, available_now: bool = True):
-    """Run (or resume) the streaming first-key-date job; returns the finished query."""
+                           files_per_batch: int = 1, available_now: bool = True, buckets: int = 64):
+    """Run (or resume) the streaming first-key-date job; returns the finished query.
+
+    The result table is spread over ``buckets`` hash buckets of the key, and
+    each micro-batch rewrites only the buckets it changes.
+    """
     rows = (spark.readStream.schema(table_schema("platform_dates"))
             .option("maxFilesPerTrigger", files_per_batch).parquet(source))
     firsts = (rows.dropDuplicates(["platform_date_id"])
               .groupBy(*KEYS)
               .agg(F.min(F.struct(F.col("platform_date_id").alias("id"), F.col("date").alias("text"))).alias("f"),
                    F.count(F.lit(1)).alias("rows")))
-    table = VersionedTable(spark, target_dir)
+    table = BucketedTable(spark, target_dir, KEYS, buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         key = f"batch-{batch_id}"
         if key in table.applied_keys():
             return
         updates = batch.select(*KEYS, F.col("f.id").alias("first_id"),
-                               F.col("f.text").alias("date_text"), "rows")
-        _upsert(table, updates, key)
+                               F.col("f.text").alias("date_text"), "rows").persist()
+        try:
+            table.upsert(updates, key)
+        finally:
+            updates.unpersist()
 
     writer = (firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(merge))
@@ -75,7 +73,7 @@ def stream_first_key_dates(spark: SparkSession, source: str, target_dir: str, ch
 
 def first_key_dates_table(spark: SparkSession, target_dir: str) -> DataFrame:
     """The current streaming result with the first date parsed."""
-    data = VersionedTable(spark, target_dir).read()
+    data = BucketedTable(spark, target_dir, KEYS).read()
     if data is None:
         schema = "platform_id bigint, date_type string, first_id bigint, date_text string, rows bigint"
         data = spark.createDataFrame([], schema)

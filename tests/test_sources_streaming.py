@@ -15,7 +15,7 @@ from orbitline.sources.envelope import parse_catalog_report, parse_envelope
 from orbitline.sources.http_reports import read_reports
 from orbitline.sources.sinks import read_partitioned, read_report, write_partitioned, write_report
 from orbitline.sources.snapshot import load_snapshot, read_snapshot_table
-from orbitline.sources.tables import VersionedTable
+from orbitline.sources.tables import BucketedTable, VersionedTable
 from orbitline.streaming.key_dates import (corrected_key_dates, first_key_dates_table,
                                            merge_correction_batch, stream_first_key_dates)
 
@@ -174,3 +174,20 @@ def test_checkpoint_folder_when_unset():
     assert checkpoint_dir(local) == local.sparkContext.dir
     with pytest.raises(RuntimeError):
         checkpoint_dir(_Session("spark://cluster:7077"))
+
+
+def test_bucketed_upsert_rewrites_only_touched_buckets(spark):
+    table = BucketedTable(spark, scratch() + "/t", ["k", "t"], buckets=8)
+    first = spark.createDataFrame([(i, "a" if i % 3 else None, i * 10) for i in range(40)], "k long, t string, v long")
+    table.upsert(first, "one")
+    before = dict(table.current()["buckets"])
+    change = spark.createDataFrame([(5, "a", -1), (6, None, -2), (99, "b", -3)], "k long, t string, v long")
+    table.upsert(change, "two")
+    after = table.current()["buckets"]
+    touched = {r[0] for r in change.select(F.pmod(F.xxhash64("k", "t"), F.lit(8))).collect()}
+    assert {b for b in after if after[b] != before.get(b)} == {str(b) for b in touched}
+    want = {(k, t): v for k, t, v in first.collect()}
+    want.update({(5, "a"): -1, (6, None): -2, (99, "b"): -3})
+    got = table.read().collect()
+    assert len(got) == len(want) and {(r.k, r.t): r.v for r in got} == want
+    assert table.applied_keys() == {"one", "two"}
