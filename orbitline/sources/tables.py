@@ -143,6 +143,8 @@ class BucketedTable(VersionedTable):
             merged = old.join(keyed, same, "left_anti").unionByName(keyed)
         folder = f"{self.root}/data-{uuid.uuid4().hex}"
         if touched:
-            merged.write.mode("errorifexists").partitionBy("_bucket").parquet(folder)
+            # One task per bucket, so each bucket gains one file per upsert.
+            (merged.repartition("_bucket").write.mode("errorifexists")
+             .partitionBy("_bucket").parquet(folder))
         parts.update({str(b): f"{folder}/_bucket={b}" for b in touched})
         return self.publish({}, applied_key, extra={"buckets": parts})
