@@ -107,13 +107,14 @@ class VersionedTable:
 
 
 class BucketedTable(VersionedTable):
-    """A versioned table spread over hash buckets of its key columns.
-
-    ``upsert`` replaces the rows whose keys appear in a batch and rewrites
-    only the buckets the batch touches; every other bucket keeps its folder
-    from an earlier version.  A small batch against a large table therefore
-    costs the size of the batch and of its buckets, not of the table.  Only
-    the numbers of the touched buckets (at most ``buckets``) reach the driver.
+    """A versioned table whose parts are spread over hash buckets of key columns.
+
+    A commit maps each part (say ``data`` and ``log``) and bucket to a
+    folder.  ``rewrite`` replaces the touched buckets of some parts and keeps
+    every other bucket's folder from an earlier version, so a small batch
+    against a large table costs the size of the batch and of its buckets,
+    not of the table.  Only bucket numbers (at most ``buckets``) reach the
+    driver.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str], buckets: int = 64):
@@ -121,30 +122,50 @@ class BucketedTable(VersionedTable):
         self.keys = list(keys)
         self.buckets = buckets
 
-    def _bucket(self):
-        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets))
+    def bucket(self, df: DataFrame) -> DataFrame:
+        """``df`` with its bucket number in ``_bucket``."""
+        return df.withColumn("_bucket", F.pmod(F.xxhash64(*[df[k] for k in self.keys]), F.lit(self.buckets)))
 
-    def read(self, name: str = "data") -> DataFrame | None:
-        cur = self.current()
-        if cur is None:
-            return None
-        return self.spark.read.parquet(*cur["buckets"].values())
+    def touched(self, keyed: DataFrame) -> list[int]:
+        return sorted(r[0] for r in keyed.select("_bucket").distinct().collect())
 
-    def upsert(self, updates: DataFrame, applied_key: str | None = None) -> dict:
+    def _parts(self) -> dict[str, dict[str, str]]:
         cur = self.current() or {}
-        parts = dict(cur.get("buckets", {}))
-        keyed = updates.withColumn("_bucket", self._bucket())
-        touched = sorted(r[0] for r in keyed.select("_bucket").distinct().collect())
-        earlier = [parts[str(b)] for b in touched if str(b) in parts]
+        return {name: dict(paths) for name, paths in cur.get("buckets", {}).items()}
+
+    def read(self, name: str = "data", buckets: list[int] | None = None) -> DataFrame | None:
+        """A part (only the given buckets, if any), or None if nothing is stored."""
+        paths = self._parts().get(name, {})
+        chosen = [paths[str(b)] for b in buckets if str(b) in paths] if buckets is not None \
+            else list(paths.values())
+        return self.spark.read.parquet(*chosen) if chosen else None
+
+    def rewrite(self, touched: list[int], frames: dict[str, DataFrame],
+                applied_key: str | None = None) -> dict:
+        """Publish ``frames`` (with ``_bucket``) as the whole new content of the touched buckets."""
+        parts = self._parts()
+        for name, df in frames.items():
+            folder = f"{self.root}/{name}-{uuid.uuid4().hex}"
+            paths = parts.setdefault(name, {})
+            if touched:
+                # One task per bucket, so each bucket is one file per version.
+                df.repartition("_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(folder)
+            for b in touched:
+                path = f"{folder}/_bucket={b}"
+                if self._fs.exists(self._Path(path)):
+                    paths[str(b)] = path
+                else:
+                    paths.pop(str(b), None)
+        return self.publish({}, applied_key, extra={"buckets": parts})
+
+    def upsert(self, updates: DataFrame, applied_key: str | None = None, name: str = "data") -> dict:
+        """Replace the rows whose keys appear in ``updates`` and keep the rest."""
+        keyed = self.bucket(updates)
+        touched = self.touched(keyed)
+        old = self.read(name, touched)
         merged = keyed
-        if earlier:
-            old = self.spark.read.parquet(*earlier).withColumn("_bucket", self._bucket())
+        if old is not None:
+            old = self.bucket(old)
             same = reduce(lambda a, b: a & b, [old[k].eqNullSafe(keyed[k]) for k in self.keys])
             merged = old.join(keyed, same, "left_anti").unionByName(keyed)
-        folder = f"{self.root}/data-{uuid.uuid4().hex}"
-        if touched:
-            # One task per bucket, so each bucket gains one file per upsert.
-            (merged.repartition("_bucket").write.mode("errorifexists")
-             .partitionBy("_bucket").parquet(folder))
-        parts.update({str(b): f"{folder}/_bucket={b}" for b in touched})
-        return self.publish({}, applied_key, extra={"buckets": parts})
+        return self.rewrite(touched, {name: merged}, applied_key)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import parse_key_date
 from ..sources.catalog import table_schema
-from ..sources.tables import BucketedTable, VersionedTable
+from ..sources.tables import BucketedTable
 
 KEYS = ["platform_id", "date_type"]
 
@@ -92,35 +92,43 @@ def key_dates_stream_first(spark: SparkSession, catalog_dir: str, work_dir: str
 
 
 def merge_correction_batch(spark: SparkSession, target_dir: str, batch: DataFrame,
-                           batch_key: str | None = None) -> None:
+                           batch_key: str | None = None, buckets: int = 64) -> None:
     """Merge a batch of key-date rows: the highest id per platform and type wins.
 
-    Only the keys the batch touches are recomputed; the rest of the target
-    is carried over.  A batch already applied under ``batch_key`` is skipped,
-    and reapplying one changes nothing anyway.
+    The revision log and the result are spread over hash buckets of the key;
+    only the buckets the batch touches are read, recomputed and rewritten,
+    and within them only the keys the batch touches change.  A batch already
+    applied under ``batch_key`` is skipped, and reapplying one changes
+    nothing anyway.
     """
-    table = VersionedTable(spark, target_dir)
+    table = BucketedTable(spark, target_dir, KEYS, buckets)
     if batch_key is not None and batch_key in table.applied_keys():
         return
-    incoming = batch.select(*KEYS, "platform_date_id", "date").distinct()
-    log = table.read("log")
-    data = table.read("data")
-    new_log = incoming if log is None else log.unionByName(incoming).distinct()
-    touched = incoming.select(*KEYS).distinct()
-    relevant = new_log.join(touched, _same_key(new_log, touched), "left_semi")
-    recomputed = relevant.groupBy(*KEYS).agg(
-        F.max(F.struct(F.col("platform_date_id").alias("id"), F.col("date").alias("text"))).alias("l"),
-        F.count_distinct("platform_date_id").alias("revisions")).select(
-        *KEYS, F.col("l.id").alias("last_id"), F.col("l.text").alias("date_text"), "revisions")
-    if data is None:
-        new_data = recomputed
-    else:
-        new_data = data.join(touched, _same_key(data, touched), "left_anti").unionByName(recomputed)
-    table.commit({"log": new_log, "data": new_data}, applied_key=batch_key)
+    incoming = table.bucket(batch.select(*KEYS, "platform_date_id", "date").distinct()).persist()
+    try:
+        touched = table.touched(incoming)
+        log = table.read("log", touched)
+        new_log = incoming if log is None else \
+            table.bucket(log).unionByName(incoming).distinct()
+        keys = incoming.select(*KEYS).distinct()
+        relevant = new_log.join(keys, _same_key(new_log, keys), "left_semi")
+        recomputed = relevant.groupBy(*KEYS, "_bucket").agg(
+            F.max(F.struct(F.col("platform_date_id").alias("id"), F.col("date").alias("text"))).alias("l"),
+            F.count_distinct("platform_date_id").alias("revisions")).select(
+            *KEYS, "_bucket", F.col("l.id").alias("last_id"), F.col("l.text").alias("date_text"), "revisions")
+        data = table.read("data", touched)
+        if data is None:
+            new_data = recomputed
+        else:
+            data = table.bucket(data)
+            new_data = data.join(keys, _same_key(data, keys), "left_anti").unionByName(recomputed)
+        table.rewrite(touched, {"log": new_log, "data": new_data}, applied_key=batch_key)
+    finally:
+        incoming.unpersist()
 
 
 def corrected_key_dates(spark: SparkSession, target_dir: str) -> DataFrame:
     """The merged key-date table with the winning date parsed."""
-    data = VersionedTable(spark, target_dir).read("data")
+    data = BucketedTable(spark, target_dir, KEYS).read("data")
     return data.select(*KEYS, "last_id", "date_text", parse_key_date("date_text").alias("date"),
                        F.col("revisions").cast("long").alias("revisions"))

@@ -180,10 +180,10 @@ def test_bucketed_upsert_rewrites_only_touched_buckets(spark):
     table = BucketedTable(spark, scratch() + "/t", ["k", "t"], buckets=8)
     first = spark.createDataFrame([(i, "a" if i % 3 else None, i * 10) for i in range(40)], "k long, t string, v long")
     table.upsert(first, "one")
-    before = dict(table.current()["buckets"])
+    before = dict(table.current()["buckets"]["data"])
     change = spark.createDataFrame([(5, "a", -1), (6, None, -2), (99, "b", -3)], "k long, t string, v long")
     table.upsert(change, "two")
-    after = table.current()["buckets"]
+    after = table.current()["buckets"]["data"]
     touched = {r[0] for r in change.select(F.pmod(F.xxhash64("k", "t"), F.lit(8))).collect()}
     assert {b for b in after if after[b] != before.get(b)} == {str(b) for b in touched}
     want = {(k, t): v for k, t, v in first.collect()}
