@@ -391,3 +391,24 @@ def test_capability_lists_skip_platforms_without_rows(spark, tmp_path):
     assert (r.satellite, r.platform_acronym, r.agencies, r.launch_dates, r.end_of_life) == \
         ("Sat X", "SX-A", "Agency (AG)", "2020-05-06", None)
     assert (r.sensors, r.instrument_types, r.usable, r.s01) == ("Microwave Sounder", "Radiometer", "Yes", "X")
+
+
+def test_handovers_gap_overlap_and_ties(spark):
+    import datetime as dt
+    d = dt.date
+    # Made-up lifetimes: one sun-synchronous slot with four platforms, one geostationary slot with one.
+    lifetimes = spark.createDataFrame([
+        ("S", "SS PM", "P-B", d(2020, 1, 1), d(2025, 6, 30)),
+        ("S", "SS PM", "P-A", d(2020, 1, 1), d(2023, 1, 1)),
+        ("S", "SS PM", "P-C", d(2024, 1, 1), d(2030, 1, 1)),
+        ("S", "SS PM", "P-D", d(2031, 1, 1), d(2036, 1, 1)),
+        ("S", "140", "G-1", d(2019, 5, 1), d(2029, 5, 1)),
+    ], "sensor string, orbit_code string, platform string, launch_date date, eol_date date")
+    got = {r.platform: (r.next_platform, r.handover_days) for r in timeline.handovers(lifetimes).collect()}
+    assert got == {
+        "P-A": ("P-B", (d(2020, 1, 1) - d(2023, 1, 1)).days),
+        "P-B": ("P-C", (d(2024, 1, 1) - d(2025, 6, 30)).days),
+        "P-C": ("P-D", 365),
+        "P-D": (None, None),
+        "G-1": (None, None),
+    }
