@@ -412,3 +412,18 @@ def test_handovers_gap_overlap_and_ties(spark):
         "P-D": (None, None),
         "G-1": (None, None),
     }
+
+
+def test_single_platform_years_on_made_up_lifetimes(spark):
+    import datetime as dt
+    d = dt.date
+    # Made-up lifetimes: X alone in 2022-2023, joined by Y in 2024, Y alone from 2025 until its
+    # end of life on 2 March 2027, before the 2027 launch anniversary of 3 March.
+    lifetimes = spark.createDataFrame([
+        ("S", "SS PM", "X", d(2021, 1, 1), d(2024, 6, 1)),
+        ("S", "SS AM", "Y", d(2024, 3, 3), d(2027, 3, 2)),
+        ("T", "TBD", "Z", d(2035, 1, 1), d(2040, 1, 1)),
+    ], "sensor string, orbit_code string, platform string, launch_date date, eol_date date")
+    got = sorted(tuple(r) for r in timeline.single_platform_cover(lifetimes).collect())
+    assert got == [("S", 2022, "X", "SS PM"), ("S", 2023, "X", "SS PM"),
+                   ("S", 2025, "Y", "SS AM"), ("S", 2026, "Y", "SS AM")]
