@@ -427,3 +427,19 @@ def test_single_platform_years_on_made_up_lifetimes(spark):
     got = sorted(tuple(r) for r in timeline.single_platform_cover(lifetimes).collect())
     assert got == [("S", 2022, "X", "SS PM"), ("S", 2023, "X", "SS PM"),
                    ("S", 2025, "Y", "SS AM"), ("S", 2026, "Y", "SS AM")]
+
+
+def test_affiliation_spellings_on_made_up_rows(spark):
+    # Made-up organisation rows with case, blank and unknown spellings.
+    orgs = spark.createDataFrame([
+        (1, "PLATFORM OWNER"), (1, "Platform Owner"), (2, "Platform Owner"), (2, "PLATFORM OWNER "),
+        (3, None), (3, None), (4, "Sponsor"), (5, "PLATFORM OPERATOR"),
+    ], "platform_id long, poh_affiliation_type string")
+    got = sorted(catalog.affiliation_spellings(orgs, "platform_orgs", "platform_id").collect(),
+                 key=lambda r: str(r.affiliation))
+    assert [tuple(r) for r in got] == [
+        ("platform_orgs", None, None, 2, 1),
+        ("platform_orgs", "PLATFORM OWNER ", "PLATFORM OWNER", 1, 1),
+        ("platform_orgs", "Platform Owner", "PLATFORM OWNER", 2, 2),
+        ("platform_orgs", "Sponsor", None, 1, 1),
+    ]
