@@ -8,7 +8,7 @@ task's memory does not grow with the size of the Arrow batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +56,13 @@ def sliced(batches: Iterator[pa.RecordBatch], text: str = "text",
             at = upto
 
 
+def by_slices(function: Callable[[pa.Array], pa.Array], text: pa.Array) -> pa.Array:
+    """Apply ``function`` to slices of about a megabyte of text and put its results together."""
+    batch = pa.RecordBatch.from_arrays([text], names=["text"])
+    parts = [function(part.column("text")) for part in sliced(iter([batch]))]
+    return pa.concat_arrays(parts) if parts else function(text)
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread the bits of unsigned 64-bit values."""
     values = (values ^ (values >> np.uint64(32))) * MIX_A

@@ -15,16 +15,16 @@ shuffle, and prediction needs no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .batches import mixed, sliced, text_bytes
+from .batches import by_slices, mixed, sliced, text_bytes
 
 BUCKET_BITS = 16
 MAX_LANGUAGES = 256
@@ -161,35 +161,33 @@ def language_shares(column: pa.Array, model: LanguageModel) -> np.ndarray:
     return result
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` (its share of the words) and all ``languages`` found.
+def language_of(spark: SparkSession, model: LanguageModel) -> Callable[[Column], Column]:
+    """A column function from texts to (lang, share, languages).
 
-    Null texts and texts without a letter get ``und`` with score 0.
+    ``share`` is the part of the words in ``lang``; ``languages`` are all those
+    found.  Null texts and texts without a letter get ``und`` with share 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(model)
+    kind = pa.struct([("lang", pa.string()), ("share", pa.float64()), ("languages", pa.list_(pa.string()))])
 
-    def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages = list(shared.value.languages)
-        for batch in sliced(batches):
-            shares = language_shares(batch.column("text"), shared.value)
-            if not languages:
-                shares, names = np.zeros((batch.num_rows, 1)), [NO_LANGUAGE]
-            else:
-                names = languages
-            best = shares.argmax(axis=1)
-            score = shares.max(axis=1).astype(float)
-            clear = batch.column("has_letter").to_pylist()
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"),
-                pa.array([names[b] if s > 0 and ok else NO_LANGUAGE for b, s, ok in zip(best, score, clear)], pa.string()),
-                pa.array([min(s, 1.0) if ok else 0.0 for s, ok in zip(score, clear)], pa.float64()),
-                pa.array([[names[k] for k in np.flatnonzero(row > 0.01)] if ok else []
-                          for row, ok in zip(shares, clear)], pa.list_(pa.string())),
-            ], names=["doc_id", "lang_pred", "score", "languages"])
-
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", letters.alias("has_letter"))
-            .mapInArrow(predicted, "doc_id long, lang_pred string, score double, languages array<string>"))
+    def named(text: pa.Array) -> pa.Array:
+        names = [*shared.value.languages, NO_LANGUAGE]
+        shares = language_shares(text, shared.value)
+        best = np.where(shares.any(axis=1), shares.argmax(axis=1) if shares.shape[1] else 0, len(names) - 1)
+        return pa.array([{"lang": names[b], "share": min(float(row.max(initial=0)), 1.0),
+                          "languages": [names[k] for k in np.flatnonzero(row > 0.01)]}
+                         for b, row in zip(best, shares)], kind)
+
+    def predicted(text: pa.Array) -> pa.Array:
+        return by_slices(named, text)
+
+    # Marked so that a filter on the language does not have it worked out twice.
+    predict = F.arrow_udf(predicted, "lang string, share double, languages array<string>").asNondeterministic()
+
+    def language(text: Column) -> Column:
+        return predict(F.when(text.rlike(r"\p{L}"), text))
+
+    return language
 
 
 def held_out(doc_id: str = "doc_id", folds: int = 4, fold: int = 2):
@@ -201,5 +199,6 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict every document's language, learning from the documents outside the held-out fold."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     model = train_languages(docs.where(~held_out()))
-    return (predict_languages(docs, model).withColumn("held_out", held_out())
-            .select("doc_id", "held_out", "lang_pred", "score", "languages"))
+    return (docs.select("doc_id", held_out().alias("held_out"), language_of(spark, model)(F.col("text")).alias("_found"))
+            .select("doc_id", "held_out", F.col("_found.lang").alias("lang_pred"),
+                    F.col("_found.share").alias("score"), "_found.languages"))

@@ -14,14 +14,14 @@ is scored whole in the task that reads it, without a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .batches import MIX_A, mixed, sliced, text_bytes
+from .batches import MIX_A, by_slices, mixed, sliced, text_bytes
 
 BUCKET_BITS = 18
 MAX_TRAIN_ROWS = 12_000
@@ -155,22 +155,15 @@ def train_quality(labelled: DataFrame, max_train_rows: int = MAX_TRAIN_ROWS) ->
     return np.frombuffer(bytes(found[0]["weights"]), np.float32)
 
 
-def score_quality(docs: DataFrame, weights: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
-    """``doc_id``, ``score`` and ``predicted`` (1: score at or over the threshold) for every row.
+def quality_score(spark: SparkSession, weights: np.ndarray) -> Callable[[Column], Column]:
+    """A column function from texts to scores; null and empty texts are scored too."""
+    shared = spark.sparkContext.broadcast(weights)
 
-    Null and empty texts are scored too.  Other columns of ``docs`` are not read.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(score_texts(batch.column("text"), shared.value), pa.float64())],
-                names=["doc_id", "score"])
+    def scored(text: pa.Array) -> pa.Array:
+        return by_slices(lambda part: pa.array(score_texts(part, shared.value), pa.float64()), text)
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(scored, "doc_id long, score double")
-            .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
+    # Marked so that a filter on the score does not have it worked out twice.
+    return F.arrow_udf(scored, "double").asNondeterministic()
 
 
 def held_out(doc_id: str = "doc_id", folds: int = 5, fold: int = 0):
@@ -191,5 +184,5 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document's quality, learning from the labelled documents outside the held-out fold."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     weights = learn_from(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return (score_quality(docs, weights).withColumn("held_out", held_out())
-            .select("doc_id", "held_out", "score", "predicted"))
+    return (docs.select("doc_id", held_out().alias("held_out"), quality_score(spark, weights)("text").alias("score"))
+            .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
