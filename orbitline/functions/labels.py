@@ -48,11 +48,12 @@ def is_owner_affiliation(affiliation="poh_affiliation_type") -> Column:
 def level_label(name, short) -> Column:
     """``Name (short)``, or the bare name when the short name is null.
 
-    A level name of ``NONE`` counts as unknown and prints ``NA``.
+    A level name of ``NONE`` counts as unknown.  It prints ``NA`` beside a
+    short name; with neither, the label is null.
     """
-    n = na_text(F.nullif(as_col(name), F.lit("NONE")))
+    n = F.nullif(as_col(name), F.lit("NONE"))
     s = as_col(short)
-    return F.when(s.isNull(), n).otherwise(F.concat(n, F.lit(" ("), s, F.lit(")")))
+    return F.when(s.isNull(), n).otherwise(F.concat(na_text(n), F.lit(" ("), s, F.lit(")")))
 
 
 def org_long_path(l3_name="level_3_name", l3_short="level_3_short_name",
@@ -60,7 +61,8 @@ def org_long_path(l3_name="level_3_name", l3_short="level_3_short_name",
     """Level-3 label, plus ``, `` and the level-4 label when level 4 is named."""
     l4n = F.nullif(as_col(l4_name), F.lit("NONE"))
     l3 = level_label(l3_name, l3_short)
-    return F.when(l4n.isNull(), l3).otherwise(F.concat(l3, F.lit(", "), level_label(l4_name, l4_short)))
+    return F.when(l4n.isNull(), l3).otherwise(
+        F.concat(na_text(l3), F.lit(", "), level_label(l4_name, l4_short)))
 
 
 def org_short_path(l3_short="level_3_short_name", l4_short="level_4_short_name") -> Column:

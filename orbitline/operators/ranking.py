@@ -3,8 +3,8 @@
 A ``Window.partitionBy(group).orderBy(...)`` sends every row of a group to a
 single task, which fails when one group (say one sensor class) holds a large
 share of the data.  ``rank_rows`` instead range-partitions the rows by
-``(group, order)`` so every task holds a bounded slice, numbers rows inside
-each slice, and adds the row count of all earlier slices of the same group.
+``(group, order)`` so every task holds a bounded slice, sorts and numbers rows
+inside each slice, and adds the row count of all earlier slices of the same group.
 The per-slice counts form a table of at most ``partitions x groups`` rows.
 
 Range partitioning samples the data, so the partitioned rows are
@@ -20,12 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
-
-
-def _null_safe_join(cols: Sequence[str], left: DataFrame, right: DataFrame) -> Column:
-    conds = [left[c].eqNullSafe(right[c]) for c in cols]
-    return reduce(lambda a, b: a & b, conds)
+from ..session import checkpoint_dir, shuffle_width
 
 
 def rank_rows(df: DataFrame, keys: Sequence[Column], group: Sequence[str] = (),
@@ -38,22 +33,23 @@ def rank_rows(df: DataFrame, keys: Sequence[Column], group: Sequence[str] = (),
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or shuffle_width(spark)
     group = list(group)
     key_names = [f"_rk{i}" for i in range(len(keys))]
     keyed = df.select("*", *[k.alias(name) for k, name in zip(keys, key_names)])
     sort_exprs = [F.col(c).asc_nulls_last() for c in group + key_names]
-    sliced = (keyed.repartitionByRange(n, *sort_exprs)
-              .withColumn("_slice", F.spark_partition_id())
+    # The row number Spark gives holds the partition above and the position in it below.
+    sliced = (keyed.repartitionByRange(n, *sort_exprs).sortWithinPartitions(*sort_exprs)
+              .withColumn("_row", F.monotonically_increasing_id())
+              .withColumn("_slice", F.shiftright("_row", 33))
               .checkpoint(eager=True))
 
-    within = Window.partitionBy("_slice", *group).orderBy(*sort_exprs[len(group):])
-    local = sliced.withColumn("_local", F.row_number().over(within))
-    counts = sliced.groupBy("_slice", *group).agg(F.count(F.lit(1)).alias("_n"))
+    counts = sliced.groupBy("_slice", *group).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_slice", *group,
-                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-
-    joined = local.join(offsets, _null_safe_join(["_slice", *group], local, offsets), "inner")
-    return joined.select(*[local[c] for c in df.columns],
-                         (offsets["_offset"] + local["_local"]).cast("int").alias(rank_col))
+    # Renamed, since both sides of the join come from the same rows.
+    match = [f"_of{i}" for i in range(len(group) + 1)]
+    offsets = counts.select(*[F.col(c).alias(m) for c, m in zip(["_slice", *group], match)],
+                            (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(m)) for c, m in zip(["_slice", *group], match)])
+    return sliced.join(offsets, same).select(*df.columns, (F.col("_offset") + F.col("_row")).cast("int").alias(rank_col))

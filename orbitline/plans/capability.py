@@ -58,7 +58,6 @@ def satellite_rows(cat: Catalog, slots: int) -> DataFrame:
         na_text(literal_display("country_names")).alias("countries"),
         orbit_description("orbit_type", "orbit_crossing_time", "sun_side_equatorial_crossing_mode",
                           "satellite_longitude_deg", "orbit_inclination_deg").alias("orbit"),
-        _slot(s, config.SENSORS_KEY).alias("sensors"),
         _slot(s, config.INSTRUMENT_TYPES_KEY).alias("instrument_types"),
         _slot(s, config.USABLE_KEY).alias("usable"),
         _slot(s, config.USABLE_BY_KEY).alias("usable_by"),
@@ -81,10 +80,20 @@ def satellite_rows(cat: Catalog, slots: int) -> DataFrame:
         "platform_id",
         F.transform(F.filter("ds", lambda x: x["date_type"] == LAUNCH), lambda x: x["d"]).alias("launch"),
         F.transform(F.filter("ds", lambda x: x["date_type"] == END_OF_LIFE), lambda x: x["d"]).alias("eol"))
-    return base.join(owners, "platform_id").join(dates, "platform_id", "left")
+    working = cat.elements.filter(not_in_keep_null("sensing_element_type", config.FAILED_ELEMENT_TYPES))
+    instruments = first_seen_values(
+        cat.platform_elements.join(working, "sensing_element_id"), ["platform_id"], "platform_sensing_element_id",
+        F.nullif("sensing_element_acronym", F.lit("NA")), out="sensors")
+    return (base.join(owners, "platform_id").join(dates, "platform_id", "left")
+            .join(instruments, "platform_id", "left"))
 
 
-def matrix(cat: Catalog, slots: int = 5, marks: list[str] = config.SENSOR_CLASSES) -> DataFrame:
+def satellites(cat: Catalog, slots: int = 5) -> DataFrame:
+    """One row per satellite name, with the sensor classes of all its platforms in ``classes``.
+
+    ``sensors`` lists the acronyms of its instruments that have neither failed
+    nor degraded, in the order they are first seen.
+    """
     rows = satellite_rows(cat, slots)
 
     def collected(col: str) -> Column:
@@ -95,11 +104,11 @@ def matrix(cat: Catalog, slots: int = 5, marks: list[str] = config.SENSOR_CLASSE
         return _ordered_distinct(F.collect_list(F.struct(F.col("platform_id").alias("o"),
                                                          F.col(col).alias("v"))))
 
-    grouped = rows.groupBy("satellite").agg(
+    return rows.groupBy("satellite").agg(
         F.min_by("platform_acronym", "platform_id").alias("platform_acronym"),
         _listed(collected("countries")).alias("countries"),
         _listed(collected_array("agencies")).alias("agencies"),
-        _listed(collected("sensors")).alias("sensors"),
+        _listed(collected_array("sensors")).alias("sensors"),
         _listed(collected("instrument_types")).alias("instrument_types"),
         _listed(collected("orbit")).alias("orbit"),
         _listed(collected_array("launch")).alias("launch_dates"),
@@ -107,9 +116,12 @@ def matrix(cat: Catalog, slots: int = 5, marks: list[str] = config.SENSOR_CLASSE
         F.min_by("usable", "platform_id").alias("usable"),
         F.min_by("usable_by", "platform_id").alias("usable_by"),
         F.array_distinct(F.flatten(F.collect_list("classes"))).alias("classes"))
-    return grouped.select("satellite", "platform_acronym", "countries", "agencies", "sensors",
-                          "instrument_types", "orbit", "launch_dates", "end_of_life", "usable",
-                          "usable_by", *presence_marks(F.col("classes"), marks, MARK_COLUMNS[:len(marks)]))
+
+
+def matrix(cat: Catalog, slots: int = 5, marks: list[str] = config.SENSOR_CLASSES) -> DataFrame:
+    return satellites(cat, slots).select(
+        "satellite", "platform_acronym", "countries", "agencies", "sensors", "instrument_types", "orbit", "launch_dates",
+        "end_of_life", "usable", "usable_by", *presence_marks(F.col("classes"), marks, MARK_COLUMNS[:len(marks)]))
 
 
 def capability_matrix(spark: SparkSession, catalog_dir: str) -> DataFrame:
@@ -118,19 +130,16 @@ def capability_matrix(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 
 def capability_summary(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """Dashboard matrix: four slots, no usability, a column per class present, blanks for nulls.
+    """Dashboard matrix: four slots, no usability, blanks for nulls, and the classes present.
 
-    The class columns come from a pivot whose values Spark finds itself, so
-    the table shows exactly the classes the catalog carries.
+    ``classes`` is a sorted array of the sensor classes a satellite carries,
+    spelt as in the plans.  Spellings come from free text, so they are values
+    here, not columns.
     """
-    cat = Catalog(spark, catalog_dir)
-    m = matrix(cat, slots=4, marks=[])
-    desc = m.select("satellite", "platform_acronym", "countries", "agencies", "sensors",
-                    "instrument_types", "orbit", "launch_dates", "end_of_life")
-    long = satellite_rows(cat, 4).select("satellite", F.explode("classes").alias("sensor")).distinct()
-    wide = long.groupBy("satellite").pivot("sensor").agg(F.first(F.lit("X")))
-    out = desc.join(wide, "satellite", "left")
-    return out.fillna("")
+    return (satellites(Catalog(spark, catalog_dir), slots=4)
+            .select("satellite", "platform_acronym", "countries", "agencies", "sensors", "instrument_types", "orbit",
+                    "launch_dates", "end_of_life", F.sort_array("classes").alias("classes"))
+            .fillna(""))
 
 
 def presence_matrix(platforms: DataFrame, slots: int = 5,

@@ -67,7 +67,6 @@ WITH cgms_systems AS (
                      ELSE 'Geostationary' END
               WHEN q.orbit_type = 'Drifting' THEN 'Drifting (' || coalesce(q.orbit_inclination_deg, 'NA') || ')'
               ELSE q.orbit_type END AS orbit,
-         (SELECT value FROM firsts f WHERE f.platform_id = q.platform_id AND f.key = 'Sensors') AS sensors,
          (SELECT value FROM firsts f WHERE f.platform_id = q.platform_id AND f.key = 'Instrument Types') AS instrument_types,
          (SELECT value FROM firsts f WHERE f.platform_id = q.platform_id AND f.key = 'Is data currently usable') AS usable,
          (SELECT value FROM firsts f WHERE f.platform_id = q.platform_id AND f.key = 'If no, by what date') AS usable_by
@@ -86,7 +85,9 @@ WITH cgms_systems AS (
 ), items AS (
   -- (satellite, column, value, platform order, order within platform)
   SELECT satellite, 'countries' AS col, countries AS v, platform_id AS o1, 0 AS o2 FROM base
-  UNION ALL SELECT satellite, 'sensors', sensors, platform_id, 0 FROM base
+  UNION ALL SELECT b.satellite, 'sensors', nullif(e.sensing_element_acronym, 'NA'), b.platform_id, pe.platform_sensing_element_id
+            FROM base b JOIN platform_elements pe USING (platform_id) JOIN elements e USING (sensing_element_id)
+            WHERE e.sensing_element_type IS NULL OR e.sensing_element_type NOT IN ('Failed', 'Degraded')
   UNION ALL SELECT satellite, 'instrument_types', instrument_types, platform_id, 0 FROM base
   UNION ALL SELECT satellite, 'orbit', orbit, platform_id, 0 FROM base
   UNION ALL SELECT b.satellite, 'agencies', o.label, b.platform_id, o.platform_poh_id

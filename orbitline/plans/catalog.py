@@ -103,9 +103,12 @@ def catalog_wide(spark: SparkSession, catalog_dir: str, out_dir: str | None = No
 
 def membership(cat: Catalog) -> DataFrame:
     ns, n, s = cat.network_systems.alias("ns"), cat.networks.alias("n"), cat.systems.alias("s")
-    step = ns.join(n, F.col("ns.network_id") == F.col("n.network_id"), "full").select(
-        F.coalesce("ns.network_id", "n.network_id").alias("network_id"),
-        F.col("n.network_acronym"), F.col("ns.system_id").alias("ns_system_id"))
+    # Few networks hold all memberships.  A full join on the network would put the largest into one task; a left join
+    # can split it or broadcast the networks, and those without a system are added after it.
+    same = F.col("ns.network_id") == F.col("n.network_id")
+    step = (ns.join(n, same, "left").select("ns.network_id", "n.network_acronym", F.col("ns.system_id").alias("ns_system_id"))
+            .unionByName(n.join(ns.select("network_id").distinct().alias("ns"), same, "left_anti")
+                         .select("network_id", "network_acronym", F.lit(None).cast("long").alias("ns_system_id"))))
     return step.join(s.select("system_id", "system_name"),
                      step["ns_system_id"] == F.col("system_id"), "full").select(
         "network_id", "network_acronym",

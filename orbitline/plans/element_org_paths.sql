@@ -6,8 +6,7 @@ WITH o AS (
   FROM element_orgs
 )
 SELECT sensing_element_poh_id, sensing_element_id,
-       CASE WHEN s3 IS NULL THEN coalesce(n3, 'NA') ELSE coalesce(n3, 'NA') || ' (' || s3 || ')' END
-       || CASE WHEN n4 IS NULL THEN ''
-               ELSE ', ' || CASE WHEN s4 IS NULL THEN n4 ELSE n4 || ' (' || s4 || ')' END END AS long_path,
+       CASE WHEN n4 IS NULL THEN l3
+            ELSE coalesce(l3, 'NA') || ', ' || CASE WHEN s4 IS NULL THEN n4 ELSE n4 || ' (' || s4 || ')' END END AS long_path,
        CASE WHEN s4 IS NULL THEN s3 ELSE s3 || ' - ' || s4 END AS short_path
-FROM o
+FROM (SELECT *, CASE WHEN s3 IS NULL THEN n3 ELSE coalesce(n3, 'NA') || ' (' || s3 || ')' END AS l3 FROM o)

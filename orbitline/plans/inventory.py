@@ -16,10 +16,11 @@ from .. import config
 from ..functions.dates import COMMENT, END_OF_LIFE, FULL_CAPABILITY, LAUNCH
 from ..functions.labels import (ELEMENT_SUPPLIER, PLATFORM_OWNER, SYSTEM_OWNER, instrument_label,
                                 level_label, name_with_acronym, org_long_path, org_short_path)
-from ..functions.text import literal_unquoted
+from ..functions.text import literal_unquoted, na_text
 from ..operators.aggregate import CHUNK_WIDTH, concat_in_order
 from ..operators.reshape import slot_value, split_slots
 from ..sources.catalog import Catalog
+from ..session import scratch_path
 from ..sources.sinks import read_partitioned, write_partitioned
 from .catalog import not_in_keep_null
 from .key_dates import exclude_pairs
@@ -50,7 +51,7 @@ def element_org_paths(spark: SparkSession, catalog_dir: str) -> DataFrame:
 def owner_lists(system_orgs: DataFrame) -> DataFrame:
     owners = system_orgs.filter(F.col("poh_affiliation_type") == SYSTEM_OWNER)
     return concat_in_order(owners, ["system_id"], "system_poh_id",
-                           level_label("level_3_name", "level_3_short_name"), "organizations",
+                           na_text(level_label("level_3_name", "level_3_short_name")), "organizations",
                            count_as="owners")
 
 
@@ -241,7 +242,7 @@ def partner_platforms(cat: Catalog, system_exclusions: list[tuple[str, str]],
         F.col("eol_text").alias("end_of_life"))
     owners = concat_in_order(cat.platform_orgs.filter(F.col("poh_affiliation_type") == PLATFORM_OWNER),
                              ["platform_id"], "platform_poh_id",
-                             level_label("level_3_name", "level_3_short_name"), "organizations")
+                             na_text(level_label("level_3_name", "level_3_short_name")), "organizations")
     slots = partner_slots(F.col("platform_deployment_plans"))
     plats = cat.platforms.select(
         "platform_id", "platform_name", "platform_acronym", "platform_type", "platform_description",
@@ -315,13 +316,11 @@ def inventory_platforms_frame(cat: Catalog) -> DataFrame:
                              config.OVERRIDE_INSTRUMENTS)
 
 
-def mission_inventory(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """The twenty-column partner mission inventory, keyed by partner network."""
-    return missions(Catalog(spark, catalog_dir))
+def mission_inventory(spark: SparkSession, catalog_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the twenty-column partner mission inventory, one folder per partner network; read it back.
 
-
-def write_mission_inventory(spark: SparkSession, catalog_dir: str, out_dir: str) -> DataFrame:
-    """Write the inventory with one output folder per partner network; read it back."""
-    write_partitioned(mission_inventory(spark, catalog_dir), out_dir, "network_acronym",
-                      sort_within=["system", "mission"])
-    return read_partitioned(spark, out_dir, "network_acronym")
+    ``out_dir`` defaults to a new folder under the shared checkpoint folder.
+    """
+    out = out_dir or scratch_path(spark, "mission-inventory")
+    write_partitioned(missions(Catalog(spark, catalog_dir)), out, "network_acronym", sort_within=["system", "mission"])
+    return read_partitioned(spark, out, "network_acronym").select("network_acronym", *MISSION_COLUMNS)

@@ -53,6 +53,11 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     return spark
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """Partitions that a shuffle starts with, for the few jobs that must name a number."""
+    return int(spark.conf.get(INITIAL_PARTITIONS_CONF, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 

@@ -3,10 +3,13 @@
 Each write lands in a new data folder; only then is a commit file created
 that names it.  Readers follow the highest commit, so they see either the
 previous version or the new one, never a half-written table, and a job that
-stops midway leaves no commit behind.  Creating a file that must not exist
-is the only atomic step needed, which shared file systems and object stores
-both provide.  Commits may also record a key (say a stream's batch id) so a
-rerun of the same step can see it was already applied.
+stops midway leaves no commit behind.  The commit is written under another
+name and renamed once complete, to the number after the one its writer
+started from.  If that number is taken, another writer was faster, and the
+commit is refused.  This needs a file system whose rename is atomic and never
+overwrites, such as HDFS; elsewhere, keep to one writer per table.  Commits
+may also record a key (say a batch's name) so a rerun of the same step can
+see it was already applied.
 """
 
 from __future__ import annotations
@@ -21,6 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+class StaleBase(RuntimeError):
+    """Another writer published a version after this one read the table."""
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -61,6 +68,11 @@ class VersionedTable:
             return None
         return json.loads(self._read_text(commits[-1][1]))
 
+    def version_number(self) -> int:
+        """The number of the latest commit, -1 for a new table."""
+        commits = self._commits()
+        return commits[-1][0] if commits else -1
+
     def applied_keys(self) -> set[str]:
         cur = self.current()
         return set(cur.get("applied", [])) if cur else set()
@@ -79,11 +91,15 @@ class VersionedTable:
         return self.publish({name: parquet(df) for name, df in frames.items()}, applied_key, extra)
 
     def publish(self, writers: dict[str, Callable[[str], None]], applied_key: str | None = None,
-                extra: dict | None = None) -> dict:
+                extra: dict | None = None, base: int | None = None) -> dict:
         """Call each writer with a new, unused folder, then publish them in one commit.
 
         Earlier versions stay where they are; they are only no longer current.
+        ``base`` is the version the writers build on (default: the current
+        one); if another has been published since, ``StaleBase`` is raised and
+        the table stays as it is.
         """
+        base = self.version_number() if base is None else base
         version = uuid.uuid4().hex
         folders = {}
         for name, write in writers.items():
@@ -95,14 +111,16 @@ class VersionedTable:
         if applied_key is not None and applied_key not in applied:
             applied.append(applied_key)
         record = {"version": version, "folders": folders, "applied": applied, **(extra or {})}
-        commits = self._commits()
-        number = commits[-1][0] + 1 if commits else 0
-        target = self._Path(f"{self.root}/_commits/{number:020d}")
-        out = self._fs.create(target, False)
+        log = f"{self.root}/_commits"
+        draft, target = self._Path(f"{log}/.{version}"), self._Path(f"{log}/{base + 1:020d}")
+        out = self._fs.create(draft, False)
         try:
             out.write(bytearray(json.dumps(record).encode("utf-8")))
         finally:
             out.close()
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
+            self._fs.delete(draft, False)
+            raise StaleBase(f"{self.root} has a newer version than {base}")
         return record
 
 
@@ -114,13 +132,19 @@ class BucketedTable(VersionedTable):
     every other bucket's folder from an earlier version, so a small batch
     against a large table costs the size of the batch and of its buckets,
     not of the table.  Only bucket numbers (at most ``buckets``) reach the
-    driver.
+    driver.  The number of buckets is fixed by the first commit; ``buckets``
+    only matters for a new table.  So is ``owner``, a name for whatever keeps
+    the table current: another owner is refused.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], buckets: int = 64, owner: str | None = None):
         super().__init__(spark, root)
         self.keys = list(keys)
-        self.buckets = buckets
+        stored = self.current() or {}
+        self.buckets = stored.get("bucket_count", buckets)
+        self.owner = stored.get("owner", owner)
+        if owner is not None and self.owner != owner:
+            raise ValueError(f"{root} is kept current by {self.owner}, not by {owner}")
 
     def bucket(self, df: DataFrame) -> DataFrame:
         """``df`` with its bucket number in ``_bucket``."""
@@ -141,8 +165,12 @@ class BucketedTable(VersionedTable):
         return self.spark.read.parquet(*chosen) if chosen else None
 
     def rewrite(self, touched: list[int], frames: dict[str, DataFrame],
-                applied_key: str | None = None) -> dict:
-        """Publish ``frames`` (with ``_bucket``) as the whole new content of the touched buckets."""
+                applied_key: str | None = None, base: int | None = None) -> dict:
+        """Publish ``frames`` (with ``_bucket``) as the whole new content of the touched buckets.
+
+        Pass as ``base`` the version that the frames were worked out from.
+        """
+        base = self.version_number() if base is None else base
         parts = self._parts()
         for name, df in frames.items():
             folder = f"{self.root}/{name}-{uuid.uuid4().hex}"
@@ -156,10 +184,12 @@ class BucketedTable(VersionedTable):
                     paths[str(b)] = path
                 else:
                     paths.pop(str(b), None)
-        return self.publish({}, applied_key, extra={"buckets": parts})
+        return self.publish({}, applied_key, base=base,
+                            extra={"buckets": parts, "bucket_count": self.buckets, "owner": self.owner})
 
     def upsert(self, updates: DataFrame, applied_key: str | None = None, name: str = "data") -> dict:
         """Replace the rows whose keys appear in ``updates`` and keep the rest."""
+        base = self.version_number()
         keyed = self.bucket(updates)
         touched = self.touched(keyed)
         old = self.read(name, touched)
@@ -168,4 +198,4 @@ class BucketedTable(VersionedTable):
             old = self.bucket(old)
             same = reduce(lambda a, b: a & b, [old[k].eqNullSafe(keyed[k]) for k in self.keys])
             merged = old.join(keyed, same, "left_anti").unionByName(keyed)
-        return self.rewrite(touched, {name: merged}, applied_key)
+        return self.rewrite(touched, {name: merged}, applied_key, base)

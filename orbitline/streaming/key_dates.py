@@ -5,9 +5,9 @@ dropped by key-date id (the stream's state remembers every id, so a repeat
 arriving much later is still ignored), then a grouped ``min`` keeps the
 first row per platform and date type.  In update mode each micro-batch
 carries only the groups it changed; ``foreachBatch`` merges them into a
-bucketed commit-log table, rewriting only the buckets they fall in, and
-records the batch id in the same commit, so a batch replayed after a restart
-is recognised and skipped.  Progress and state live
+bucketed commit-log table, rewriting only the buckets they fall in.  They hold
+whole-group values, so a batch replayed after a restart is simply merged
+again.  Progress and state live
 in the checkpoint folder, so a stopped job resumes without losing or
 double-counting rows.  The id state grows with the table, so sessions from
 ``build_session`` keep it in the RocksDB state store rather than in memory.
@@ -41,7 +41,9 @@ def stream_first_key_dates(spark: SparkSession, source: str, target_dir: str, ch
     """Run (or resume) the streaming first-key-date job; returns the finished query.
 
     The result table is spread over ``buckets`` hash buckets of the key, and
-    each micro-batch rewrites only the buckets it changes.
+    each micro-batch rewrites only the buckets it changes.  The table belongs
+    to its checkpoint: a new checkpoint knows nothing of the rows already
+    counted, so starting one on an existing table is an error.
     """
     rows = (spark.readStream.schema(table_schema("platform_dates"))
             .option("maxFilesPerTrigger", files_per_batch).parquet(source))
@@ -49,16 +51,13 @@ def stream_first_key_dates(spark: SparkSession, source: str, target_dir: str, ch
               .groupBy(*KEYS)
               .agg(F.min(F.struct(F.col("platform_date_id").alias("id"), F.col("date").alias("text"))).alias("f"),
                    F.count(F.lit(1)).alias("rows")))
-    table = BucketedTable(spark, target_dir, KEYS, buckets)
+    table = BucketedTable(spark, target_dir, KEYS, buckets, owner=checkpoint.rstrip("/"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        key = f"batch-{batch_id}"
-        if key in table.applied_keys():
-            return
         updates = batch.select(*KEYS, F.col("f.id").alias("first_id"),
                                F.col("f.text").alias("date_text"), "rows").persist()
         try:
-            table.upsert(updates, key)
+            table.upsert(updates)
         finally:
             updates.unpersist()
 
@@ -104,6 +103,7 @@ def merge_correction_batch(spark: SparkSession, target_dir: str, batch: DataFram
     table = BucketedTable(spark, target_dir, KEYS, buckets)
     if batch_key is not None and batch_key in table.applied_keys():
         return
+    base = table.version_number()
     incoming = table.bucket(batch.select(*KEYS, "platform_date_id", "date").distinct()).persist()
     try:
         touched = table.touched(incoming)
@@ -122,7 +122,7 @@ def merge_correction_batch(spark: SparkSession, target_dir: str, batch: DataFram
         else:
             data = table.bucket(data)
             new_data = data.join(keys, _same_key(data, keys), "left_anti").unionByName(recomputed)
-        table.rewrite(touched, {"log": new_log, "data": new_data}, applied_key=batch_key)
+        table.rewrite(touched, {"log": new_log, "data": new_data}, applied_key=batch_key, base=base)
     finally:
         incoming.unpersist()
 

@@ -324,8 +324,8 @@ def test_partner_platforms_override_then_fall_back(spark, tmp_path):
 
 def test_capability_summary_blanks_and_marks(spark, sf001):
     summary = JOBS["capability_summary"](spark, sf001)
-    desc_cols, class_cols = summary.columns[:9], summary.columns[9:]
-    assert class_cols == sorted(class_cols)
+    desc_cols = summary.columns[:9]
+    assert summary.columns[9:] == ["classes"]
     # The matrix statement read with four slots; its final projection swapped
     # for the summary's descriptive columns or for (satellite, class) pairs.
     head = oracle_sql("capability_matrix").replace("[1:5]", "[1:4]").split("\nSELECT g.satellite,")[0]
@@ -333,14 +333,19 @@ def test_capability_summary_blanks_and_marks(spark, sf001):
                       f"AND l.col = '{c}'), '')" for c in desc_cols[2:])
     _, want_desc = duck_rows(head + f"\nSELECT coalesce(g.satellite, ''), coalesce(g.platform_acronym, ''), {lists} "
                              "FROM grouped g", sf001)
-    _, want_pairs = duck_rows(head + "\nSELECT DISTINCT b.satellite, c.sensor FROM classes c JOIN base b "
-                              "USING (platform_id) WHERE b.satellite IS NOT NULL", sf001)
+    _, want_pairs = duck_rows(head + "\nSELECT DISTINCT coalesce(b.satellite, ''), c.sensor FROM classes c JOIN base b "
+                              "USING (platform_id)", sf001)
     got = summary.collect()
     assert Counter(tuple(r[:9]) for r in got) == Counter(want_desc)
-    assert all(v in ("", "X") for r in got for v in r[9:])
-    got_pairs = {(r[0], c) for r in got for c, v in zip(class_cols, r[9:]) if v == "X"}
-    assert got_pairs == set(want_pairs)
-    assert set(class_cols) == {c for _, c in want_pairs}
+    assert {(r[0], c) for r in got for c in r.classes} == set(want_pairs)
+
+
+@pytest.mark.parametrize("report", ["capability_matrix", "capability_summary"])
+def test_capability_reports_can_be_written(spark, sf001, odd, report, tmp_path):
+    for name, folder in (("regular", sf001), ("odd", odd)):
+        df = JOBS[report](spark, folder)
+        df.write.parquet(str(tmp_path / name))
+        assert spark.read.parquet(str(tmp_path / name)).count() == df.count()
 
 
 def test_mission_inventory_on_made_up_catalog(spark, tmp_path):
@@ -384,13 +389,17 @@ def test_capability_lists_skip_platforms_without_rows(spark, tmp_path):
         "platform_orgs": [dict(platform_poh_id=5 + i, platform_id=p, poh_affiliation_type="PLATFORM OWNER",
                                level_2_short_name="AG", level_3_name="Agency", level_3_short_name="AG")
                           for i, p in enumerate((100, 101))],
+        "elements": [dict(sensing_element_id=i, sensing_element_acronym=a, sensing_element_type=t)
+                     for i, a, t in ((1, "IMG", None), (2, "OLD", "Degraded"), (3, "NA", "Imager"), (4, "SND", "Sounder"))],
+        "platform_elements": [dict(platform_sensing_element_id=i, platform_id=p, sensing_element_id=e)
+                              for i, p, e in ((1, 101, 1), (2, 100, 4), (3, 100, 2), (4, 101, 4), (5, 101, 3))],
     })
     got = capability.capability_matrix(spark, str(tmp_path)).collect()
     assert len(got) == 1
     r = got[0]
     assert (r.satellite, r.platform_acronym, r.agencies, r.launch_dates, r.end_of_life) == \
         ("Sat X", "SX-A", "Agency (AG)", "2020-05-06", None)
-    assert (r.sensors, r.instrument_types, r.usable, r.s01) == ("Microwave Sounder", "Radiometer", "Yes", "X")
+    assert (r.sensors, r.instrument_types, r.usable, r.s01) == ("SND, IMG", "Radiometer", "Yes", "X")
 
 
 def test_handovers_gap_overlap_and_ties(spark):

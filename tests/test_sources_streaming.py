@@ -15,7 +15,7 @@ from orbitline.sources.envelope import parse_catalog_report, parse_envelope
 from orbitline.sources.http_reports import read_reports
 from orbitline.sources.sinks import read_partitioned, read_report, write_partitioned, write_report
 from orbitline.sources.snapshot import load_snapshot, read_snapshot_table
-from orbitline.sources.tables import BucketedTable, VersionedTable
+from orbitline.sources.tables import BucketedTable, StaleBase, VersionedTable
 from orbitline.streaming.key_dates import (corrected_key_dates, first_key_dates_table,
                                            merge_correction_batch, stream_first_key_dates)
 
@@ -86,12 +86,13 @@ def test_snapshot_counts_and_quarantine(spark, odd):
 
 def test_partitioned_sink_round_trip(spark):
     # Made-up keys that need escaping in folder names.
-    rows = [("a/b", 1), ("Réseau Sud", 2), (None, 3), ("IIAD-Interagency ", 4), ("a/b", 5)]
+    rows = [("a/b", 1), ("Réseau Sud", 2), (None, 3), ("IIAD-Interagency ", 4), ("a/b", 5), ("", 6)]
     df = spark.createDataFrame(rows, "k string, v int")
     out = scratch() + "/out"
     first = write_partitioned(df.filter("v < 3"), out, "k")
     second = write_partitioned(df, out, "k")
     back = read_partitioned(spark, out, "k")
+    # A blank key and a null one share a folder, but read back apart.
     assert sorted(back.select("v", "k").collect()) == sorted(df.select("v", "k").collect())
     assert Path(first).is_dir() and first != second
     assert len([p for p in Path(second).iterdir() if p.name.startswith("k=")]) == 4
@@ -123,6 +124,49 @@ def test_stream_matches_batch_first_dates_across_restarts(spark, sf0001):
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
 
 
+def test_stream_merges_a_replayed_batch_and_refuses_a_foreign_checkpoint(spark, sf0001):
+    dates = Catalog(spark, sf0001).platform_dates
+    src, work = Path(scratch()) / "incoming", scratch()
+    for i in range(2):
+        dates.filter(F.col("platform_date_id") % 2 == i).write.parquet(str(src / f"part{i}"))
+    stream_first_key_dates(spark, str(src / "*"), f"{work}/t", f"{work}/c")
+    before = Counter(map(tuple, first_key_dates_table(spark, f"{work}/t").collect()))
+    # As if the job had stopped after the table's commit and before the stream's own.
+    last = max((p for p in Path(f"{work}/c/commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    last.unlink()
+    (last.parent / f".{last.name}.crc").unlink(missing_ok=True)
+    stream_first_key_dates(spark, str(src / "*"), f"{work}/t", f"{work}/c")
+    assert Counter(map(tuple, first_key_dates_table(spark, f"{work}/t").collect())) == before
+    with pytest.raises(ValueError, match="kept current by"):
+        stream_first_key_dates(spark, str(src / "*"), f"{work}/t", f"{work}/other")
+
+
+def test_commits_are_whole_and_refuse_a_stale_base(spark):
+    table = VersionedTable(spark, scratch() + "/t")
+    table.commit({"data": spark.range(3)})
+
+    def stops(folder):
+        spark.range(5).write.parquet(folder)
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        table.publish({"data": stops})
+    assert table.read().count() == 3
+    base = table.version_number()
+    table.commit({"data": spark.range(4)})
+    with pytest.raises(StaleBase):
+        table.publish({}, base=base)
+    assert table.read().count() == 4
+
+
+def test_bucket_count_stays_as_first_written(spark):
+    root = scratch() + "/t"
+    rows = spark.range(20).select(F.col("id").alias("k"), F.lit(1).alias("v"))
+    BucketedTable(spark, root, ["k"], buckets=4).upsert(rows)
+    BucketedTable(spark, root, ["k"], buckets=8).upsert(rows.withColumn("v", F.lit(2)))
+    assert [(r.k, r.v) for r in BucketedTable(spark, root, ["k"]).read().orderBy("k").collect()] == [(i, 2) for i in range(20)]
+
+
 def test_upserts_are_order_free_and_idempotent(spark, sf0001):
     dates = Catalog(spark, sf0001).platform_dates
     batches = [dates.filter(F.col("platform_date_id") % 4 == i) for i in range(4)]
