@@ -35,8 +35,7 @@ def with_children_or_none(ids: DataFrame, children: DataFrame, kept: DataFrame,
     Joining a parent to this set with an inner join equals a left join to all
     child rows followed by a filter on the child columns that keeps nulls:
     parents whose children are all filtered out vanish, childless parents
-    keep one row.  Written this way the filter runs before the fan-out and
-    both join sides can be split when one parent owns many child rows.
+    keep one row.  Written this way the filter runs before the fan-out.
     """
     childless = ids.join(children.select("platform_id").distinct(), "platform_id", "left_anti")
     blanks = childless.select("platform_id", *[F.lit(None).cast(t).alias(c) for c, t in null_cols.items()])
