@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_DICE = 0.8
+#: Templates up to which they are sent to every task; lines are shuffled by size beyond that.
+MAX_BROADCAST_TEMPLATES = 2_000
 
 #: Licence statements as they stand in texts, with their SPDX identifiers.
 STATEMENTS = (
@@ -61,6 +63,8 @@ def license_statements(docs: DataFrame, templates: DataFrame, min_dice: float =
              .select("license", "_known", "_known_size", F.explode(F.sequence(
                  F.ceil(F.col("_known_size") * closeness).cast("int"),
                  F.floor(F.col("_known_size") / closeness).cast("int"))).alias("_size")))
+    if templates.count() <= MAX_BROADCAST_TEMPLATES:
+        known = F.broadcast(known)
     shared = F.size(F.array_intersect("_pairs", "_known"))
     candidates = (docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                               F.posexplode(F.split("text", "\n")).alias("line", "_line"))
