@@ -4,6 +4,7 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import combinations
 from math import log2
 
 import numpy as np
@@ -111,6 +112,25 @@ def test_decontamination_forgives_substitutions_and_leaves_others(spark, odd_doc
     assert decontaminate.benchmark_overlaps(no_docs, benchmark).count() == 0
 
 
+def test_decontamination_finds_short_passages_however_their_changed_words_lie(spark):
+    benchmark = spark.createDataFrame([(n, " ".join(f"w{n}x{i}" for i in range(n))) for n in (12, 15, 16)], "item_id long, text string")
+    changes = [(n, gone) for n in (12, 15, 16) for gone in combinations(range(n), n // 5)]
+    rows = [(i, "before " + " ".join("other" if at in gone else f"w{n}x{at}" for at in range(n)) + " after")
+            for i, (n, gone) in enumerate(changes)]
+    got = decontaminate.benchmark_overlaps(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(i, n) for i, (n, _) in enumerate(changes)}
+    assert all(r.similarity >= 0.8 and r.n_words >= 12 for r in got)
+
+
+def test_decontamination_judges_each_run_of_a_diagonal_alone(spark):
+    item = [f"w{i}" for i in range(80)]
+    docs = [(1, " ".join([*item[:20], *["other"] * 40, *item[60:]])), (2, " ".join(["other"] * 30 + item[30:41] + ["other"] * 39))]
+    got = decontaminate.benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"),
+                                           spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.doc_word, r.item_word, r.n_words, round(r.similarity, 2)) for r in got) == [
+        (1, 0, 0, 20, 1.0), (1, 60, 60, 20, 1.0), (2, 29, 29, 12, 0.92)]
+
+
 def test_licences_by_line(spark, odd_docs):
     docs = spark.createDataFrame([(1, "Intro\nlicensed under CC BY-NC 4.0\nmore text here", None, None),
                                   (2, "Released under the MIT Licence", None, None), (3, "the MIT campus", None, None)], SCHEMA)
