@@ -138,6 +138,17 @@ def test_licences_by_line(spark, odd_docs):
     assert [(r.doc_id, r.line, r.license, r.dice) for r in rows] == [(1, 1, "CC-BY-NC-4.0", 1.0)]
 
 
+def test_licences_in_paragraphs_over_lines_and_as_whole_texts(spark):
+    whole = dict(licenses.TEXTS)
+    rows = [(1, "This package is free. Released under the MIT License."), (2, "Some code.\nReleased under\nthe MIT License. Enjoy it."),
+            (3, "Copyright (c) somebody\n" + whole["MIT"].replace("sublicense, ", "") + "\nint main() {}"),
+            (4, "// " + whole["BSD-2-Clause"].strip().replace("\n", "\n// ")), (5, whole["BSD-3-Clause"].strip()),
+            (6, "Released under the MIT License. Or: licensed under CC BY 4.0."), (7, "We released it under the terms of the MIT campus")]
+    got = licenses.license_statements(spark.createDataFrame(rows, "doc_id long, text string"), licenses.license_templates(spark)).collect()
+    assert sorted((r.doc_id, r.line, r.license) for r in got) == [
+        (1, 0, "MIT"), (2, 1, "MIT"), (3, 2, "MIT"), (4, 0, "BSD-2-Clause"), (5, 0, "BSD-3-Clause"), (6, 0, "CC-BY-4.0"), (6, 0, "MIT")]
+
+
 def test_page_text_drops_furniture_and_lines_shared_with_the_nearest_page(spark):
     # Made-up pages without an article element, so that only the comparison tells their frame from their text.
     page = "<div>Our site</div><nav>menu</nav><p>Story {0} &amp; more<p class='ad'>buy</p><div>Imprint</div>"
