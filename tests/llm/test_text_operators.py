@@ -158,6 +158,17 @@ def test_page_text_drops_furniture_and_lines_shared_with_the_nearest_page(spark)
     assert got == {0: "Story 0 & more", 1: "Story 1 & more", 2: "Story 2 & more", 10: "", 11: "T\na b", 12: "alone"}
 
 
+def test_page_text_survives_copies_of_the_page(spark):
+    # Made-up pages: two copies at neighbouring paths, a page stored twice, and one that is alone with its copy.
+    page = "<div>Our site</div><p>Story {0}</p>"
+    rows = [(1, "http://a.example/x/1", page.format(1)), (2, "http://a.example/x/2", page.format(1)),
+            (3, "http://a.example/x/3", page.format(3)), (3, "http://a.example/x/3", page.format(3)),
+            (4, "http://b.example/1", "<p>alone"), (5, "http://b.example/2", "<p>alone")]
+    got = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id, r.text) for r in got) == [
+        (1, "Story 1"), (2, "Story 1"), (3, "Story 3"), (3, "Story 3"), (4, "alone"), (5, "alone")]
+
+
 def test_window_entropy_matches_counts():
     data = np.frombuffer(b"some words, other words; " * 8 + b"z" * 100, np.uint8)
     for i, level in enumerate(fingerprints.entropy_levels(data)):
