@@ -169,6 +169,14 @@ def test_page_text_survives_copies_of_the_page(spark):
         (1, "Story 1"), (2, "Story 1"), (3, "Story 3"), (3, "Story 3"), (4, "alone"), (5, "alone")]
 
 
+def test_layout_classes_do_not_remove_the_article():
+    article = "<article><p>Story</article>"
+    for wrapper in ("div class='content has-sidebar'", "div id=page class='with-navbar'", "div class=sidebar", "form id=all"):
+        name = wrapper.split()[0]
+        assert html_text.text_lines(f"<{wrapper}>{article}</{name}><div class='site-footer'>Imprint</div>") == [("Story", True)]
+    assert html_text.text_lines(f"{article}<div class=comments><article>Reply</article></div>") == [("Story", True)]
+
+
 def test_window_entropy_matches_counts():
     data = np.frombuffer(b"some words, other words; " * 8 + b"z" * 100, np.uint8)
     for i, level in enumerate(fingerprints.entropy_levels(data)):
