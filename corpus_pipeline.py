@@ -15,16 +15,26 @@ from pyspark.sql import functions as F
 from orbitline.llm import decontaminate, language, packing, quality, simhash
 from orbitline.session import scratch_path
 
-#: Rejected documents up to which their ids are sent to every task instead of shuffling the texts.
-MAX_BROADCAST_IDS = 1_000_000
+#: Rejected rows up to which their keys are sent to every task instead of shuffling the texts.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without those whose ``doc_id`` is in ``rejected``; rows with a null id stay."""
-    rejected = rejected.select("doc_id").distinct().checkpoint()
-    if rejected.count() <= MAX_BROADCAST_IDS:
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``_row``, written once so that every later read sees the same keys.
+
+    A ``doc_id`` can be null or stand in several rows, and does not tell rows apart.
+    """
+    path = scratch_path(spark, "keyed")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``keyed`` without the rows whose ``_row`` is in ``rejected``, and without that column."""
+    rejected = rejected.select("_row").distinct().checkpoint()
+    if rejected.count() <= MAX_BROADCAST_ROWS:
         rejected = F.broadcast(rejected)
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return keyed.join(rejected, "_row", "left_anti").drop("_row")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,13 +53,20 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return without(docs, simhash.near_duplicates(docs).where("doc_id <> component_id"))
+    """Keep one row of each group of near duplicates, that with the smallest ``doc_id``."""
+    keyed = with_row_keys(spark, docs)
+    groups = (simhash.near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
+              .select(F.col("doc_id").alias("_row"), "component_id").join(keyed.select("_row", "doc_id"), "_row").checkpoint())
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_first"))
+    return without(keyed, groups.join(first, "component_id").where("_row <> _first._row"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject documents that hold passages of the benchmark."""
-    return without(docs, decontaminate.benchmark_overlaps(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    keyed = with_row_keys(spark, docs)
+    leaks = decontaminate.benchmark_overlaps(keyed.select(F.col("_row").alias("doc_id"), "text"),
+                                             spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return without(keyed, leaks.select(F.col("doc_id").alias("_row")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

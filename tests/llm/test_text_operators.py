@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orbitline.llm import (decontaminate, fingerprints, html_text, language, licenses, packing, quality, simhash,
                            token_counts, urls)
 
@@ -177,6 +178,19 @@ def test_layout_classes_do_not_remove_the_article():
     assert html_text.text_lines(f"{article}<div class=comments><article>Reply</article></div>") == [("Story", True)]
 
 
+def test_pipeline_keeps_one_row_of_each_group_whatever_its_id(spark, tmp_path):
+    chance = random.Random(9)
+    one, two, three, leak = (" ".join(f"{name}{chance.randrange(10**6)}" for _ in range(60)) for name in "abcd")
+    rows = [(1, one), (1, one), (None, two), (None, two), (2, one), (2, three), (3, leak), (3, "a text of its own"), (None, leak + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(
+        [(1, one), (None, two), (2, three), (3, leak), (3, "a text of its own")])
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert Counter((r.doc_id, r.text) for r in clean.collect()) == Counter((i, t) for i, t in rows if leak not in t)
+
+
 def test_window_entropy_matches_counts():
     data = np.frombuffer(b"some words, other words; " * 8 + b"z" * 100, np.uint8)
     for i, level in enumerate(fingerprints.entropy_levels(data)):
