@@ -10,6 +10,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 COORDINATION_GROUP = "CGMS"
+# Document types that mark the web page of a system or platform.
+SYSTEM_WEB_PAGE, PLATFORM_WEB_PAGE = "Observing System Webpage", "Platform Webpage"
 PARTNER_NETWORKS = ["IIAD-Interagency", "IIAD-International"]
 SATELLITE_TYPE_MARKER = "Satellite"
 PLAN_SECTION_MARKER = "CGMS Information - "
@@ -22,6 +24,8 @@ SENSOR_WINDOW = (2022, 2032)
 COUNTRY_WINDOW = (2022, 2040)
 DEFAULT_COUNTRY = "Zhenlan"
 DEFAULT_AS_OF = "2026-01-01"
+# Cell colours of a country's coverage charts, by coarse orbit class.
+COUNTRY_COLORS = {"SS": "#9ECAE1", "Drift": "#08306B", "Geo": "#980043"}
 
 # Keys of the coverage section of a platform's plan text.
 SENSORS_KEY = "Sensors"
@@ -92,6 +96,11 @@ CHARTS = [
 ]
 SENSOR_CLASSES = [c.sensor for c in CHARTS]
 
+# The dashboard draws the energetic-particle classes as one chart, without a
+# palette of its own, and orders three charts by orbit.
+PARTICLE_CHART = "Energetic Particle Sensor"
+DASHBOARD_BY_ORBIT = ["Microwave Imager", "EUV Imager", PARTICLE_CHART]
+
 # Hand-kept corrections: key dates known to be wrong, as (acronym, date text).
 SYSTEM_DATE_EXCLUSIONS = [
     ("JASON-2/3", "06-08-2008"),
@@ -119,8 +128,8 @@ PLATFORM_DATE_EXCLUSIONS = [
     ("Sentinel-1A", "12-31-2021"),
 ]
 
-# Instruments whose partner attributes are kept at instrument level; their
-# values override the host platform's in the mission inventory.
+# Instruments that a mission is named after; their values replace the host
+# platform's where platforms are described by instrument.
 OVERRIDE_INSTRUMENTS = ["TSIS-2", "SENTINEL-4A", "SENTINEL-4B", "ISS-EMIT", "MOLI Lidar",
                         "MOLI Imager", "ISS-DESIS"]
 # Affiliation types as the reports match them, exactly; other spellings

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from .sources import snapshot
 from .streaming import key_dates as streaming_key_dates
-from .plans import capability, catalog, country, inventory, key_dates, platforms, timeline
+from .plans import capability, catalog, country, coverage, inventory, key_dates, platforms, timeline
 
 JOBS = {
     # loading and writing
@@ -61,14 +61,21 @@ JOBS = {
     "single_platform_years": timeline.single_platform_years,
     "successor_handovers": timeline.successor_handovers,
     "sun_synchronous_plane_gaps": timeline.sun_synchronous_plane_gaps,
+    "dashboard_timelines": timeline.dashboard_timelines,
+    "geostationary_ring_gaps": coverage.geostationary_ring_gaps,
+    "coverage_gap_runs": coverage.coverage_gap_runs,
+    "timeline_revision_impact": coverage.timeline_revision_impact,
     # capability
     "capability_matrix": capability.capability_matrix,
     "capability_summary": capability.capability_summary,
     "sensor_presence_matrix": capability.sensor_presence_matrix,
+    "satellite_identity_audit": capability.satellite_identity_audit,
     "sensor_class_spelling_audit": capability.sensor_class_spelling_audit,
     # country
     "country_fleet": country.country_fleet,
     "country_timeline": country.country_timeline,
+    "country_timeline_colors": country.country_timeline_colors,
+    "fleet_totals": country.fleet_totals,
     "country_platform_counts": country.country_platform_counts,
     "country_sensor_coverage": country.country_sensor_coverage,
     "owner_fleet_summary": country.owner_fleet_summary,
@@ -85,4 +92,5 @@ JOBS = {
     "inventory_systems": inventory.inventory_systems,
     "inventory_platforms": inventory.inventory_platforms,
     "mission_inventory": inventory.mission_inventory,
+    "inventory_date_conflicts": inventory.inventory_date_conflicts,
 }

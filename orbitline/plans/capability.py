@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions.dates import END_OF_LIFE, LAUNCH, parse_key_date
 from ..functions.labels import is_owner_affiliation, owner_label
-from ..functions.orbit import orbit_description
+from ..functions.orbit import orbit_code, orbit_description
 from ..functions.text import literal_display, na_text, strip_name_suffix
 from ..operators.aggregate import first_seen_values
 from ..operators.reshape import presence_marks, slot_value, split_list
@@ -48,10 +48,15 @@ def _listed(values: Column) -> Column:
     return F.nullif(F.array_join(values, ", "), F.lit(""))
 
 
+def matrix_platforms(cat: Catalog) -> DataFrame:
+    """The platforms that the capability matrix describes."""
+    return (coordination_platforms(cat, require_acronym=False)
+            .filter(not_in_keep_null("platform_life_cycle_phase", config.INACTIVE_PHASES)))
+
+
 def satellite_rows(cat: Catalog, slots: int) -> DataFrame:
     """Per in-scope platform: descriptive fields, parsed slots and sensor classes."""
-    plats = (coordination_platforms(cat, require_acronym=False)
-             .filter(not_in_keep_null("platform_life_cycle_phase", config.INACTIVE_PHASES)))
+    plats = matrix_platforms(cat)
     s = coverage_slots(F.col("platform_deployment_plans"), slots)
     base = plats.select(
         "platform_id", strip_name_suffix("platform_name").alias("satellite"), "platform_acronym",
@@ -124,6 +129,34 @@ def matrix(cat: Catalog, slots: int = 5, marks: list[str] = config.SENSOR_CLASSE
         "end_of_life", "usable", "usable_by", *presence_marks(F.col("classes"), marks, MARK_COLUMNS[:len(marks)]))
 
 
+def identity_audit(platforms: DataFrame) -> DataFrame:
+    """Satellites whose spellings the matrix keeps apart, or whose shared name hides different ones.
+
+    The matrix groups platforms by exact name and takes the rest of a row as
+    belonging to one satellite.  ``split`` marks names that differ in case,
+    hyphens or outer blanks only; ``merged`` an exact name that stands for
+    platforms with different acronyms.
+    """
+    args = ("orbit_type", "orbit_crossing_time", "satellite_longitude_deg", "orbit_inclination_deg")
+    name = strip_name_suffix("platform_name")
+    rows = platforms.select("platform_id", name.alias("name"), "platform_acronym", orbit_code(*args).alias("orbit_code"),
+                            F.trim(F.translate(F.lower(name), "-", " ")).alias("name_key")).filter(F.col("name").isNotNull())
+    merged = (rows.groupBy("name_key", "name")
+              .agg((F.min("platform_acronym") != F.max("platform_acronym")).alias("differ"))
+              .groupBy("name_key").agg(F.coalesce(F.max("differ"), F.lit(False)).alias("merged")))
+    counts = rows.groupBy("name_key").agg(
+        F.count_distinct("platform_id").alias("platforms"), F.count_distinct("name").alias("matrix_rows"),
+        F.count_distinct("platform_acronym").alias("acronyms"), F.count_distinct("orbit_code").alias("orbit_codes"))
+    return (counts.filter(F.col("platforms") > 1).join(merged, "name_key")
+            .select("name_key", "platforms", "matrix_rows", "acronyms", "orbit_codes",
+                    (F.col("matrix_rows") > 1).alias("split"), "merged"))
+
+
+def satellite_identity_audit(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Satellite names that the capability matrix spreads over several rows or merges into one."""
+    return identity_audit(matrix_platforms(Catalog(spark, catalog_dir)))
+
+
 def capability_matrix(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """One row per coordination-group satellite: owners, orbit, dates, usability, sensor marks."""
     return matrix(Catalog(spark, catalog_dir))

@@ -12,10 +12,10 @@ from ..functions.dates import COMMENT, FULL_CAPABILITY, parse_key_date
 from ..functions.labels import is_owner_affiliation, owner_label
 from ..functions.text import literal_display
 from ..operators.graph import connected_components
+from ..operators.skew import SLICE_ROWS, join_in_slices
 from ..session import scratch_path
 from ..sources.catalog import CATALOG_TABLES, Catalog
-from ..sources.sinks import read_partitioned, write_partitioned, write_report
-from ..sources.tables import VersionedTable
+from ..sources.sinks import write_partitioned, write_report
 
 
 def not_in_keep_null(col: str, values: list[str]):
@@ -42,8 +42,11 @@ def with_children_or_none(ids: DataFrame, children: DataFrame, kept: DataFrame,
     return kept.unionByName(blanks)
 
 
-def wide_table(cat: Catalog) -> DataFrame:
-    """One row per network, satellite system, platform, owner, key date and instrument."""
+def wide_table(cat: Catalog, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """One row per network, satellite system, platform, owner, key date and instrument.
+
+    Key dates come last and in slices, as one platform may have very many.
+    """
     memberships = cat.network_systems.join(cat.networks, "network_id", "left") \
         .select("system_id", "network_acronym")
     systems = (satellite_systems(cat)
@@ -61,9 +64,9 @@ def wide_table(cat: Catalog) -> DataFrame:
     linked_ids = links.select("platform_id").distinct()
     dates = cat.platform_dates
     kept_dates = dates.filter(not_in_keep_null("date_type", [FULL_CAPABILITY, COMMENT])) \
-        .select("platform_id", "date_type", parse_key_date("date").alias("date"))
+        .select("platform_id", "date_type", parse_key_date("date").alias("date"), "platform_date_id")
     date_side = with_children_or_none(linked_ids, dates, kept_dates,
-                                      {"date_type": "string", "date": "date"})
+                                      {"date_type": "string", "date": "date", "platform_date_id": "long"})
 
     bridge = cat.platform_elements.select("platform_id", "sensing_element_id")
     elements = cat.elements.select("sensing_element_id", "sensing_element_name",
@@ -79,7 +82,7 @@ def wide_table(cat: Catalog) -> DataFrame:
     core = (systems.join(links, "system_id")
             .join(platforms, "platform_id", "left")
             .join(owners, "platform_id"))
-    return (core.join(date_side, "platform_id").join(element_side, "platform_id")
+    return (join_in_slices(core.join(element_side, "platform_id"), date_side, "platform_id", slice_rows)
             .select("network_acronym", "system_name", "system_acronym", "system_type",
                     "platform_id", "platform_name", "platform_acronym",
                     "platform_life_cycle_phase", "platform_deployment_plans", "orbit_type",
@@ -91,13 +94,13 @@ def wide_table(cat: Catalog) -> DataFrame:
 def catalog_wide(spark: SparkSession, catalog_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the wide, fanned-out table the reports start from; return it read back.
 
-    The table is published under ``out_dir`` (default: a new folder in the
-    checkpoint folder), replacing the current one there whole.  Report jobs
+    The table is written to the new folder ``out_dir`` (default: one in the
+    checkpoint folder).  Report jobs
     that start from it read the written files instead of repeating eight
     joins.
     """
     out = out_dir or scratch_path(spark, "catalog-wide")
-    return spark.read.parquet(write_report(wide_table(Catalog(spark, catalog_dir)), out))
+    return write_report(wide_table(Catalog(spark, catalog_dir)), out)
 
 
 def membership(cat: Catalog) -> DataFrame:
@@ -171,16 +174,14 @@ def orphan_references(spark: SparkSession, catalog_dir: str,
     """Orphaned bridge and child rows per referencing column.
 
     Orphaned rows are written to one quarantine table per referencing table,
-    all published in one commit under ``quarantine_dir`` (or a new folder in
-    the checkpoint folder), and the counts are read back from what was
-    written.
+    in the new folder ``quarantine_dir`` (default: one in the checkpoint
+    folder), and the counts are read back from what was written.
     """
     cat = Catalog(spark, catalog_dir)
     root = quarantine_dir or scratch_path(spark, "quarantine")
     tables = sorted({r[0] for r in REFERENCES})
-    folders = VersionedTable(spark, root).commit({t: orphans(cat, t) for t in tables})["folders"]
     found = reduce(DataFrame.unionByName, [
-        spark.read.parquet(folders[t]).select("ref_column", "orphan_id") for t in tables])
+        write_report(orphans(cat, t), f"{root}/{t}").select("ref_column", "orphan_id") for t in tables])
     counts = found.groupBy("ref_column").agg(F.count(F.lit(1)).alias("orphan_rows"),
                                              F.count_distinct("orphan_id").alias("orphan_ids"))
     names = spark.createDataFrame([(f"{c}.{k}",) for c, k, _, _ in REFERENCES], "ref_column string")
@@ -262,10 +263,9 @@ def sink_partitioned_reports(spark: SparkSession, catalog_dir: str, out_dir: str
     """Write the network membership report with one folder per network; return it read back.
 
     A null acronym gets its own folder; acronyms with ``/`` or non-ASCII
-    text round-trip through Spark's partition-path escaping.  Earlier output
-    under ``out_dir`` is replaced whole.
+    text round-trip through Spark's partition-path escaping.  ``out_dir`` is a
+    new folder (default: one in the checkpoint folder).
     """
     out = out_dir or scratch_path(spark, "network-reports")
     report = membership(Catalog(spark, catalog_dir)).select("network_acronym", "system_id", "system_name")
-    write_partitioned(report, out, "network_acronym", sort_within=["system_id"])
-    return read_partitioned(spark, out, "network_acronym").select("network_acronym", "system_id", "system_name")
+    return write_partitioned(report, out, "network_acronym", sort_within=["system_id"])

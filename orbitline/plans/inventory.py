@@ -9,11 +9,11 @@ ordered aggregate per entity, joined back by key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions.dates import COMMENT, END_OF_LIFE, FULL_CAPABILITY, LAUNCH
+from ..functions.dates import COMMENT, END_OF_LIFE, FULL_CAPABILITY, LAUNCH, parse_key_date
 from ..functions.labels import (ELEMENT_SUPPLIER, PLATFORM_OWNER, SYSTEM_OWNER, instrument_label,
                                 level_label, name_with_acronym, org_long_path, org_short_path)
 from ..functions.text import literal_unquoted, na_text
@@ -21,7 +21,7 @@ from ..operators.aggregate import CHUNK_WIDTH, concat_in_order
 from ..operators.reshape import slot_value, split_slots
 from ..sources.catalog import Catalog
 from ..session import scratch_path
-from ..sources.sinks import read_partitioned, write_partitioned
+from ..sources.sinks import write_partitioned
 from .catalog import not_in_keep_null
 from .key_dates import exclude_pairs
 from .platforms import status_attribute_columns, partner_slots
@@ -148,10 +148,15 @@ def instrument_overrides(spark: SparkSession, catalog_dir: str,
 
 # -- inventory records ----------------------------------------------------------
 
-def instrument_records(elements: DataFrame, element_orgs: DataFrame, bridge: DataFrame,
-                       acronyms: list[str]) -> DataFrame:
-    listed = elements.filter(F.col("sensing_element_acronym").isin(*acronyms)) if acronyms \
-        else elements.limit(0)
+def instrument_records(elements: DataFrame, plans: DataFrame, element_orgs: DataFrame, bridge: DataFrame,
+                       acronyms: list[str] | None = None) -> DataFrame:
+    """Listed instruments with the partner status in ``plans``, one row per supplier and host platform.
+
+    Without ``acronyms``, every instrument that has such a status is listed.
+    """
+    own = elements.drop("sensing_element_deployment_plans")
+    listed = (own.join(plans, "sensing_element_id") if acronyms is None else
+              own.filter(F.col("sensing_element_acronym").isin(*acronyms)).join(plans, "sensing_element_id", "left"))
     # Instrument plan keys are matched as written: unlike the platform plan
     # text, a key padded with blanks names no attribute.
     slots = split_slots(F.col("sensing_element_deployment_plans"), 3, ": ")
@@ -170,8 +175,13 @@ def inventory_instruments(spark: SparkSession, catalog_dir: str,
                           acronyms: list[str] | None = None) -> DataFrame:
     """Override records of listed instruments with suppliers and host platforms."""
     cat = Catalog(spark, catalog_dir)
-    return instrument_records(cat.elements, cat.element_orgs, cat.platform_elements,
-                              config.OVERRIDE_INSTRUMENTS if acronyms is None else acronyms)
+    return instrument_records(cat.elements, cat.element_partner_plans, cat.element_orgs, cat.platform_elements, acronyms)
+
+
+def web_pages(docs: DataFrame, entity: str, id_col: str, kind: str) -> DataFrame:
+    """Per entity, the addresses of its web pages in arrival order; blank and missing ones are left out."""
+    pages = docs.filter((F.col("document_type") == kind) & (F.trim("document_url") != ""))
+    return concat_in_order(pages, [entity], id_col, "document_url", "website")
 
 
 def first_date_texts(dates: DataFrame, entity: str, id_col: str) -> DataFrame:
@@ -214,16 +224,59 @@ def inventory_systems(spark: SparkSession, catalog_dir: str,
     return partner_systems(Catalog(spark, catalog_dir), exclusions or [])
 
 
+def listed_platforms(platforms: DataFrame) -> DataFrame:
+    """Platforms that the inventory may list: neither gone nor left out by hand."""
+    return (platforms.filter(not_in_keep_null("platform_life_cycle_phase", config.GONE_PHASES))
+            .filter(not_in_keep_null("platform_acronym", config.INVENTORY_DROPPED_ACRONYMS))
+            .filter(~F.col("platform_name").isin(*config.INVENTORY_DROPPED_NAMES)))
+
+
+def date_conflicts(entities: DataFrame, dates: DataFrame, id_col: str, level: str) -> DataFrame:
+    """Date texts of one level whose entity and date type have two or more different dates.
+
+    ``entities`` holds ``entity_id`` and ``acronym``.  Rows are reduced to
+    distinct texts first, so an entity with very many revisions compares only
+    those.  ``in_use`` marks the text of the first row, if it holds a date.
+    """
+    texts = (dates.filter(not_in_keep_null("date_type", [COMMENT])).join(entities, "entity_id", "left_semi")
+             .groupBy("entity_id", F.coalesce("date_type", F.lit(LAUNCH)).alias("date_type"), F.col("date").alias("date_text"))
+             .agg(F.count_distinct(id_col).alias("rows"), F.min(id_col).alias("first_id"))
+             .withColumn("date", parse_key_date("date_text")))
+    per_type = Window.partitionBy("entity_id", "date_type")
+    return (texts.withColumn("_differ", F.min("date").over(per_type) != F.max("date").over(per_type))
+            .withColumn("in_use", F.col("first_id") == F.min("first_id").over(per_type))
+            .filter(F.col("_differ") & F.col("date").isNotNull()).join(entities, "entity_id")
+            .select(F.lit(level).alias("level"), "entity_id", "acronym", "date_type", "date_text", "date", "rows", "in_use"))
+
+
+def inventory_date_conflicts(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Partner systems and platforms whose key dates contradict each other, with every text that does.
+
+    Its acronyms and date texts are what the hand-kept exclusion lists hold.
+    """
+    cat = Catalog(spark, catalog_dir)
+    nets = cat.networks.filter(F.col("network_acronym").isin(*config.PARTNER_NETWORKS))
+    systems = (cat.systems.filter(F.col("system_name").isNotNull())
+               .join(cat.network_systems.join(nets, "network_id", "left_semi"), "system_id", "left_semi"))
+    platforms = listed_platforms(cat.platforms).join(
+        cat.system_platforms.join(systems, "system_id", "left_semi"), "platform_id", "left_semi")
+    return date_conflicts(
+        systems.select(F.col("system_id").alias("entity_id"), F.col("system_acronym").alias("acronym")),
+        cat.system_dates.withColumnRenamed("system_id", "entity_id"), "system_date_id", "system").unionByName(date_conflicts(
+            platforms.select(F.col("platform_id").alias("entity_id"), F.col("platform_acronym").alias("acronym")),
+            cat.platform_dates.withColumnRenamed("platform_id", "entity_id"), "platform_date_id", "platform"))
+
+
 def partner_platforms(cat: Catalog, system_exclusions: list[tuple[str, str]],
-                      platform_exclusions: list[tuple[str, str]], acronyms: list[str]) -> DataFrame:
+                      platform_exclusions: list[tuple[str, str]], acronyms: list[str] | None) -> DataFrame:
     """Partner platforms with status attributes, instrument overrides and system fallbacks.
 
     Steps: attach platforms, first key dates (hand-listed wrong dates
     removed, launch falling back to full capability) and owners; drop failed
     and retired platforms and the hand-listed ones; let a listed instrument's
     values replace the platform's (nulls included) except dates; finally
-    fill missing country, organisations, phase and description from the
-    system.
+    fill missing country, organisations, phase, description and web page from
+    the system.
     """
     systems = partner_systems(cat, system_exclusions).select(
         "network_acronym", "system_id",
@@ -248,13 +301,13 @@ def partner_platforms(cat: Catalog, system_exclusions: list[tuple[str, str]],
         "platform_id", "platform_name", "platform_acronym", "platform_type", "platform_description",
         "platform_life_cycle_phase", literal_unquoted("country_names").alias("country"),
         *status_attribute_columns(slots))
-    rows = (systems.join(links, "system_id", "left").join(plats, "platform_id", "left")
-            .filter(not_in_keep_null("platform_life_cycle_phase", config.GONE_PHASES))
-            .filter(not_in_keep_null("platform_acronym", config.INVENTORY_DROPPED_ACRONYMS))
-            .filter(~F.col("platform_name").isin(*config.INVENTORY_DROPPED_NAMES))
-            .join(dated, "platform_id", "left").join(owners, "platform_id", "left"))
+    system_pages = web_pages(cat.system_docs, "system_id", "system_document_id", config.SYSTEM_WEB_PAGE)
+    pages = web_pages(cat.platform_docs, "platform_id", "platform_document_id", config.PLATFORM_WEB_PAGE)
+    rows = (listed_platforms(systems.join(links, "system_id", "left").join(plats, "platform_id", "left"))
+            .join(system_pages.withColumnRenamed("website", "s_website"), "system_id", "left")
+            .join(pages, "platform_id", "left").join(dated, "platform_id", "left").join(owners, "platform_id", "left"))
 
-    records = instrument_records(cat.elements, cat.element_orgs, cat.platform_elements, acronyms) \
+    records = instrument_records(cat.elements, cat.element_partner_plans, cat.element_orgs, cat.platform_elements, acronyms) \
         .filter(F.col("platform_id").isNotNull()).select(
             "platform_id", F.col("sensing_element_name").alias("e_name"),
             F.col("sensing_element_acronym").alias("e_acronym"),
@@ -283,15 +336,15 @@ def partner_platforms(cat: Catalog, system_exclusions: list[tuple[str, str]],
         F.coalesce(organizations, F.col("s_organizations")).alias("organizations"),
         F.coalesce(phase, F.col("s_phase")).alias("mission_status"),
         "launch_date", "end_of_life",
-        F.coalesce(description, F.col("s_description")).alias("uses_and_applications"))
+        F.coalesce(description, F.col("s_description")).alias("uses_and_applications"),
+        F.coalesce("website", "s_website").alias("website"))
 
 
 def inventory_platforms(spark: SparkSession, catalog_dir: str,
                         acronyms: list[str] | None = None) -> DataFrame:
     """Partner-network platforms with status attributes, overrides and system fallbacks."""
     cat = Catalog(spark, catalog_dir)
-    return partner_platforms(cat, config.SYSTEM_DATE_EXCLUSIONS, config.PLATFORM_DATE_EXCLUSIONS,
-                             config.OVERRIDE_INSTRUMENTS if acronyms is None else acronyms)
+    return partner_platforms(cat, config.SYSTEM_DATE_EXCLUSIONS, config.PLATFORM_DATE_EXCLUSIONS, acronyms)
 
 
 MISSION_COLUMNS = [
@@ -304,23 +357,18 @@ MISSION_COLUMNS = [
 
 
 def missions(cat: Catalog) -> DataFrame:
-    rows = inventory_platforms_frame(cat)
+    rows = partner_platforms(cat, config.SYSTEM_DATE_EXCLUSIONS, config.PLATFORM_DATE_EXCLUSIONS, None)
     lists = instrument_lists(cat.elements, cat.platform_elements)
     out = rows.join(lists, "platform_id", "left").filter(F.col("network_acronym").isNotNull())
-    blanks = {c: F.lit(None).cast("string") for c in MISSION_COLUMNS[:4] + ["website"]}
+    blanks = {c: F.lit(None).cast("string") for c in MISSION_COLUMNS[:4]}
     return out.withColumns(blanks).select("network_acronym", *MISSION_COLUMNS)
 
 
-def inventory_platforms_frame(cat: Catalog) -> DataFrame:
-    return partner_platforms(cat, config.SYSTEM_DATE_EXCLUSIONS, config.PLATFORM_DATE_EXCLUSIONS,
-                             config.OVERRIDE_INSTRUMENTS)
-
-
 def mission_inventory(spark: SparkSession, catalog_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the twenty-column partner mission inventory, one folder per partner network; read it back.
 
     ``out_dir`` defaults to a new folder under the shared checkpoint folder.
     """
     out = out_dir or scratch_path(spark, "mission-inventory")
-    write_partitioned(missions(Catalog(spark, catalog_dir)), out, "network_acronym", sort_within=["system", "mission"])
-    return read_partitioned(spark, out, "network_acronym").select("network_acronym", *MISSION_COLUMNS)
+    return write_partitioned(missions(Catalog(spark, catalog_dir)), out, "network_acronym",
+                             sort_within=["system", "mission"])

@@ -50,6 +50,17 @@ def lifetimes(dates: DataFrame, entity: str = "platform_id",
                     F.col("e.id").alias("eol_id"), parse_key_date("e.text").alias("eol_date")))
 
 
+def latest_lifetimes(dates: DataFrame, entity: str = "platform_id", id_col: str = "platform_date_id") -> DataFrame:
+    """Per entity: launch and end of life by the latest row of each type whose date parses."""
+    def latest_of(kind: str):
+        parsed = parse_key_date("date")
+        return F.max(F.when((F.col("date_type") == kind) & parsed.isNotNull(),
+                            F.struct(F.col(id_col).alias("id"), parsed.alias("date"))))
+
+    return (dates.filter(F.col("date_type").isin(LAUNCH, END_OF_LIFE)).groupBy(entity)
+            .agg(latest_of(LAUNCH).alias("latest_launch"), latest_of(END_OF_LIFE).alias("latest_eol")))
+
+
 def key_dates_first(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """First key date per platform and date type; later corrections do not replace it."""
     return first_dates(Catalog(spark, catalog_dir).platform_dates, "platform_id", "platform_date_id")

@@ -235,9 +235,9 @@ def platform_profile(spark: SparkSession, catalog_dir: str, out_dir: str | None
     """Write one enriched row per platform (name, orbit, first dates, countries,
     owners, sensors) as the profile table; return it read back.
 
-    The table is published under ``out_dir`` (default: a new folder in the
-    checkpoint folder), replacing the current one there whole.
+    The table is written to the new folder ``out_dir`` (default: one in the
+    checkpoint folder).
     """
     cat = Catalog(spark, catalog_dir)
     out = out_dir or scratch_path(spark, "platform-profile")
-    return spark.read.parquet(write_report(profile(cat.platforms, cat.platform_dates, cat.platform_orgs), out))
+    return write_report(profile(cat.platforms, cat.platform_dates, cat.platform_orgs), out)

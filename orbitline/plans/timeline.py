@@ -24,7 +24,7 @@ from ..functions.palettes import palette_color
 from ..operators.ranking import rank_rows
 from ..operators.reshape import year_cells
 from ..session import scratch_path
-from ..sources.sinks import read_partitioned, write_partitioned
+from ..sources.sinks import write_partitioned
 from ..sources.catalog import Catalog
 from .catalog import not_in_keep_null, satellite_systems
 from .key_dates import lifetimes
@@ -63,26 +63,28 @@ def coordination_platforms(cat: Catalog, network: str = config.COORDINATION_GROU
             .join(all_failed, "platform_id", "left_anti"))
 
 
-def lifetimes_by_sensor(cat: Catalog, network: str = config.COORDINATION_GROUP) -> DataFrame:
-    """One row per sensor class and platform acronym with orbit and lifetime.
-
-    Platforms sharing an acronym are one: the lowest platform_id gives the
-    orbit fields, the lowest key-date id of each type gives the dates.  Rows
-    without both a launch and an end-of-life date are dropped.  Classes and
-    orbit codes come from one projection of the in-scope platforms.
-    """
+def carriers(cat: Catalog, network: str = config.COORDINATION_GROUP) -> DataFrame:
+    """One row per in-scope platform and sensor class that it names, with its orbit codes."""
     platforms = coordination_platforms(cat, network)
     args = ("orbit_type", "orbit_crossing_time", "satellite_longitude_deg", "orbit_inclination_deg")
-    per_platform = platforms.select(
+    return platforms.select(
         "platform_id", "platform_acronym",
         orb.orbit_code(*args).alias("orbit_code"),
         orb.orbit_code(*args, bucket_sun_synchronous=False).alias("sun_sync_code"),
         orb.orbit_longitude("orbit_type", "satellite_longitude_deg").alias("longitude"),
         F.explode(sensor_class_array(F.col("platform_deployment_plans"))).alias("sensor"))
+
+
+def merged_lifetimes(carriers_df: DataFrame, dates: DataFrame) -> DataFrame:
+    """One row per sensor class and platform acronym with orbit and lifetime.
+
+    Platforms sharing an acronym are one: the lowest platform_id gives the
+    orbit fields, the lowest key-date id of each type gives the dates.  Rows
+    without both a launch and an end-of-life date are dropped.
+    """
     # Aggregated before joining: the key-date scan is needed anyway, and the
     # join then meets one row per platform instead of every key-date row.
-    life = lifetimes(cat.platform_dates)
-    rows = per_platform.join(life, "platform_id", "left")
+    rows = carriers_df.join(lifetimes(dates), "platform_id", "left")
     grouped = rows.groupBy("sensor", F.col("platform_acronym").alias("platform")).agg(
         F.min(F.struct("platform_id", "orbit_code", "sun_sync_code", "longitude")).alias("o"),
         F.min(F.when(F.col("launch_id").isNotNull(),
@@ -94,6 +96,11 @@ def lifetimes_by_sensor(cat: Catalog, network: str = config.COORDINATION_GROUP)
             .filter(F.col("launch_date").isNotNull() & F.col("eol_date").isNotNull()))
 
 
+def lifetimes_by_sensor(cat: Catalog, network: str = config.COORDINATION_GROUP) -> DataFrame:
+    """The common input of all coverage charts: every class's platforms with orbit and lifetime."""
+    return merged_lifetimes(carriers(cat, network), cat.platform_dates)
+
+
 def sensor_platform_lifetimes(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Per sensor class, the coordination-group platforms carrying it, with lifetimes."""
     return lifetimes_by_sensor(Catalog(spark, catalog_dir))
@@ -152,8 +159,7 @@ def write_sensor_timelines(spark: SparkSession, catalog_dir: str, out_dir: str,
     listed = chart_list(spark, charts).select("sensor")
     lifetimes_df = lifetimes_by_sensor(Catalog(spark, catalog_dir)).join(F.broadcast(listed), "sensor", "left_semi")
     charts_df = sensor_timelines(lifetimes_df, variant)
-    write_partitioned(charts_df, out_dir, "sensor", sort_within=["row_rank"])
-    return read_partitioned(spark, out_dir, "sensor").select(*charts_df.columns)
+    return write_partitioned(charts_df, out_dir, "sensor", sort_within=["row_rank"])
 
 
 def timeline_by_orbit(spark: SparkSession, catalog_dir: str,
@@ -258,16 +264,14 @@ def all_sensor_cells(lifetimes_df: DataFrame, charts: DataFrame,
 def timeline_all_sensors(spark: SparkSession, catalog_dir: str, out_dir: str | None = None) -> DataFrame:
     """All coverage charts in one pass, as long cells in each chart's own order.
 
-    The cells are published with one output folder per sensor class under
-    ``out_dir`` (default: a new folder in the checkpoint folder), replacing
-    the current output there whole, and returned read back.
+    The cells are written to the new folder ``out_dir`` (default: one in the
+    checkpoint folder), one folder per sensor class, and returned read back.
     """
     cat = Catalog(spark, catalog_dir)
     columns = ["sensor", "sensor_rank", "row_rank", "platform", "year", "orbit_code"]
     cells = all_sensor_cells(lifetimes_by_sensor(cat), chart_list(spark)).select(*columns)
     out = out_dir or scratch_path(spark, "timelines")
-    write_partitioned(cells, out, "sensor", sort_within=["row_rank", "year"])
-    return read_partitioned(spark, out, "sensor").select(*columns)
+    return write_partitioned(cells, out, "sensor", sort_within=["row_rank", "year"])
 
 
 def timeline_cell_colors(spark: SparkSession, catalog_dir: str) -> DataFrame:
@@ -278,6 +282,42 @@ def timeline_cell_colors(spark: SparkSession, catalog_dir: str) -> DataFrame:
                         "palette", palette_color("palette", "orbit_code", "longitude").alias("color"))
 
 
+def dashboard_charts() -> dict[str, config.Chart]:
+    """The dashboard's chart of every sensor class that it draws."""
+    drawn: dict[str, config.Chart] = {}
+    of_class = {}
+    for chart in config.CHARTS:
+        name = config.PARTICLE_CHART if chart.sensor.startswith(config.PARTICLE_CHART) else chart.sensor
+        if name not in drawn:
+            variant = config.BY_ORBIT if name in config.DASHBOARD_BY_ORBIT else chart.variant
+            drawn[name] = config.Chart(len(drawn) + 1, name, variant, "" if name == config.PARTICLE_CHART else chart.palette)
+        of_class[chart.sensor] = drawn[name]
+    return of_class | {config.PARTICLE_CHART: drawn[config.PARTICLE_CHART]}
+
+
+def dashboard_cells(cat: Catalog) -> DataFrame:
+    """Coloured cells of the dashboard's charts.
+
+    Classes are renamed to their chart before platforms are merged, so one
+    that carries several classes of a chart appears in it once.
+    """
+    of_class = dashboard_charts()
+    names = cat.spark.createDataFrame([(name, chart.sensor) for name, chart in of_class.items()], "sensor string, chart string")
+    carried = (carriers(cat).join(F.broadcast(names), "sensor").drop("sensor")
+               .withColumnRenamed("chart", "sensor").distinct())
+    charts = chart_list(cat.spark, list({chart.rank: chart for chart in of_class.values()}.values()))
+    cells = all_sensor_cells(merged_lifetimes(carried, cat.platform_dates), charts)
+    return cells.select(F.col("sensor_rank").alias("chart_rank"), F.col("sensor").alias("chart"), "row_rank", "platform",
+                        "year", "orbit_code", F.when(F.col("palette") != "", palette_color("palette", "orbit_code", "longitude"))
+                        .alias("color"))
+
+
+def dashboard_timelines(spark: SparkSession, catalog_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all 25 coverage charts of the dashboard as coloured cells, one folder per chart; return them read back."""
+    return write_partitioned(dashboard_cells(Catalog(spark, catalog_dir)), out_dir or scratch_path(spark, "dashboard"),
+                             "chart", sort_within=["row_rank", "year"])
+
+
 def index_of_sensors(lifetimes_df: DataFrame, charts: DataFrame) -> DataFrame:
     classes = lifetimes_df.select("sensor").filter(F.col("sensor") != "").distinct()
     listed = classes.join(F.broadcast(charts.select("sensor", "sensor_rank")), "sensor", "left")

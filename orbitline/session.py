@@ -24,10 +24,6 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     ``cluster_shuffle_partitions`` partitions and adaptive execution coalesces
     them to its advisory size, so the same job runs on a small catalog and on
     one a thousand times larger without retuning ``spark.sql.shuffle.partitions``.
-
-    Streaming state lives in RocksDB on local disk with changelog
-    checkpoints, not in executor heap: the first-key-date stream remembers
-    every key-date id it has seen, which grows with the catalog.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -39,9 +35,6 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.streaming.stateStore.providerClass",
-                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

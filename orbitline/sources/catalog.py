@@ -1,4 +1,4 @@
-"""Typed access to the twelve catalog extracts.
+"""Typed access to the twelve catalog extracts, and to three more that the partner inventory adds.
 
 Every column ending in ``_id`` is a BIGINT key; every other column is text
 exactly as typed in the source.  Schemas are declared rather than inferred, so
@@ -55,12 +55,21 @@ TABLE_COLUMNS: dict[str, list[str]] = {
 
 CATALOG_TABLES = list(TABLE_COLUMNS)
 
+# Extracts that only the partner inventory reads: web pages, and partner
+# status kept on the instrument.
+PARTNER_TABLE_COLUMNS: dict[str, list[str]] = {
+    "system_docs": ["system_document_id", "system_id", "document_type", "document_url"],
+    "platform_docs": ["platform_document_id", "platform_id", "document_type", "document_url"],
+    "element_partner_plans": ["sensing_element_id", "sensing_element_deployment_plans"],
+}
+_ALL_COLUMNS = TABLE_COLUMNS | PARTNER_TABLE_COLUMNS
+
 
 def table_schema(name: str) -> StructType:
     """Declared schema of a catalog table: ``*_id`` BIGINT, the rest STRING."""
     return StructType([
         StructField(c, LongType() if c.endswith("_id") else StringType(), True)
-        for c in TABLE_COLUMNS[name]
+        for c in _ALL_COLUMNS[name]
     ])
 
 
@@ -87,7 +96,7 @@ class Catalog:
         return f"{self.root}/{name}"
 
     def table(self, name: str) -> DataFrame:
-        if name not in TABLE_COLUMNS:
+        if name not in _ALL_COLUMNS:
             raise KeyError(f"unknown catalog table {name!r}")
         reader = self.spark.read.schema(table_schema(name))
         return reader.format(self.fmt).load(self.path(name))
@@ -105,7 +114,7 @@ class Catalog:
         )
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLE_COLUMNS:
+        if name in _ALL_COLUMNS:
             return self.table(name)
         raise AttributeError(name)
 

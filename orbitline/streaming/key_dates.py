@@ -1,68 +1,42 @@
 """Key-date tables kept current as rows arrive.
 
-``stream_first_key_dates`` is a Structured Streaming job: duplicates are
-dropped by key-date id (the stream's state remembers every id, so a repeat
-arriving much later is still ignored), then a grouped ``min`` keeps the
-first row per platform and date type.  In update mode each micro-batch
-carries only the groups it changed; ``foreachBatch`` merges them into a
-bucketed commit-log table, rewriting only the buckets they fall in.  They hold
-whole-group values, so a batch replayed after a restart is simply merged
-again.  Progress and state live
-in the checkpoint folder, so a stopped job resumes without losing or
-double-counting rows.  The id state grows with the table, so sessions from
-``build_session`` keep it in the RocksDB state store rather than in memory.
-
-``merge_correction_batch`` applies a batch of corrections where the latest
-row per platform and date type wins.  The target keeps a log of every
-revision it has seen, so merging batches in any order, or one twice, gives
-the same table.
+Arriving rows are only ever appended, as Parquet files, and reduced when the
+table is read.  The lowest (or highest) id per platform and date type wins and
+distinct ids are counted, so neither the order of arrival nor a repeat, however
+late, changes the result, and no state has to be kept between batches.  Spark
+combines the reduction map-side, so a platform with very many revisions does
+not land whole in one task.
+
+``stream_key_dates`` is a Structured Streaming job.  Its progress lies beside
+the rows it has written, and a stopped job resumes without losing or doubling
+any.  ``append_corrections`` does the same for batches of corrections.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_key_date
+from ..plans.key_dates import first_dates
+from ..session import scratch_path
 from ..sources.catalog import table_schema
-from ..sources.tables import BucketedTable
+from ..sources.sinks import write_report
 
 KEYS = ["platform_id", "date_type"]
+COLUMNS = [*KEYS, "platform_date_id", "date"]
 
 
-def _same_key(left: DataFrame, right: DataFrame):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in KEYS])
-
-
-def stream_first_key_dates(spark: SparkSession, source: str, target_dir: str, checkpoint: str,
-                           files_per_batch: int = 1, available_now: bool = True, buckets: int = 64):
-    """Run (or resume) the streaming first-key-date job; returns the finished query.
+def stream_key_dates(spark: SparkSession, source: str, target_dir: str, files_per_batch: int = 1,
+                     available_now: bool = True):
+    """Run (or resume) the job that appends arriving key dates; returns the query.
 
-    The result table is spread over ``buckets`` hash buckets of the key, and
-    each micro-batch rewrites only the buckets it changes.  The table belongs
-    to its checkpoint: a new checkpoint knows nothing of the rows already
-    counted, so starting one on an existing table is an error.
+    Rows and progress share ``target_dir``, as either is useless without the other.
     """
     rows = (spark.readStream.schema(table_schema("platform_dates"))
             .option("maxFilesPerTrigger", files_per_batch).parquet(source))
-    firsts = (rows.dropDuplicates(["platform_date_id"])
-              .groupBy(*KEYS)
-              .agg(F.min(F.struct(F.col("platform_date_id").alias("id"), F.col("date").alias("text"))).alias("f"),
-                   F.count(F.lit(1)).alias("rows")))
-    table = BucketedTable(spark, target_dir, KEYS, buckets, owner=checkpoint.rstrip("/"))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select(*KEYS, F.col("f.id").alias("first_id"),
-                               F.col("f.text").alias("date_text"), "rows").persist()
-        try:
-            table.upsert(updates)
-        finally:
-            updates.unpersist()
-
-    writer = (firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(merge))
+    writer = (rows.select(COLUMNS).writeStream.format("parquet").outputMode("append")
+              .option("path", f"{target_dir}/rows").option("checkpointLocation", f"{target_dir}/progress"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
@@ -70,65 +44,29 @@ def stream_first_key_dates(spark: SparkSession, source: str, target_dir: str, ch
     return query
 
 
-def first_key_dates_table(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The current streaming result with the first date parsed."""
-    data = BucketedTable(spark, target_dir, KEYS).read()
-    if data is None:
-        schema = "platform_id bigint, date_type string, first_id bigint, date_text string, rows bigint"
-        data = spark.createDataFrame([], schema)
-    return data.select(*KEYS, "first_id", "date_text", parse_key_date("date_text").alias("date"),
-                       F.col("rows").cast("long").alias("rows"))
+def first_streamed_dates(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The first key date per platform and date type of all rows streamed so far."""
+    rows = spark.read.schema(table_schema("platform_dates")).parquet(f"{target_dir}/rows")
+    return first_dates(rows, "platform_id", "platform_date_id")
 
 
 def key_dates_stream_first(spark: SparkSession, catalog_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stream the platform key dates into the first-date table and return it."""
-    from ..session import scratch_path
+    """Stream the platform key dates, write the first of each type as a table and return it."""
     root = work_dir or scratch_path(spark, "key-dates-stream")
     # A glob, so the stream accepts a single table file as well as a folder of files.
-    stream_first_key_dates(spark, f"{catalog_dir.rstrip('/')}/platform_dates.parque[t]",
-                           f"{root}/table", f"{root}/checkpoint")
-    return first_key_dates_table(spark, f"{root}/table")
+    stream_key_dates(spark, f"{catalog_dir.rstrip('/')}/platform_dates.parque[t]", root)
+    return write_report(first_streamed_dates(spark, root), scratch_path(spark, "key-dates-first"))
 
 
-def merge_correction_batch(spark: SparkSession, target_dir: str, batch: DataFrame,
-                           batch_key: str | None = None, buckets: int = 64) -> None:
-    """Merge a batch of key-date rows: the highest id per platform and type wins.
-
-    The revision log and the result are spread over hash buckets of the key;
-    only the buckets the batch touches are read, recomputed and rewritten,
-    and within them only the keys the batch touches change.  A batch already
-    applied under ``batch_key`` is skipped, and reapplying one changes
-    nothing anyway.
-    """
-    table = BucketedTable(spark, target_dir, KEYS, buckets)
-    if batch_key is not None and batch_key in table.applied_keys():
-        return
-    base = table.version_number()
-    incoming = table.bucket(batch.select(*KEYS, "platform_date_id", "date").distinct()).persist()
-    try:
-        touched = table.touched(incoming)
-        log = table.read("log", touched)
-        new_log = incoming if log is None else \
-            table.bucket(log).unionByName(incoming).distinct()
-        keys = incoming.select(*KEYS).distinct()
-        relevant = new_log.join(keys, _same_key(new_log, keys), "left_semi")
-        recomputed = relevant.groupBy(*KEYS, "_bucket").agg(
-            F.max(F.struct(F.col("platform_date_id").alias("id"), F.col("date").alias("text"))).alias("l"),
-            F.count_distinct("platform_date_id").alias("revisions")).select(
-            *KEYS, "_bucket", F.col("l.id").alias("last_id"), F.col("l.text").alias("date_text"), "revisions")
-        data = table.read("data", touched)
-        if data is None:
-            new_data = recomputed
-        else:
-            data = table.bucket(data)
-            new_data = data.join(keys, _same_key(data, keys), "left_anti").unionByName(recomputed)
-        table.rewrite(touched, {"log": new_log, "data": new_data}, applied_key=batch_key, base=base)
-    finally:
-        incoming.unpersist()
+def append_corrections(batch: DataFrame, target_dir: str) -> None:
+    """Add a batch of key-date rows; adding one again changes nothing."""
+    batch.select(COLUMNS).write.mode("append").parquet(target_dir)
 
 
 def corrected_key_dates(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The merged key-date table with the winning date parsed."""
-    data = BucketedTable(spark, target_dir, KEYS).read("data")
-    return data.select(*KEYS, "last_id", "date_text", parse_key_date("date_text").alias("date"),
-                       F.col("revisions").cast("long").alias("revisions"))
+    """Per platform and date type, the latest correction with its date parsed, and how many there were."""
+    latest = F.max(F.struct(F.col("platform_date_id").alias("id"), F.col("date").alias("text")))
+    return (spark.read.parquet(target_dir).groupBy(*KEYS)
+            .agg(latest.alias("l"), F.count_distinct("platform_date_id").alias("revisions"))
+            .select(*KEYS, F.col("l.id").alias("last_id"), F.col("l.text").alias("date_text"),
+                    parse_key_date("l.text").alias("date"), "revisions"))

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-from orbitline.sources.catalog import CATALOG_TABLES
+from orbitline.sources.catalog import CATALOG_TABLES, PARTNER_TABLE_COLUMNS
 
 
 def _norm(v):
@@ -41,7 +41,7 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 def duck_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for t in CATALOG_TABLES:
+    for t in [*CATALOG_TABLES, *PARTNER_TABLE_COLUMNS]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

@@ -1,6 +1,7 @@
 """Operators: distributed ranking, connected components, slot parsing, ordered lists."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -8,6 +9,9 @@ from orbitline.operators.aggregate import concat_in_order, first_seen_values, jo
 from orbitline.operators.graph import connected_components
 from orbitline.operators.ranking import rank_rows
 from orbitline.operators.reshape import slot_value, split_list, split_slots
+from orbitline.operators.skew import join_in_slices
+from orbitline.plans.catalog import wide_table
+from orbitline.sources.catalog import Catalog
 
 
 def test_rank_rows_matches_sorting_per_group(spark):
@@ -99,3 +103,18 @@ def test_concat_in_order_equals_one_stage_join(spark):
         assert {r.g: r.t for r in got} == want
         assert {r.g: r.n for r in got} == {"hot": 2000, "small": 3, None: 1, "one": 1}
     assert want["small"] == "y; w; x" and want["one"] == "NA"
+
+
+def test_join_in_slices_equals_a_plain_join(spark):
+    # Made-up rows: one key holds most of them, some of them repeated.
+    many = spark.createDataFrame([(i if i % 4 == 0 else 7, i % 50) for i in range(400)] + [(None, 1)], "k long, v long")
+    few = spark.createDataFrame([(7, "a"), (7, "b"), (8, "c"), (401, "d"), (None, "e")], "k long, w string")
+    for slice_rows in (10, 1000):
+        got = join_in_slices(few, many, "k", slice_rows)
+        assert got.columns == ["k", "w", "v"]
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, few.join(many, "k").collect()))
+
+
+def test_wide_table_is_the_same_in_slices(spark, sf0001):
+    cat = Catalog(spark, sf0001)
+    assert Counter(wide_table(cat, slice_rows=5).collect()) == Counter(wide_table(cat).collect())

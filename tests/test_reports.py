@@ -12,7 +12,6 @@ from orbitline.functions import palettes
 from orbitline.plans import capability, catalog, country, inventory, platforms, timeline
 from orbitline.sources.catalog import Catalog
 from orbitline.plans.oracles import oracle_sql
-from orbitline.sources.tables import VersionedTable
 
 from .compare import duck_rows
 
@@ -179,7 +178,7 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 def test_whole_chart_list_writes_one_folder_per_class(spark, sf001, tmp_path):
     out = str(tmp_path / "charts")
     got = timeline.write_sensor_timelines(spark, sf001, out).cache()
-    published = Path(VersionedTable(spark, out).current()["folders"]["data"])
+    published = Path(out)
     folders = {p.name for p in published.iterdir() if p.name.startswith("sensor=")}
     classes = {r.sensor for r in got.select("sensor").distinct().collect()}
     assert len(folders) == len(classes) > 0
@@ -194,7 +193,7 @@ def test_whole_chart_list_writes_one_folder_per_class(spark, sf001, tmp_path):
 def test_all_sensor_cells_written_per_class(spark, sf0001, tmp_path):
     out = str(tmp_path / "cells")
     got = JOBS["timeline_all_sensors"](spark, sf0001, out)
-    published = Path(VersionedTable(spark, out).current()["folders"]["data"])
+    published = Path(out)
     folders = {p.name for p in published.iterdir() if p.name.startswith("sensor=")}
     assert len(folders) == got.select("sensor").distinct().count()
     assert got.columns == ["sensor", "sensor_rank", "row_rank", "platform", "year", "orbit_code"]
@@ -213,6 +212,8 @@ def test_instrument_records_fan_out_and_first_key_wins(spark):
     ], "sensing_element_id long, sensing_element_name string, sensing_element_acronym string, "
        "sensing_element_type string, sensing_element_description string, "
        "sensing_element_life_cycle_phase string, sensing_element_deployment_plans string, country_names string")
+    plans = elements.filter("sensing_element_id < 3").select("sensing_element_id", "sensing_element_deployment_plans")
+    elements = elements.withColumn("sensing_element_deployment_plans", F.lit("Agreement Status: not the partner's"))
     orgs = spark.createDataFrame([
         (10, 1, 100, "SENSING ELEMENT SUPPLIER", "Avalor Space Office", "ASO", None, None),
         (11, 1, 101, "SENSING ELEMENT SUPPLIER", "NONE", None, "Optics Lab", "OL"),
@@ -223,7 +224,7 @@ def test_instrument_records_fan_out_and_first_key_wins(spark):
        "level_4_name string, level_4_short_name string")
     bridge = spark.createDataFrame([(20, 7, 1), (21, 8, 1), (22, 9, 2), (23, 9, 2)],
                                    "platform_sensing_element_id long, platform_id long, sensing_element_id long")
-    got = rows(inventory.instrument_records(elements, orgs, bridge, ["TSI-X", "SPEC-Y", "LIDAR-Z"]))
+    got = rows(inventory.instrument_records(elements, plans, orgs, bridge, ["TSI-X", "SPEC-Y", "LIDAR-Z"]))
     one = (1, "Irradiance Monitor", "TSI-X", "Radiometer", "d1", "Operational", "Avalor,Borealia",
            "Signed", "Live", "Yes", None)
     two = (2, "Imaging Spectrometer", "SPEC-Y", None, None, None, "", "First", None, None, None,
@@ -234,14 +235,16 @@ def test_instrument_records_fan_out_and_first_key_wins(spark):
         two + (9,): 2,
         (4, None, "LIDAR-Z", None, None, None, None, None, None, None, None, None, None): 1,
     })
+    with_status = inventory.instrument_records(elements, plans, orgs, bridge)
+    assert {r.sensing_element_id for r in with_status.collect()} == {1, 2}
 
 
 def _write_catalog(folder, tables):
     """Write made-up catalog tables as Parquet; unnamed columns are null."""
     import pyarrow as pa
     import pyarrow.parquet as pq
-    from orbitline.sources.catalog import TABLE_COLUMNS
-    for name, cols in TABLE_COLUMNS.items():
+    from orbitline.sources.catalog import PARTNER_TABLE_COLUMNS, TABLE_COLUMNS
+    for name, cols in (TABLE_COLUMNS | PARTNER_TABLE_COLUMNS).items():
         given = tables.get(name, [])
         data = {c: [row.get(c) for row in given] for c in cols}
         schema = pa.schema([(c, pa.int64() if c.endswith("_id") else pa.string()) for c in cols])
@@ -295,8 +298,16 @@ def _partner_catalog(folder):
                                level_3_name="Plat Owner", level_3_short_name="PO")],
         "elements": [dict(sensing_element_id=50, sensing_element_name="Inst One", sensing_element_acronym="INST-1",
                           sensing_element_type="Imager", sensing_element_life_cycle_phase="Planned",
-                          sensing_element_deployment_plans="NESDIS Status: Inst live", country_names="{Borealia}"),
+                          country_names="{Borealia}"),
                      dict(sensing_element_id=51, sensing_element_name="Other", sensing_element_acronym="OTHER")],
+        "element_partner_plans": [dict(sensing_element_id=50, sensing_element_deployment_plans="NESDIS Status: Inst live")],
+        "system_docs": [dict(system_document_id=800, system_id=10, document_type="Observing System Webpage",
+                             document_url="https://ten.example/"),
+                        dict(system_document_id=801, system_id=10, document_type="Brochure", document_url="https://x.example/")],
+        "platform_docs": [dict(platform_document_id=i, platform_id=p, document_type=kind, document_url=url) for i, p, kind, url in [
+            (812, 1001, "Platform Webpage", "https://b.example/2"), (811, 1001, "Platform Webpage", "https://b.example/1"),
+            (813, 1000, "Platform Webpage", ""), (814, 1000, "Platform Webpage ", "https://a.example/"),
+            (815, 1005, "Platform Webpage", None)]],
         "platform_elements": [dict(platform_sensing_element_id=700, platform_id=1001, sensing_element_id=50),
                               dict(platform_sensing_element_id=701, platform_id=1001, sensing_element_id=51)],
         "element_orgs": [dict(sensing_element_poh_id=600, sensing_element_id=50,
@@ -311,14 +322,14 @@ def test_partner_platforms_override_then_fall_back(spark, tmp_path):
     df = inventory.partner_platforms(Catalog(spark, str(tmp_path)), [], [("PL-B", "03-01-2020")], ["INST-1"])
     system = ("IIAD-Interagency", "Sys Ten (S10)", "01-01-2010", None)
     # Columns after the system ones: agreement, nesdis, data available, IA evaluation, platform id,
-    # mission, country, organizations, mission status, launch, end of life, uses.
+    # mission, country, organizations, mission status, launch, end of life, uses, web page.
     assert rows(df) == Counter({
         system + ("Signed", "Live", None, None, 1000, "Plat A (PL-A)", "Avalor", "Plat Owner (PO)",
-                  "Operational", "02-02-2012", None, "system desc"): 1,
+                  "Operational", "02-02-2012", None, "system desc", "https://ten.example/"): 1,
         system + (None, "Inst live", None, None, 1001, "Inst One (INST-1)", "Borealia", "Inst Maker (IM)",
-                  "Planned", "04-01-2021 est", "12-31-2030", "system desc"): 1,
+                  "Planned", "04-01-2021 est", "12-31-2030", "system desc", "https://b.example/1, https://b.example/2"): 1,
         system + (None, None, None, None, 1005, "Plat E", None, "Avalor Agency (AA), NA",
-                  "Operational", None, None, "system desc"): 1,
+                  "Operational", None, None, "system desc", "https://ten.example/"): 1,
     })
 
 
@@ -349,8 +360,8 @@ def test_capability_reports_can_be_written(spark, sf001, odd, report, tmp_path):
 
 
 def test_mission_inventory_on_made_up_catalog(spark, tmp_path):
-    # With the configured lists the made-up instrument is not listed, so
-    # platform B keeps its own values and its first launch date.
+    # Platform B takes the values of its instrument, which has a partner
+    # status of its own, but keeps its dates.
     df = inventory.mission_inventory(spark, _partner_catalog(tmp_path))
     assert df.columns == ["network_acronym", *inventory.MISSION_COLUMNS]
     blank = (None,) * 4
@@ -358,14 +369,14 @@ def test_mission_inventory_on_made_up_catalog(spark, tmp_path):
     assert rows(df) == Counter({
         ("IIAD-Interagency",) + blank + system + ("Live", "Signed", None, None, "Plat A (PL-A)", "Avalor",
                                                   "Plat Owner (PO)", "Operational", "02-02-2012", None,
-                                                  "system desc", None, None): 1,
-        ("IIAD-Interagency",) + blank + system + (None, None, "Yes", None, "Plat B (PL-B)", "Gallovia",
-                                                  "Avalor Agency (AA), NA", "Operational", "03-01-2020",
-                                                  "12-31-2030", "own", None,
+                                                  "system desc", "https://ten.example/", None): 1,
+        ("IIAD-Interagency",) + blank + system + ("Inst live", None, None, None, "Inst One (INST-1)", "Borealia",
+                                                  "Inst Maker (IM)", "Planned", "03-01-2020",
+                                                  "12-31-2030", "system desc", "https://b.example/1, https://b.example/2",
                                                   "Inst One (INST-1) - Imager; Other (OTHER)"): 1,
         ("IIAD-Interagency",) + blank + system + (None, None, None, None, "Plat E", None,
                                                   "Avalor Agency (AA), NA", "Operational", None, None,
-                                                  "system desc", None, None): 1,
+                                                  "system desc", "https://ten.example/", None): 1,
     })
 
 

@@ -7,17 +7,16 @@ import tempfile
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from orbitline.plans.key_dates import first_dates
 from orbitline.sources.catalog import Catalog, table_schema
 from orbitline.sources.envelope import parse_catalog_report, parse_envelope
 from orbitline.sources.http_reports import read_reports
-from orbitline.sources.sinks import read_partitioned, read_report, write_partitioned, write_report
+from orbitline.sources.sinks import write_partitioned, write_report
 from orbitline.sources.snapshot import load_snapshot, read_snapshot_table
-from orbitline.sources.tables import BucketedTable, StaleBase, VersionedTable
-from orbitline.streaming.key_dates import (corrected_key_dates, first_key_dates_table,
-                                           merge_correction_batch, stream_first_key_dates)
+from orbitline.streaming.key_dates import append_corrections, corrected_key_dates, first_streamed_dates, stream_key_dates
 
 
 def scratch() -> str:
@@ -70,7 +69,7 @@ def test_reports_fetched_per_endpoint(spark):
 
 
 def test_snapshot_counts_and_quarantine(spark, odd):
-    target = scratch()
+    target = scratch() + "/snapshot"
     stats = {r.table_name: r for r in load_snapshot(spark, odd, target).collect()}
     assert len(stats) == 12
     dates = Catalog(spark, odd).platform_dates
@@ -79,105 +78,61 @@ def test_snapshot_counts_and_quarantine(spark, odd):
     landed = read_snapshot_table(spark, target, "platform_dates")
     assert landed.count() + read_snapshot_table(spark, target, "quarantine_platform_dates").count() == dates.count()
     assert {"_file", "_row"} <= set(landed.columns)
-    first = VersionedTable(spark, target).current()["version"]
-    again = {r.table_name: r for r in load_snapshot(spark, odd, target).collect()}
-    assert again == stats and VersionedTable(spark, target).current()["version"] != first
+    assert {r.table_name: r for r in load_snapshot(spark, odd, f"{target}-again").collect()} == stats
 
 
 def test_partitioned_sink_round_trip(spark):
     # Made-up keys that need escaping in folder names.
-    rows = [("a/b", 1), ("Réseau Sud", 2), (None, 3), ("IIAD-Interagency ", 4), ("a/b", 5), ("", 6)]
+    rows = [("a/b", 1), ("Réseau Sud", 2), (None, 3), ("IIAD-Interagency ", 4), ("a/b", 5), ("", 6), ("007", 7)]
     df = spark.createDataFrame(rows, "k string, v int")
     out = scratch() + "/out"
-    first = write_partitioned(df.filter("v < 3"), out, "k")
-    second = write_partitioned(df, out, "k")
-    back = read_partitioned(spark, out, "k")
+    back = write_partitioned(df, out, "k")
     # A blank key and a null one share a folder, but read back apart.
-    assert sorted(back.select("v", "k").collect()) == sorted(df.select("v", "k").collect())
-    assert Path(first).is_dir() and first != second
-    assert len([p for p in Path(second).iterdir() if p.name.startswith("k=")]) == 4
+    assert back.columns == df.columns and Counter(back.collect()) == Counter(df.collect())
+    assert len([p for p in Path(out).iterdir() if p.name.startswith("k=")]) == 5
 
 
-def test_report_sink_publishes_whole_versions(spark):
+def test_reports_never_touch_an_earlier_run(spark):
     df = spark.createDataFrame([("x", 1), (None, 2)], "k string, v int")
     out = scratch() + "/report"
-    write_report(df, out, fmt="csv")
-    write_report(df.filter("v = 2"), out, fmt="csv")
-    assert [tuple(r) for r in read_report(spark, out, fmt="csv").collect()] == [(None, "2")]
+    assert Counter(write_report(df, out).collect()) == Counter(df.collect())
+    for write in (write_report, lambda rows, path: write_partitioned(rows, path, "k")):
+        with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
+            write(df.filter("v = 2"), out)
+    assert spark.read.parquet(out).count() == 2
 
 
 def test_stream_matches_batch_first_dates_across_restarts(spark, sf0001):
     dates = Catalog(spark, sf0001).platform_dates
-    src = Path(scratch()) / "incoming"
-    work = scratch()
+    src, work = Path(scratch()) / "incoming", scratch()
     rows = dates.collect()
     random.Random(1).shuffle(rows)
     rows += rows[:40]  # late exact repeats
     chunks = [rows[i::3] for i in range(3)]
     for i, chunk in enumerate(chunks[:2]):
         spark.createDataFrame(chunk, dates.schema).write.parquet(str(src / f"part{i}"))
-    stream_first_key_dates(spark, str(src / "*"), f"{work}/t", f"{work}/c")
-    spark.createDataFrame(chunks[2], dates.schema).write.parquet(str(src / "part2"))
-    stream_first_key_dates(spark, str(src / "*"), f"{work}/t", f"{work}/c")
-    got = first_key_dates_table(spark, f"{work}/t")
-    want = first_dates(dates, "platform_id", "platform_date_id")
-    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
-
-
-def test_stream_merges_a_replayed_batch_and_refuses_a_foreign_checkpoint(spark, sf0001):
-    dates = Catalog(spark, sf0001).platform_dates
-    src, work = Path(scratch()) / "incoming", scratch()
-    for i in range(2):
-        dates.filter(F.col("platform_date_id") % 2 == i).write.parquet(str(src / f"part{i}"))
-    stream_first_key_dates(spark, str(src / "*"), f"{work}/t", f"{work}/c")
-    before = Counter(map(tuple, first_key_dates_table(spark, f"{work}/t").collect()))
-    # As if the job had stopped after the table's commit and before the stream's own.
-    last = max((p for p in Path(f"{work}/c/commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    stream_key_dates(spark, str(src / "*"), work)
+    # As if the job had stopped after writing its last rows and before noting that it had.
+    last = max((p for p in Path(f"{work}/progress/commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
     last.unlink()
     (last.parent / f".{last.name}.crc").unlink(missing_ok=True)
-    stream_first_key_dates(spark, str(src / "*"), f"{work}/t", f"{work}/c")
-    assert Counter(map(tuple, first_key_dates_table(spark, f"{work}/t").collect())) == before
-    with pytest.raises(ValueError, match="kept current by"):
-        stream_first_key_dates(spark, str(src / "*"), f"{work}/t", f"{work}/other")
-
-
-def test_commits_are_whole_and_refuse_a_stale_base(spark):
-    table = VersionedTable(spark, scratch() + "/t")
-    table.commit({"data": spark.range(3)})
-
-    def stops(folder):
-        spark.range(5).write.parquet(folder)
-        raise InterruptedError
-
-    with pytest.raises(InterruptedError):
-        table.publish({"data": stops})
-    assert table.read().count() == 3
-    base = table.version_number()
-    table.commit({"data": spark.range(4)})
-    with pytest.raises(StaleBase):
-        table.publish({}, base=base)
-    assert table.read().count() == 4
-
-
-def test_bucket_count_stays_as_first_written(spark):
-    root = scratch() + "/t"
-    rows = spark.range(20).select(F.col("id").alias("k"), F.lit(1).alias("v"))
-    BucketedTable(spark, root, ["k"], buckets=4).upsert(rows)
-    BucketedTable(spark, root, ["k"], buckets=8).upsert(rows.withColumn("v", F.lit(2)))
-    assert [(r.k, r.v) for r in BucketedTable(spark, root, ["k"]).read().orderBy("k").collect()] == [(i, 2) for i in range(20)]
+    spark.createDataFrame(chunks[2], dates.schema).write.parquet(str(src / "part2"))
+    stream_key_dates(spark, str(src / "*"), work)
+    assert spark.read.parquet(f"{work}/rows").count() == len(rows)
+    want = first_dates(dates, "platform_id", "platform_date_id")
+    assert Counter(map(tuple, first_streamed_dates(spark, work).collect())) == Counter(map(tuple, want.collect()))
 
 
-def test_upserts_are_order_free_and_idempotent(spark, sf0001):
+def test_corrections_are_order_free_and_idempotent(spark, sf0001):
     dates = Catalog(spark, sf0001).platform_dates
     batches = [dates.filter(F.col("platform_date_id") % 4 == i) for i in range(4)]
-    t1, t2 = scratch(), scratch()
-    for i, b in enumerate(batches):
-        merge_correction_batch(spark, t1, b, f"b{i}")
+    t1, t2 = scratch() + "/t", scratch() + "/t"
+    for b in batches:
+        append_corrections(b, t1)
     for i in [3, 1, 1, 0, 2, 3]:
-        merge_correction_batch(spark, t2, batches[i])
+        append_corrections(batches[i], t2)
     a = corrected_key_dates(spark, t1).collect()
-    b = corrected_key_dates(spark, t2).collect()
-    assert Counter(map(tuple, a)) == Counter(map(tuple, b))
+    assert Counter(map(tuple, a)) == Counter(map(tuple, corrected_key_dates(spark, t2).collect()))
     last = {}
     for r in dates.collect():
         k = (r.platform_id, r.date_type)
@@ -218,20 +173,3 @@ def test_checkpoint_folder_when_unset():
     assert checkpoint_dir(local) == local.sparkContext.dir
     with pytest.raises(RuntimeError):
         checkpoint_dir(_Session("spark://cluster:7077"))
-
-
-def test_bucketed_upsert_rewrites_only_touched_buckets(spark):
-    table = BucketedTable(spark, scratch() + "/t", ["k", "t"], buckets=8)
-    first = spark.createDataFrame([(i, "a" if i % 3 else None, i * 10) for i in range(40)], "k long, t string, v long")
-    table.upsert(first, "one")
-    before = dict(table.current()["buckets"]["data"])
-    change = spark.createDataFrame([(5, "a", -1), (6, None, -2), (99, "b", -3)], "k long, t string, v long")
-    table.upsert(change, "two")
-    after = table.current()["buckets"]["data"]
-    touched = {r[0] for r in change.select(F.pmod(F.xxhash64("k", "t"), F.lit(8))).collect()}
-    assert {b for b in after if after[b] != before.get(b)} == {str(b) for b in touched}
-    want = {(k, t): v for k, t, v in first.collect()}
-    want.update({(5, "a"): -1, (6, None): -2, (99, "b"): -3})
-    got = table.read().collect()
-    assert len(got) == len(want) and {(r.k, r.t): r.v for r in got} == want
-    assert table.applied_keys() == {"one", "two"}
