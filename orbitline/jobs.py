@@ -7,12 +7,13 @@ from __future__ import annotations
 
 from .sources import snapshot
 from .streaming import key_dates as streaming_key_dates
-from .plans import capability, catalog, country, coverage, inventory, key_dates, platforms, timeline
+from .plans import capability, catalog, country, coverage, inventory, key_dates, platforms, publish, timeline
 
 JOBS = {
     # loading and writing
     "catalog_snapshot_load": snapshot.catalog_snapshot_load,
     "sink_partitioned_reports": catalog.sink_partitioned_reports,
+    "publish_reports": publish.publish_reports,
     "key_dates_stream_first": streaming_key_dates.key_dates_stream_first,
     # key dates
     "key_dates_first": key_dates.key_dates_first,
@@ -65,6 +66,7 @@ JOBS = {
     "geostationary_ring_gaps": coverage.geostationary_ring_gaps,
     "coverage_gap_runs": coverage.coverage_gap_runs,
     "timeline_revision_impact": coverage.timeline_revision_impact,
+    "owner_withdrawal_impact": coverage.owner_withdrawal_impact,
     # capability
     "capability_matrix": capability.capability_matrix,
     "capability_summary": capability.capability_summary,

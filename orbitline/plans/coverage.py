@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.dates import covered_years
+from ..functions.labels import is_owner_affiliation, owner_label
 from ..sources.catalog import Catalog
 from .key_dates import latest_lifetimes, lifetimes
-from .timeline import carriers, chart_list, lifetimes_by_sensor
+from .timeline import carriers, chart_list, lifetimes_by_sensor, merged_lifetimes
 
 #: Gaps in the ring that differ by less than this are equally wide.
 DEGREES_APART = 0.000001
@@ -88,6 +89,37 @@ def timeline_revision_impact(spark: SparkSession, catalog_dir: str) -> DataFrame
     return revision_impact(carriers(cat), cat.platform_dates)
 
 
+def withdrawal_impact(lifetimes_df: DataFrame, owners: DataFrame,
+                      window: tuple[int, int] = config.SENSOR_WINDOW) -> DataFrame:
+    """What each sensor class would lose per year if one owner withdrew all its platforms, shared ones too.
+
+    ``owners`` has distinct ``sensor``, ``platform`` and ``owner_name``.
+    Platforms are counted per orbit first; an orbit is lost where an owner
+    holds as many platforms as there are.
+    """
+    cells = lifetimes_df.select("sensor", "platform", "orbit_code", F.explode(
+        covered_years("launch_date", "eol_date", *window)).alias("year"))
+    held = cells.groupBy("sensor", "year", "orbit_code").agg(F.count(F.lit(1)).alias("_held"))
+    whole = held.groupBy("sensor", "year").agg(F.sum("_held").alias("platforms"), F.count(F.lit(1)).alias("orbits"))
+    own = (cells.join(owners, ["sensor", "platform"]).groupBy("sensor", "year", "owner_name", "orbit_code")
+           .agg(F.count(F.lit(1)).alias("_own")))
+    return (own.join(held, ["sensor", "year", "orbit_code"]).groupBy("sensor", "year", "owner_name")
+            .agg(F.sum("_own").alias("lost"), F.count_if(F.col("_own") == F.col("_held")).alias("orbits_lost"))
+            .join(whole, ["sensor", "year"])
+            .select("sensor", "year", "owner_name", "platforms", "lost", "orbits", "orbits_lost",
+                    (F.col("lost") == F.col("platforms")).alias("uncovered")))
+
+
+def owner_withdrawal_impact(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """For each owning agency, what every sensor class would lose in each year without its satellites."""
+    cat = Catalog(spark, catalog_dir)
+    carried = carriers(cat)
+    owners = (carried.select("sensor", "platform_id", F.col("platform_acronym").alias("platform"))
+              .join(cat.platform_orgs.filter(is_owner_affiliation()).select("platform_id", owner_label().alias("owner_name")), "platform_id")
+              .filter(F.col("owner_name").isNotNull()).select("sensor", "platform", "owner_name").distinct())
+    return withdrawal_impact(merged_lifetimes(carried, cat.platform_dates), owners)
+
+
 def runs_without(covered: Column, first_year: int, last_year: int) -> Column:
     """Unbroken runs of years of a window that are not in ``covered``, as ``(first_year, last_year)`` structs."""
     missing = F.array_except(F.sequence(F.lit(first_year), F.lit(last_year)), covered)

@@ -249,17 +249,22 @@ def date_conflicts(entities: DataFrame, dates: DataFrame, id_col: str, level: st
             .select(F.lit(level).alias("level"), "entity_id", "acronym", "date_type", "date_text", "date", "rows", "in_use"))
 
 
+def partner_members(cat: Catalog) -> tuple[DataFrame, DataFrame]:
+    """The systems and the platforms that the inventory lists, each once."""
+    nets = cat.networks.filter(F.col("network_acronym").isin(*config.PARTNER_NETWORKS))
+    systems = (cat.systems.filter(F.col("system_name").isNotNull())
+               .join(cat.network_systems.join(nets, "network_id", "left_semi"), "system_id", "left_semi"))
+    return systems, listed_platforms(cat.platforms).join(
+        cat.system_platforms.join(systems, "system_id", "left_semi"), "platform_id", "left_semi")
+
+
 def inventory_date_conflicts(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Partner systems and platforms whose key dates contradict each other, with every text that does.
 
     Its acronyms and date texts are what the hand-kept exclusion lists hold.
     """
     cat = Catalog(spark, catalog_dir)
-    nets = cat.networks.filter(F.col("network_acronym").isin(*config.PARTNER_NETWORKS))
-    systems = (cat.systems.filter(F.col("system_name").isNotNull())
-               .join(cat.network_systems.join(nets, "network_id", "left_semi"), "system_id", "left_semi"))
-    platforms = listed_platforms(cat.platforms).join(
-        cat.system_platforms.join(systems, "system_id", "left_semi"), "platform_id", "left_semi")
+    systems, platforms = partner_members(cat)
     return date_conflicts(
         systems.select(F.col("system_id").alias("entity_id"), F.col("system_acronym").alias("acronym")),
         cat.system_dates.withColumnRenamed("system_id", "entity_id"), "system_date_id", "system").unionByName(date_conflicts(

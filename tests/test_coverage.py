@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orbitline import config
 from orbitline.jobs import JOBS
-from orbitline.plans import capability, changes, country, coverage, inventory, spelling, timeline
+from orbitline.plans import capability, changes, country, coverage, inventory, publish, register, spelling, timeline
 from orbitline.sources.catalog import Catalog
 
 LIFE = "sensor string, platform string, orbit_code string, longitude double, launch_date date, eol_date date"
@@ -138,3 +138,32 @@ def test_dashboard_draws_each_chart_as_its_own_timeline(spark, sf001):
         got = cells.filter(F.col("chart") == name).collect()
         assert want and {(r.row_rank, r.platform, r.year, r.orbit_code) for r in got} == want and len(got) == len(want)
         assert all(r.color == colors.get((name, r.platform, r.year)) for r in got)
+
+
+def test_withdrawal_takes_shared_platforms_along(spark):
+    life = spark.createDataFrame([("S", name, code, None, year_of(2024), year_of(2024)) for name, code in
+                                  [("P1", "a"), ("P2", "a"), ("P3", "b")]] + [("T", "P1", "a", None, year_of(2024), year_of(2024))], LIFE)
+    owners = spark.createDataFrame([("S", "P1", "X"), ("S", "P2", "X"), ("S", "P2", "Y"), ("S", "P3", "Y"), ("T", "P1", "X")],
+                                   "sensor string, platform string, owner_name string")
+    assert rows(coverage.withdrawal_impact(life, owners)) == Counter([
+        ("S", 2024, "X", 3, 2, 2, 1, False), ("S", 2024, "Y", 3, 2, 2, 1, False), ("T", 2024, "X", 1, 1, 1, 1, True)])
+
+
+def test_register_entry_launched_closest_is_taken(spark):
+    day = dt.date(2020, 3, 1)
+    missions = spark.createDataFrame([(1, "Polar-1", day), (2, "POLAR 1", None), (3, "Étoile 2", day), (4, "--", day), (5, None, day)],
+                                     "platform_id long, name string, launch date")
+    entries = spark.createDataFrame([(9, "polar 1", day - dt.timedelta(31)), (8, "Polar/1", day + dt.timedelta(31)), (7, "polar1", None),
+                                     (6, "étoile2", day + dt.timedelta(30)), (5, "etoile 2", day), (4, "?", day)],
+                                    "entry_id long, title string, launch date")
+    assert rows(register.check_register(missions, entries).drop("name", "launch")) == Counter([
+        (1, 3, 8, 31, False), (2, 3, None, None, False), (3, 1, 6, 30, True), (4, 0, None, None, False), (5, 0, None, None, False)])
+
+
+def test_publication_lists_every_output(spark, sf0001, tmp_path):
+    out = str(tmp_path / "published")
+    manifest = {(r.report, r.part): r.rows for r in publish.publish_reports(spark, sf0001, out).collect()}
+    assert len(manifest) == len(config.SENSOR_CLASSES) + 1 + len(config.PARTNER_NETWORKS) + 3
+    for report in {report for report, _ in manifest}:
+        assert spark.read.parquet(f"{out}/{report}").count() == sum(n for (of, _), n in manifest.items() if of == report)
+    assert manifest["capability_matrix", "all"] == JOBS["capability_matrix"](spark, sf0001).count() > 0

@@ -59,13 +59,21 @@ def test_table_round_trips_through_envelope(spark, sf0001):
 
 def test_reports_fetched_per_endpoint(spark):
     root = Path(scratch())
-    urls = {}
-    for key in ("rptntwrkbasic", "rptsebasic"):
-        path = root / f"{key}.json"
-        path.write_text(envelope_text(key, [{"x": 1}]))
-        urls[key] = path.as_uri()
-    got = {r.report: json.loads(r.body) for r in read_reports(spark, urls=urls).collect()}
-    assert got == {k: {k: [{"x": 1}]} for k in urls}
+    urls = []
+    for key, page in (("rptntwrkbasic", 0), ("rptsebasic", 0), ("rptsebasic", 1)):
+        path = root / f"{key}-{page}.json"
+        path.write_text(envelope_text(key, [{"x": page}]))
+        urls.append((key, path.as_uri()))
+    got = [(r.report, json.loads(r.body)) for r in read_reports(spark, urls=urls).collect()]
+    assert got == [("rptntwrkbasic", {"rptntwrkbasic": [{"x": 0}]}), ("rptsebasic", {"rptsebasic": [{"x": 0}]}),
+                   ("rptsebasic", {"rptsebasic": [{"x": 1}]})]
+
+
+def test_pages_of_a_report_keep_their_place(spark):
+    pages = spark.createDataFrame([(2, envelope_text("rptntwrkbasic", [{"network_id": 7}])), (5, envelope_text("rptntwrkbasic", [])),
+                                   (0, envelope_text("rptntwrkbasic", [{"network_id": 9}, {"network_id": 8}]))], "start long, body string")
+    got = parse_catalog_report(pages, "networks", start_col="start").orderBy("ord").collect()
+    assert [(r.ord, r.network_id) for r in got] == [(0, 9), (1, 8), (2, 7)]
 
 
 def test_snapshot_counts_and_quarantine(spark, odd):
