@@ -58,7 +58,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     groups = (simhash.near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
               .select(F.col("doc_id").alias("_row"), "component_id").join(keyed.select("_row", "doc_id"), "_row").checkpoint())
     first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_first"))
-    return without(keyed, groups.join(first, "component_id").where("_row <> _first._row"))
+    # Compared by row, which is unique: by group, all rows of a large one would meet in one task.
+    return without(keyed, groups.join(first.select("_first._row"), "_row", "left_anti"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
