@@ -1,2 +1,2 @@
-"""Incremental maintenance of key-date tables: a streaming first-date table and
-batch upserts of corrections."""
+"""Key-date tables kept current as rows arrive: a resumable stream and batches
+of corrections."""
