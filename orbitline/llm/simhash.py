@@ -7,10 +7,12 @@ the two take different branches, and drops a pair as soon as its differing
 bits exceed the budget; node pairs that stay within it down to the leaves are
 links.
 
-To spread the walk, the trie is cut ``STEM_BITS`` levels below its root into
-subtrees, stored as packed blocks of leaves.  Pairs of subtrees whose stems
-are within the budget are joined on the stem and walked in parallel.  A task
-reports only a spanning forest of the links it found, so a large group of
+To spread the walk, the fingerprints are cut into one segment more than bits
+may differ, so that two near ones agree in a whole segment.  There is a trie
+for each segment, with that segment's bits at the top, and only subtrees below
+equal segments are walked.  Tasks hold ranges of a trie's leaves; a subtree
+that reaches over several of them is walked once more between their parts.  A
+task reports only a spanning forest of the links it found, so a large group of
 near copies yields as many rows as it has fingerprints, not as it has pairs.
 Equal fingerprints are reduced to one before the join.
 """
@@ -18,7 +20,6 @@ Equal fingerprints are reduced to one before the join.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +34,10 @@ from .batches import sliced
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 SEED = 42
-STEM_BITS = 8
+#: Turns the order of signed numbers, by which Spark sorts, into that of unsigned ones.
+SIGN = np.uint64(1 << 63)
 #: Leaves in one block at most; node pairs walked at once; leaf pairs below which a node pair is compared directly.
-BLOCK_LEAVES, WALKED, DIRECT = 1 << 15, 1 << 17, 16
+BLOCK_LEAVES, WALKED, DIRECT = 1 << 17, 1 << 17, 16
 
 
 def fingerprint_text(text: bytes, words: int = SHINGLE_WORDS) -> int:
@@ -84,14 +86,17 @@ class Trie:
         return np.minimum(self.next_one[level][start], end)
 
 
-def walk_pairs(left: np.ndarray, right: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def walk_pairs(left: np.ndarray, right: np.ndarray, max_bits: int, stem_bits: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Index pairs of leaves within ``max_bits``, from two sorted arrays of distinct 64-bit leaves.
 
-    A node is a range of leaves that agree in all higher bits.  Waiting node
-    pairs are taken last in, first out, a bounded number at a time.
+    A node is a range of leaves that agree in all higher bits.  The walk begins
+    at the pairs of nodes whose first ``stem_bits`` bits are equal.  Waiting
+    node pairs are taken last in, first out, a bounded number at a time.
     """
     left_trie, right_trie = Trie(left), Trie(right)
-    waiting = [(63, np.array([[0, len(left), 0, len(right), 0]], np.int64))]
+    (stems, a, a_end), (others, b, b_end) = stem_ranges(left, stem_bits), stem_ranges(right, stem_bits)
+    _, i, j = np.intersect1d(stems, others, assume_unique=True, return_indices=True)
+    waiting = [(63 - stem_bits, np.stack([a[i], a_end[i], b[j], b_end[j], np.zeros_like(i)], axis=1))]
     while waiting:
         level, nodes = waiting.pop()
         if len(nodes) > WALKED:
@@ -121,6 +126,13 @@ def walk_pairs(left: np.ndarray, right: np.ndarray, max_bits: int) -> Iterator[t
             waiting.append((level - 1, below))
 
 
+def stem_ranges(leaves: np.ndarray, stem_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct first ``stem_bits`` bits of sorted leaves, and where the leaves of each begin and end."""
+    stems = leaves >> np.uint64(64 - stem_bits) if stem_bits else np.zeros(len(leaves), np.uint64)
+    stems, starts = np.unique(stems, return_index=True)
+    return stems, starts, np.append(starts[1:], len(leaves)).astype(np.int64)[:len(starts)]
+
+
 class Forest:
     """Groups of indices joined so far, each known by its smallest member."""
 
@@ -137,48 +149,84 @@ class Forest:
                 self.root = up
 
 
+def joined_pairs(left: np.ndarray, right: np.ndarray, max_bits: int, stem_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """A spanning forest of the near pairs between two sorted arrays of leaves: leaves, and the root of each."""
+    both = left if left is right else np.unique(np.concatenate([left, right]))
+    forest = Forest(len(both))
+    at_left, at_right = np.searchsorted(both, left), np.searchsorted(both, right)
+    for i, j in walk_pairs(left, right, max_bits, stem_bits):
+        forest.join(at_left[i], at_right[j])
+    joined = np.flatnonzero(forest.root != np.arange(len(both)))
+    return both[joined], both[forest.root[joined]]
+
+
+def leaf_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """The sorted rows (turn, turned) of a task as blocks of leaves of one trie each."""
+    def cut(waiting: list[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        turns = np.concatenate([batch.column("turn").to_numpy() for batch in waiting])
+        leaves = np.concatenate([batch.column("turned").to_numpy() for batch in waiting]).view(np.uint64) ^ SIGN
+        for part in np.split(np.arange(len(turns)), np.flatnonzero(np.diff(turns)) + 1):
+            yield int(turns[part[0]]), leaves[part]
+
+    waiting, size = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            waiting.append(batch)
+            size += batch.num_rows
+        if size >= BLOCK_LEAVES:
+            yield from cut(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield from cut(waiting)
+
+
+def turned_back(leaves: np.ndarray, turn: int) -> pa.Array:
+    """The fingerprints that leaves of the trie of ``turn`` stand for."""
+    leaves = leaves ^ SIGN
+    if turn:
+        leaves = (leaves >> np.uint64(turn)) | (leaves << np.uint64(64 - turn))
+    return pa.array(leaves.view(np.int64))
+
+
 def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links ``(bits, other)`` that connect all distinct ``bits`` within ``max_bits`` of each other."""
-    deep = 64 - STEM_BITS
+    stem_bits = 64 // (max_bits + 1)
 
-    def blocked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            leaves = np.sort(batch.column("bits").to_numpy().view(np.uint64))
-            stems = (leaves >> np.uint64(deep)).astype(np.int32)
-            new = np.flatnonzero(np.append(True, stems[1:] != stems[:-1])) if len(leaves) else []
-            starts = [a for s, e in zip(new, np.append(new, len(leaves))[1:]) for a in range(s, e, BLOCK_LEAVES)]
-            ends = [*starts[1:], len(leaves)]
+    def walked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links within each block, and the leaves of its first and last stem, which may go on in other blocks."""
+        names = ["bits", "other", "turn", "stem", "first", "leaves"]
+        for turn, leaves in leaf_blocks(batches):
+            bits, roots = joined_pairs(leaves, leaves, max_bits, stem_bits)
+            if len(bits):
+                yield pa.RecordBatch.from_arrays(
+                    [turned_back(bits, turn), turned_back(roots, turn), *(pa.nulls(len(bits), kind) for kind in
+                                                                         (pa.int32(), pa.int64(), pa.int64(), pa.binary()))], names=names)
+            stems, starts, ends = stem_ranges(leaves, stem_bits)
+            edges = sorted({0, len(stems) - 1})
             yield pa.RecordBatch.from_arrays(
-                [pa.array(stems[starts] if starts else [], pa.int32()),
-                 pa.array([leaves[a] for a in starts], pa.uint64()).cast(pa.int64(), safe=False),
-                 pa.array([leaves[a:b].tobytes() for a, b in zip(starts, ends) if starts], pa.binary())],
-                names=["stem", "first", "leaves"])
+                [pa.nulls(len(edges), pa.int64()), pa.nulls(len(edges), pa.int64()), pa.array([turn] * len(edges), pa.int32()),
+                 pa.array(stems[edges].view(np.int64)), pa.array((leaves[starts[edges]] ^ SIGN).view(np.int64)),
+                 pa.array([leaves[starts[e]:ends[e]].tobytes() for e in edges], pa.binary())], names=names)
 
-    def walked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def walked_between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in zip(batch.column("leaves"), batch.column("others")):
-                left, right = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
-                both = np.unique(np.concatenate([left, right]))
-                forest = Forest(len(both))
-                at_left, at_right = np.searchsorted(both, left), np.searchsorted(both, right)
-                for i, j in walk_pairs(left, right, max_bits):
-                    forest.join(at_left[i], at_right[j])
-                joined = np.flatnonzero(forest.root != np.arange(len(both)))
-                if len(joined):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(both[joined].view(np.int64)), pa.array(both[forest.root[joined]].view(np.int64))],
-                        names=["bits", "other"])
-
-    near = [sum(1 << b for b in flipped) for n in range(max_bits + 1) for flipped in combinations(range(STEM_BITS), n)]
+            for turn, a, b in zip(*(batch.column(name).to_pylist() for name in ("turn", "leaves", "others"))):
+                bits, roots = joined_pairs(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), max_bits, stem_bits)
+                if len(bits):
+                    yield pa.RecordBatch.from_arrays([turned_back(bits, turn), turned_back(roots, turn)], names=["bits", "other"])
+
     partitions = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = (distinct.select("bits").repartitionByRange(partitions, "bits").sortWithinPartitions("bits")
-              .mapInArrow(blocked, "stem int, first long, leaves binary").checkpoint())
-    reached = blocks.select(F.explode(F.array(*[F.col("stem").bitwiseXOR(x) for x in near])).alias("_to"),
-                            F.col("first").alias("_first"), F.col("leaves").alias("others"), F.col("stem").alias("_from"))
-    pairs = (blocks.join(reached, (F.col("stem") == F.col("_to")) & (F.col("_from") >= F.col("stem"))
-                         & ((F.col("_from") > F.col("stem")) | (F.col("_first") >= F.col("first"))))
-             .select("leaves", "others"))
-    return pairs.repartition(partitions).mapInArrow(walked, "bits long, other long")
+    turns = [F.struct(F.lit(turn).alias("turn"), (F.shiftleft("bits", turn).bitwiseOR(F.shiftrightunsigned("bits", 64 - turn))
+                                                  if turn else F.col("bits")).alias("turned"))
+             for turn in range(0, stem_bits * (max_bits + 1), stem_bits)]
+    found = (distinct.select(F.inline(F.array(*turns))).repartitionByRange(partitions, "turn", "turned")
+             .sortWithinPartitions("turn", "turned")
+             .mapInArrow(walked, "bits long, other long, turn int, stem long, first long, leaves binary").checkpoint())
+    parts = found.where("leaves IS NOT NULL").select("turn", "stem", "first", "leaves")
+    between = (parts.join(parts.withColumnsRenamed({"first": "_first", "leaves": "others"}), ["turn", "stem"])
+               .where("first < _first").select("turn", "leaves", "others").repartition(partitions)
+               .mapInArrow(walked_between, "bits long, other long"))
+    return found.where("leaves IS NULL").select("bits", "other").unionByName(between)
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
