@@ -62,13 +62,16 @@ def entropy_levels(flat: np.ndarray) -> np.ndarray:
 
 
 def corpus_rarity(docs: DataFrame) -> np.ndarray:
-    """Ranks of the entropy levels, 0 for the rarest, from the windows of all ``docs``."""
+    """Ranks of the entropy levels, 0 for the rarest, from the windows inside each text of ``docs``."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(ENTROPY_LEVELS, np.int64)
         for batch in sliced(batches, max_bytes=_SLICE_BYTES):
-            data, _ = text_bytes(batch.column("text"))
-            if len(data) > WINDOW:
-                total += np.bincount(entropy_levels(data), minlength=ENTROPY_LEVELS)
+            data, offsets = text_bytes(batch.column("text"))
+            if len(data) >= WINDOW:
+                levels = entropy_levels(data)
+                # Windows that reach into the next text depend on how the table is split.
+                ends = np.repeat(offsets[1:], np.diff(offsets))[:len(levels)]
+                total += np.bincount(levels[np.arange(len(levels)) + WINDOW <= ends], minlength=ENTROPY_LEVELS)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(ENTROPY_LEVELS)), pa.array(total)], names=["level", "n"])
 
     rows = docs.select("text").mapInArrow(counted, "level long, n long").groupBy("level").agg(F.sum("n").alias("n")).collect()

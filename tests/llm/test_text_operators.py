@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import Counter
 from itertools import combinations
 from math import log2
@@ -100,6 +101,32 @@ def test_trie_walk_finds_every_near_pair():
     assert found == set(zip(*(x.tolist() for x in np.nonzero(near))))
 
 
+def test_simhash_links_near_fingerprints_across_blocks(spark, monkeypatch):
+    # Made-up fingerprints: chains of near ones, some of which share their first segment with very many others.
+    chance = np.random.default_rng(4)
+    base = np.concatenate([chance.integers(0, 1 << 64, 150, dtype=np.uint64),
+                           np.uint64(0xABCD << 48) | chance.integers(0, 1 << 48, 150, dtype=np.uint64)])
+    steps = [np.bitwise_or.reduce([np.uint64(1) << chance.integers(0, 64, 300).astype(np.uint64) for _ in range(n)]) for n in (1, 2, 3)]
+    marks = np.unique(np.concatenate([base, base ^ steps[0], base ^ steps[1], base ^ steps[1] ^ steps[2]]))
+    near = np.bitwise_count(marks[:, None] ^ marks[None]) <= 3
+    root = np.arange(len(marks))
+    while (root != (lower := np.where(near, root[None], len(marks)).min(axis=1))).any():
+        root = lower
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+    monkeypatch.setattr(simhash, "BLOCK_LEAVES", 20)
+    try:
+        distinct = spark.createDataFrame([(int(x),) for x in marks.view(np.int64)], "bits long")
+        links = simhash.linked_fingerprints(distinct).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    at = {int(x): i for i, x in enumerate(marks.view(np.int64))}
+    forest = simhash.Forest(len(marks))
+    for r in links:
+        assert root[at[r.bits]] == root[at[r.other]]
+        forest.join(np.array([at[r.bits]]), np.array([at[r.other]]))
+    assert (forest.root == root).all()
+
+
 def test_decontamination_forgives_substitutions_and_leaves_others(spark, odd_docs, no_docs):
     item = [f"w{i}" for i in range(20)]
     changed = [*item[:9], "other", *item[10:]]
@@ -178,6 +205,42 @@ def test_layout_classes_do_not_remove_the_article():
     assert html_text.text_lines(f"{article}<div class=comments><article>Reply</article></div>") == [("Story", True)]
 
 
+def slow_common(one, other):
+    longest = [[0] * (len(other) + 1) for _ in range(len(one) + 1)]
+    for i, a in enumerate(one):
+        for j, b in enumerate(other):
+            longest[i + 1][j + 1] = longest[i][j] + 1 if a == b else max(longest[i][j + 1], longest[i + 1][j])
+    return longest[-1][-1]
+
+
+def test_shared_lines_are_a_longest_common_subsequence():
+    chance = random.Random(2)
+    for size in [0, 1, 2, 5, 12, 40] * 40:
+        one, other = ([chance.choice("abcdefgh"[:chance.randint(1, 8)]) for _ in range(chance.randint(0, size))] for _ in range(2))
+        kept = [line for line, shared in zip(one, html_text.shared_lines(one, other)) if shared]
+        rest = iter(other)
+        assert all(line in rest for line in kept) and len(kept) == slow_common(one, other)
+
+
+def test_broken_and_very_long_pages_take_seconds():
+    # Made-up broken markup; each page has about a megabyte, so a search that starts again at every tag would take hours.
+    n = 1 << 20
+    pages = ["<a " * (n // 3), '<a "' * (n // 4), "<a '\"" * (n // 5), "<!" * (n // 2), "<div>" * (n // 5), "</i></div>" * (n // 10),
+             "<div>" * (n // 12) + "</ul>" * (n // 12), "<article>" * (n // 9), "<a<" * (n // 3), '<p class="' * (n // 10)]
+    begin = time.monotonic()
+    for page in pages:
+        assert html_text.text_lines(f"<p>Story</p>{page}")[0][0] == "Story"
+    one = [f"line {i}" for i in range(50_000)]
+    other = one[25_000:] + one[:25_000]
+    assert html_text.shared_lines(one, other).sum() == 25_000
+    assert time.monotonic() - begin < 120
+
+
+def test_references_end_where_tags_begin():
+    assert html_text.text_lines("<p>AT&#38<b>5</b>; &amp;amp; &lt;p&gt;</p>") == [("AT&5; &amp; <p>", False)]
+    assert html_text.text_lines("<p title='a>b'>One<p class=\"x>Two</p><p>Three") == [("One", False), ("Two", False), ("Three", False)]
+
+
 def test_pipeline_keeps_one_row_of_each_group_whatever_its_id(spark, tmp_path):
     chance = random.Random(9)
     one, two, three, leak = (" ".join(f"{name}{chance.randrange(10**6)}" for _ in range(60)) for name in "abcd")
@@ -198,6 +261,17 @@ def test_window_entropy_matches_counts():
         assert abs(level - -sum(n / 64 * log2(n / 64) for n in counts) / 6 * 768) <= 1.01
 
 
+def test_rarity_does_not_depend_on_how_the_table_is_split(spark):
+    chance = random.Random(6)
+    texts = ["".join(chance.choice("abcdefghijkl ") for _ in range(chance.randint(0, 200))) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert (fingerprints.corpus_rarity(docs.repartition(16)) == fingerprints.corpus_rarity(docs.coalesce(1))).all()
+    windows = [t[i:i + 64].encode() for t in texts for i in range(len(t) - 63)]
+    counts = Counter(int(fingerprints.entropy_levels(np.frombuffer(w, np.uint8))[0]) for w in windows)
+    order = sorted(range(fingerprints.ENTROPY_LEVELS), key=lambda level: (counts[level], level))
+    assert np.argsort(fingerprints.corpus_rarity(docs)).tolist() == order
+
+
 def test_fingerprints_of_edits_and_next_documents(spark, odd_docs, no_docs):
     rarity = fingerprints.corpus_rarity(odd_docs)
     got = {r.doc_id: r for r in fingerprints.fingerprint_documents(odd_docs, rarity).collect()}
