@@ -16,6 +16,7 @@ Spark combines before each shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,6 @@ RULES = (
     ("net/es/", "block"),
     ("net/fr/", "block"),
 )
-#: Levels of the tree that are told apart; whatever lies deeper is one wildcard.
-LEVELS = 4
 #: A segment varies when its parent has over so many children, and fewer URLs than this for each.
 MANY_CHILDREN, FEW_URLS = 20, 5
 #: Blocked share assumed without evidence, its weight in labelled URLs, and the least share to reject.
@@ -65,26 +64,32 @@ def path_templates(urls: DataFrame) -> DataFrame:
     """Templates of the distinct ``_known`` paths of ``urls`` (_host, _known, _labelled, _blocked).
 
     ``_known`` is a path whose segments with digits are wildcards already.
-    Each level replaces further segments where a parent's children vary.
+    Each level replaces further segments where a parent's children vary.  Below
+    a parent with few paths nothing can vary, so these are done; levels go on
+    until all paths are.
     """
     tree = (urls.groupBy("_host", "_known")
             .agg(F.count(F.lit(1)).alias("_urls"), F.sum("_labelled").alias("_labelled"), F.sum("_blocked").alias("_blocked"))
             .withColumn("_segments", F.filter(F.split("_known", "/"), lambda s: s != ""))
             .withColumn("_parent", F.lit("")).checkpoint())
-    for level in range(LEVELS):
+    for level in count():
         segment = F.get("_segments", F.lit(level))
-        children = (tree.withColumn("_segment", segment).where("_segment IS NOT NULL")
-                    .groupBy("_host", "_parent", "_segment").agg(F.sum("_urls").alias("_urls"))
-                    .groupBy("_host", "_parent").agg(F.count(F.lit(1)).alias("_children"), F.sum("_urls").alias("_all")))
-        varied = (children.where((F.col("_children") > MANY_CHILDREN) & (F.col("_all") < FEW_URLS * F.col("_children")))
-                  .select("_host", "_parent", F.lit(True).alias("_varied")))
-        tree = (tree.join(varied, ["_host", "_parent"], "left")
+        parents = (tree.where(segment.isNotNull()).groupBy("_host", "_parent", segment.alias("_segment"))
+                   .agg(F.sum("_urls").alias("_urls"), F.count(F.lit(1)).alias("_paths"))
+                   .groupBy("_host", "_parent").agg(F.count(F.lit(1)).alias("_children"), F.sum("_urls").alias("_all"),
+                                                    F.sum("_paths").alias("_paths")))
+        varied = (F.col("_children") > MANY_CHILDREN) & (F.col("_all") < FEW_URLS * F.col("_children"))
+        open_parents = parents.where(F.col("_paths") > MANY_CHILDREN).select("_host", "_parent", varied.alias("_varied"))
+        rest = F.array_join(F.slice("_segments", level + 1, F.greatest(F.size("_segments") - level, F.lit(0))), "/")
+        tree = (tree.join(open_parents, ["_host", "_parent"], "left")
                 .withColumn("_parent", F.when(segment.isNull(), F.col("_parent"))
+                            .when(F.col("_varied").isNull(), F.concat("_parent", F.lit("/"), rest))
                             .when(F.col("_varied"), F.concat("_parent", F.lit("/*")))
                             .otherwise(F.concat("_parent", F.lit("/"), segment)))
+                .withColumn("_segments", F.when(F.col("_varied").isNotNull(), F.col("_segments")).otherwise(F.array().cast("array<string>")))
                 .drop("_varied").checkpoint())
-    deeper = F.when(F.size("_segments") > LEVELS, F.lit("/**")).otherwise(F.lit(""))
-    return tree.select("_host", "_known", F.concat("_parent", deeper).alias("template"), "_labelled", "_blocked")
+        if tree.where(F.size("_segments") > level + 1).isEmpty():
+            return tree.select("_host", "_known", F.col("_parent").alias("template"), "_labelled", "_blocked")
 
 
 def judged_templates(paths: DataFrame) -> DataFrame:
