@@ -163,10 +163,18 @@ def license_statements(docs: DataFrame, templates: DataFrame, min_dice: float =
                 j -> named_struct('shared', size(array_intersect(slice(_pairs, i + 1, j - i + 1), t.pairs)),
                                   'all', size(array_distinct(slice(_pairs, i + 1, j - i + 1))) + size(t.pairs),
                                   'license', t.license, 'low', i, 'high', j + 1)))))[0]))"""
-    ranked = f"""array_sort(transform(filter({stretches}, s -> 2 * s.shared / s.all >= {min_dice!r}D),
-        s -> named_struct('order', -2 * s.shared / s.all, 'shorter', -s.shared, 'license', s.license, 'low', s.low, 'high', s.high)))"""
-    apart = f"""aggregate({ranked}, cast(array() AS array<struct<order:double,shorter:int,license:string,low:int,high:int>>),
-        (kept, s) -> if(exists(kept, k -> k.low <= s.high AND s.low <= k.high), kept, array_append(kept, s)))"""
+    placed = f"""array_sort(transform(filter({stretches}, s -> 2 * s.shared / s.all >= {min_dice!r}D),
+        s -> named_struct('low', s.low, 'high', s.high, 'order', -2 * s.shared / s.all, 'shorter', -s.shared, 'license', s.license)))"""
+    # Stretches overlap only within a run of them, so each run is settled by itself.
+    runs = f"""transform(array({placed}), found -> transform(array(aggregate(found,
+            named_struct('starts', cast(array() AS array<int>), 'at', 0, 'reach', -1),
+            (r, s) -> named_struct('starts', if(s.low > r.reach, array_append(r.starts, r.at), r.starts),
+                                   'at', r.at + 1, 'reach', greatest(r.reach, s.high)), r -> r.starts)),
+        starts -> transform(starts, (start, i) -> slice(found, start + 1, coalesce(get(starts, i + 1), size(found)) - start)))[0])[0]"""
+    apart = f"""flatten(transform({runs}, run -> aggregate(
+        array_sort(transform(run, s -> named_struct('order', s.order, 'shorter', s.shorter, 'license', s.license, 'low', s.low, 'high', s.high))),
+        cast(array() AS array<struct<order:double,shorter:int,license:string,low:int,high:int>>),
+        (kept, s) -> if(exists(kept, k -> k.low <= s.high AND s.low <= k.high), kept, array_append(kept, s)))))"""
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                         F.array_intersect(_pairs(_words(F.col("text"))), marks).alias("_marks"))
             .where(F.size("_marks") > 0)

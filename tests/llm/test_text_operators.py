@@ -177,6 +177,15 @@ def test_licences_in_paragraphs_over_lines_and_as_whole_texts(spark):
         (1, 0, "MIT"), (2, 1, "MIT"), (3, 2, "MIT"), (4, 0, "BSD-2-Clause"), (5, 0, "BSD-3-Clause"), (6, 0, "CC-BY-4.0"), (6, 0, "MIT")]
 
 
+def test_many_licences_in_one_text_take_seconds(spark):
+    n = 20_000
+    docs = spark.createDataFrame([(1, "Released under the MIT License.\nand other words beside it\n" * n)], "doc_id long, text string")
+    begin = time.monotonic()
+    found = licenses.license_statements(docs, licenses.license_templates(spark))
+    assert found.where("license = 'MIT' AND line % 2 = 0").select("line").distinct().count() == n
+    assert time.monotonic() - begin < 90
+
+
 def test_page_text_drops_furniture_and_lines_shared_with_the_nearest_page(spark):
     # Made-up pages without an article element, so that only the comparison tells their frame from their text.
     page = "<div>Our site</div><nav>menu</nav><p>Story {0} &amp; more<p class='ad'>buy</p><div>Imprint</div>"
@@ -336,3 +345,14 @@ def test_url_rules_and_learnt_templates(spark):
         3: ("x.com", "/", "com/", "allow"), 4: ("x.com", "", None, "allow"), 5: ("notnet", "/es/1", None, "allow"),
         6: ("a.net", "/es/1", "net/es/", "block"), 7: ("", "", None, "allow"), 8: ("", "", None, "allow"),
         9: ("bad.org", "/spam/77", None, "block")}
+
+
+def test_url_templates_tell_deep_branches_apart(spark):
+    deep = "http://a.org/one/two/three/four/five/"
+    good, bad = ([f"{deep}{branch}/{''.join(random.Random(f'{branch}{i}').choices('abcdefgh', k=9))}" for i in range(60)] for branch in ("good", "bad"))
+    labelled = spark.createDataFrame([(u, False) for u in good[:40]] + [(u, True) for u in bad[:40]], "url string, blocked boolean")
+    pages = spark.createDataFrame(list(enumerate(good[40:] + bad[40:])), "page_id long, url string")
+    got = urls.judge_urls(pages, labelled_urls=labelled).collect()
+    assert {(r.page_id >= 20, r.verdict, r.template) for r in got} == {
+        (False, "allow", "/one/two/three/four/five/good/*"), (True, "block", "/one/two/three/four/five/bad/*")}
+    assert urls.judge_urls(pages.limit(0)).count() == 0
