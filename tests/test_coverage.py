@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import threading
 from collections import Counter
 from itertools import product
 
@@ -167,3 +168,16 @@ def test_publication_lists_every_output(spark, sf0001, tmp_path):
     for report in {report for report, _ in manifest}:
         assert spark.read.parquet(f"{out}/{report}").count() == sum(n for (of, _), n in manifest.items() if of == report)
     assert manifest["capability_matrix", "all"] == JOBS["capability_matrix"](spark, sf0001).count() > 0
+
+
+def test_register_work_grows_with_rows_not_pairs_of_one_name(spark):
+    days = spark.range(30_000).select("id", F.lit("GEO").alias("name"), F.date_add(F.lit("2000-01-01").cast("date"), (F.col("id") % 9000).cast("int")).alias("launch"))
+    missions = days.withColumnRenamed("id", "platform_id")
+    entries = days.select(F.col("id").alias("entry_id"), F.col("name").alias("title"), F.date_add("launch", 1).alias("launch"))
+    limit = threading.Timer(45, spark.sparkContext.cancelAllJobs)  # all 900 million pairs take far longer
+    limit.start()
+    try:
+        found = register.check_register(missions, entries).groupBy("candidates", "days", "verified").count().collect()
+    finally:
+        limit.cancel()
+    assert Counter(map(tuple, found)) == Counter([(30_000, 0, True, 29_996), (30_000, 1, True, 4)])
