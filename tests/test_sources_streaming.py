@@ -1,6 +1,7 @@
 """Envelopes, report fetching, snapshots, sinks and incremental key-date tables."""
 
 import json
+import pickle
 from collections import Counter
 import random
 import tempfile
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from orbitline.plans.key_dates import first_dates
 from orbitline.sources.catalog import Catalog, table_schema
 from orbitline.sources.envelope import parse_catalog_report, parse_envelope
-from orbitline.sources.http_reports import read_reports
+from orbitline.sources.http_reports import ReportReader, read_reports
 from orbitline.sources.sinks import write_partitioned, write_report
 from orbitline.sources.snapshot import load_snapshot, read_snapshot_table
 from orbitline.streaming.key_dates import append_corrections, corrected_key_dates, first_streamed_dates, stream_key_dates
@@ -181,3 +182,12 @@ def test_checkpoint_folder_when_unset():
     assert checkpoint_dir(local) == local.sparkContext.dir
     with pytest.raises(RuntimeError):
         checkpoint_dir(_Session("spark://cluster:7077"))
+
+
+def test_tasks_share_out_many_urls_and_get_only_their_own():
+    urls = [f"https://example.org/report?page={i}" for i in range(10_000)]
+    reader = ReportReader({"urls": "\n".join(urls), "reports": "\n".join(["r"] * len(urls))})
+    parts = reader.partitions()
+    assert [url for part in parts for _, url in part.endpoints] == urls and len(parts) < 400
+    assert len(pickle.dumps(reader)) < 1000
+    assert len(ReportReader({"urls": "\n".join(urls[:19]), "reports": "\n".join("r" * 19)}).partitions()) == 19
