@@ -1,16 +1,18 @@
-"""Main text of web pages, by markup and by comparison with the nearest page of the host.
+"""Main text of web pages, by comparison with the nearest page of the host and by markup.
 
-A page becomes a list of text lines, one per block.  Lines inside menus,
-headers, footers, sidebars, notices, adverts, forms and reader comments are
-dropped by their markup.  What is left outside an ``article`` or ``main``
-element may still be page furniture: each page is paired with the page whose
-URL path is nearest within its host, the two lists of lines are aligned by
-their longest common subsequence, and lines that both pages share are deleted.
-Lines inside an article stay, since copies of one article share all of them.
+A page becomes a list of text lines, one per block, menus and other furniture
+included.  Each page is paired with the page whose URL path is nearest within
+its host, the two lists of lines are aligned by their longest common
+subsequence, and lines that both pages share are deleted.  Markup then settles
+what one other page cannot tell: lines inside an article stay, since copies of
+one article share all of them, and lines inside menus, headers, footers,
+sidebars, notices, adverts, forms and reader comments go, since many of them
+stand on one page only.
 
 Pages are ordered by host and path in ranges of bounded size, so a host with
-a large share of all pages is spread over many tasks.  Only pages that hold
-text outside an article are compared; the others never leave their task.
+a large share of all pages is spread over many tasks.  Pages are read twice:
+to find each one's nearest page, only hashes of lines are kept, so that texts
+are moved once.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Generator, Iterator
+from hashlib import blake2b
 from html import unescape
 from math import isqrt
 
@@ -27,7 +30,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ranking import rank_rows
-from ..session import checkpoint_dir
 from .urls import url_host, url_path
 
 #: Elements whose text is never part of the article.
@@ -51,6 +53,8 @@ _NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|
 _WORD = re.compile(r"[a-z]+")
 #: Places of a line in a page beyond which its bits are kept, not made again for each row of an alignment.
 FREQUENT = 16
+#: Where a line of a page stands: in page furniture, in an article, or outside both.
+MARKED, INSIDE, OUTSIDE = "mio"
 #: Words that may stand beside them in a name, as in ``site-footer``; ``has-sidebar`` names the layout around one.
 PLAIN = frozenset("area articles bar block bottom box button buttons container form global item items left link links list main "
                   "posts primary right secondary section site slot text top unit wrap wrapper".split())
@@ -97,13 +101,13 @@ def next_tag(tags: Generator[tuple[int, int, bool, str, str], int | None, None],
         return None
 
 
-def text_lines(html: str, kept: frozenset[int] = frozenset()) -> list[tuple[str, bool]]:
-    """The lines of a page outside its furniture, and whether each is inside an article.
+def page_lines(html: str, kept: frozenset[int] = frozenset()) -> list[tuple[str, str]]:
+    """All lines of a page, each with ``MARKED``, ``INSIDE`` or ``OUTSIDE``.
 
     Elements whose tags begin at the places ``kept`` are no furniture.  When
     all articles of a page lie in furniture, the elements around them are kept.
     """
-    lines: list[tuple[str, bool]] = []
+    lines: list[tuple[str, str]] = []
     parts: list[str] = []
     stack: list[tuple[str, bool, bool, int]] = []  # element, whether text around it is dropped, or in an article, its place
     around: set[int] = set()
@@ -115,14 +119,13 @@ def text_lines(html: str, kept: frozenset[int] = frozenset()) -> list[tuple[str,
         if parts:
             line = " ".join("".join(parts).split())
             if line:
-                lines.append((line, inside))
+                lines.append((line, MARKED if dropped else INSIDE if inside else OUTSIDE))
             parts.clear()
 
     tags = find_tags(html)
     while found := next_tag(tags, onward):
         start, end, closing, name, attributes = found
-        if not dropped:
-            parts.append(unescape(html[at:start]))  # a reference ends where a tag begins
+        parts.append(unescape(html[at:start]))  # a reference ends where a tag begins
         at, onward = end, None
         if not name:
             continue
@@ -159,10 +162,14 @@ def text_lines(html: str, kept: frozenset[int] = frozenset()) -> list[tuple[str,
             dropped = dropped or start not in kept and (
                 name in DROPPED or (name == "header" and not inside)
                 or (name not in ("html", "body", *MAIN) and _is_furniture(attributes)))
-    if not dropped:
-        parts.append(unescape(html[at:]))
+    parts.append(unescape(html[at:]))
     end_line()
-    return text_lines(html, frozenset(around)) if around and not shown and not kept else lines
+    return page_lines(html, frozenset(around)) if around and not shown and not kept else lines
+
+
+def text_lines(html: str) -> list[tuple[str, bool]]:
+    """The lines of a page outside its furniture, and whether each is inside an article."""
+    return [(line, kind == INSIDE) for line, kind in page_lines(html) if kind != MARKED]
 
 
 def with_bits(places: list[int], width: int) -> int:
@@ -173,7 +180,7 @@ def with_bits(places: list[int], width: int) -> int:
     return int.from_bytes(raw, "little")
 
 
-def shared_lines(one: list[str], other: list[str]) -> np.ndarray:
+def shared_lines(one: list, other: list) -> np.ndarray:
     """Which lines of ``one`` lie on a longest common subsequence with ``other``.
 
     Common ends and lines that only one page has are set aside first.  The rest
@@ -191,7 +198,7 @@ def shared_lines(one: list[str], other: list[str]) -> np.ndarray:
     shared[:low] = shared[len(one) - tail:] = True
     both = set(one[low:len(one) - tail]) & set(other[low:len(other) - tail])
     rows = [i for i in range(low, len(one) - tail) if one[i] in both]
-    places: dict[str, list[int]] = defaultdict(list)
+    places: dict[object, list[int]] = defaultdict(list)
     columns = [line for line in other[low:len(other) - tail] if line in both]
     for at, line in enumerate(columns):
         places[line].append(at)
@@ -225,68 +232,66 @@ def shared_lines(one: list[str], other: list[str]) -> np.ndarray:
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and ``text`` of every row of ``pages`` (page_id, url, html).
+    """``page_id``, ``url``, ``text`` and ``n_shared`` of every row of ``pages`` (page_id, url, html).
 
     Blocks are joined by line feeds, and white space inside one is a single
-    blank.  Null and empty pages give an empty text.  A page that is alone on
-    its host has nothing to be compared with and keeps its lines.
+    blank.  Null and empty pages give an empty text.  ``n_shared`` counts the
+    lines that were deleted because the nearest page has them too.  A page that
+    is alone on its host has nothing to be compared with: only markup tells its
+    furniture.
     """
-    checkpoint_dir(pages.sparkSession)
-    lines_type = "array<struct<line:string,inside:boolean>>"
-
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("line", pa.string()), ("inside", pa.bool_())]))
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                pages_lines = [text_lines(html or "") for html in part.column("html").to_pylist()]
-                clear = [all(inside for _, inside in lines) for lines in pages_lines]
+                found = [page_lines(html or "") for html in part.column("html").to_pylist()]
+                own = ("\n".join(line for line, kind in lines if kind != MARKED) for lines in found)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("page_id"), part.column("url"),
-                     pa.array(["\n".join(line for line, _ in lines) if c else None for lines, c in zip(pages_lines, clear)], pa.string()),
-                     pa.array([None if c else [{"line": x, "inside": y} for x, y in lines] for lines, c in zip(pages_lines, clear)], kind)],
-                    names=["page_id", "url", "text", "lines"])
+                     pa.array(["\n".join(line for line, _ in lines) for lines in found], pa.string()),
+                     pa.array(["".join(kind for _, kind in lines) for lines in found], pa.string()),
+                     pa.array([blake2b(text.encode(), digest_size=16).digest() for text in own], pa.binary())],
+                    names=["page_id", "url", "lines", "kinds", "_content"])
 
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, counts = [], []
+            for lines, kinds, keys, other in zip(*(batch.column(name).to_pylist() for name in ("lines", "kinds", "keys", "other"))):
+                shared = shared_lines(keys, other or [])
+                texts.append("\n".join(line for line, kind, s in zip(lines.split("\n"), kinds, shared)
+                                       if kind == INSIDE or kind == OUTSIDE and not s))
+                counts.append(sum(kind != INSIDE and bool(s) for kind, s in zip(kinds, shared)))
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
+                                              pa.array(counts, pa.int64())], names=["page_id", "url", "text", "n_shared"])
+
+    keys = F.transform(F.filter(F.split("lines", "\n"), lambda line: line != ""), lambda line: F.xxhash64(line))
     read = (pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
-            .mapInArrow(parsed, f"page_id long, url string, text string, lines {lines_type}").checkpoint())
-    whole = read.where("lines IS NULL").select("page_id", "url", "text")
-    mixed = read.where("lines IS NOT NULL").drop("text")
-    if mixed.isEmpty():
-        return whole
-    return whole.unionByName(without_shared_lines(mixed))
+            .mapInArrow(parsed, "page_id long, url string, lines string, kinds string, _content binary")
+            .withColumn("_host", url_host(F.col("url"))))
+    nearest = nearest_pages(read.select("_host", "_content", url_path(F.col("url")).alias("_path"), keys.alias("keys")))
+    return (read.join(nearest, ["_host", "_content"], "left").select("page_id", "url", "lines", "kinds", keys.alias("keys"), "other")
+            .mapInArrow(compared, "page_id long, url string, text string, n_shared long"))
 
 
-def without_shared_lines(mixed: DataFrame) -> DataFrame:
-    """Compare each page's lines with those of its nearest page, and join what is left.
+def nearest_pages(pages: DataFrame) -> DataFrame:
+    """For each ``_host`` and ``_content`` of ``pages``, the ``keys`` of the nearest page as ``other``.
 
-    Pages of a host with equal lines count as one, at the first of their
+    Pages of a host with equal content count as one, at the first of their
     paths, so a page is never compared with its own copy.  Of the pages before
     and after it in path order, the one whose path shares the longer beginning
     with its own is nearest; the one before wins ties.
     """
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = []
-            for lines, other in zip(batch.column("lines").to_pylist(), batch.column("other").to_pylist()):
-                shared = shared_lines([x["line"] for x in lines], other or [])
-                texts.append("\n".join(x["line"] for x, s in zip(lines, shared) if x["inside"] or not s))
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
-                                             names=["page_id", "url", "text"])
-
-    placed = mixed.select("page_id", "url", "lines", url_host(F.col("url")).alias("_host"), url_path(F.col("url")).alias("_path"),
-                          F.sha2(F.to_json("lines.line"), 256).alias("_content"))
-    distinct = placed.groupBy("_host", "_content").agg(F.min("_path").alias("_path"))
-    order = rank_rows(distinct, [F.col("_host"), F.col("_path"), F.col("_content")], rank_col="_place").checkpoint()
+    distinct = (pages.groupBy("_host", "_content").agg(F.min(F.struct("_path", "keys")).alias("_first"))
+                .select("_host", "_content", "_first.*"))
+    order = rank_rows(distinct, [F.col("_host"), F.col("_path"), F.col("_content")], rank_col="_place")
     beside = order.select(F.explode(F.array(F.col("_place") - 1, F.col("_place") + 1)).alias("_place"), F.col("_place").alias("_other_place"),
-                          F.col("_content").alias("_other"), F.col("_host").alias("_other_host"), F.col("_path").alias("_other_path"))
+                          F.col("_host").alias("_other_host"), F.col("_path").alias("_other_path"))
     common = F.expr("""aggregate(sequence(1, greatest(least(length(_path), length(_other_path)), 1)), 0,
                        (n, i) -> if(n = i - 1 and substring(_path, i, 1) = substring(_other_path, i, 1), i, n))""")
-    nearest = (order.join(beside, "_place").where("_host = _other_host")
-               .groupBy("_host", "_content").agg(F.max_by("_other", F.struct(common, -F.col("_other_place"))).alias("_other")))
-    others = (placed.select("_host", F.col("_content").alias("_other"), F.col("lines.line").alias("other"))
-              .dropDuplicates(["_host", "_other"]))
-    return (placed.join(nearest, ["_host", "_content"], "left").join(others, ["_host", "_other"], "left")
-            .select("page_id", "url", "lines", "other").mapInArrow(compared, "page_id long, url string, text string"))
+    nearest = (order.drop("keys").join(beside, "_place").where("_host = _other_host")
+               .groupBy("_host", "_content").agg(F.max_by("_other_place", F.struct(common, -F.col("_other_place"))).alias("_other_place")))
+    others = order.select(F.col("_place").alias("_other_place"), F.col("keys").alias("other"))
+    return nearest.join(others, "_other_place").drop("_other_place")
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

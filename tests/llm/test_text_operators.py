@@ -195,6 +195,16 @@ def test_page_text_drops_furniture_and_lines_shared_with_the_nearest_page(spark)
     assert got == {0: "Story 0 & more", 1: "Story 1 & more", 2: "Story 2 & more", 10: "", 11: "T\na b", 12: "alone"}
 
 
+def test_every_page_is_compared_with_its_nearest_whole(spark):
+    # Made-up pages: the first two hold no text outside their articles, and only the third leaves the imprint unmarked.
+    article = "<nav><p>Home<p>{0}</nav><article><p>Story {0}<p>Same</article>"
+    rows = [(1, "http://a.example/x/1", article.format(1)), (2, "http://a.example/x/2", article.format(2) + "<footer>Imprint</footer>"),
+            (3, "http://a.example/x/3", "<p>Story 3</p><div>Imprint</div>"), (4, "http://b.example/", article.format(4))]
+    got = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id, r.text, r.n_shared) for r in got) == [
+        (1, "Story 1\nSame", 1), (2, "Story 2\nSame", 1), (3, "Story 3", 1), (4, "Story 4\nSame", 0)]
+
+
 def test_page_text_survives_copies_of_the_page(spark):
     # Made-up pages: two copies at neighbouring paths, a page stored twice, and one that is alone with its copy.
     page = "<div>Our site</div><p>Story {0}</p>"
