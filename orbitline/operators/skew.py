@@ -1,4 +1,4 @@
-"""Joining a table in which one key may hold a large share of all rows."""
+"""Dealing rows to tasks: by the size of a table, and where one key may hold a large share of all rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,18 @@ from pyspark.sql import functions as F
 
 #: Rows of one key that a task joins; a key with more is dealt to several tasks.
 SLICE_ROWS = 1_000_000
+#: Rows of a stored table for each task that joins or reduces them.
+TASK_ROWS = 100_000
+
+
+def tasks_for(table: DataFrame) -> int:
+    """How many tasks to deal the rows of a stored table to, so that none needs more memory as the table grows.
+
+    Shuffles are otherwise sized by their compressed bytes, and rows that
+    compress well take many times that in a task.  Counting the rows of Parquet
+    files reads no columns.
+    """
+    return table.count() // TASK_ROWS + 1
 
 
 def join_in_slices(few: DataFrame, many: DataFrame, key: str, slice_rows: int = SLICE_ROWS) -> DataFrame:

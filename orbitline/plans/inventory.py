@@ -19,6 +19,7 @@ from ..functions.labels import (ELEMENT_SUPPLIER, PLATFORM_OWNER, SYSTEM_OWNER,
 from ..functions.text import literal_unquoted, na_text
 from ..operators.aggregate import CHUNK_WIDTH, concat_in_order
 from ..operators.reshape import slot_value, split_slots
+from ..operators.skew import tasks_for
 from ..sources.catalog import Catalog
 from ..session import scratch_path
 from ..sources.sinks import write_partitioned
@@ -237,15 +238,19 @@ def date_conflicts(entities: DataFrame, dates: DataFrame, id_col: str, level: st
     ``entities`` holds ``entity_id`` and ``acronym``.  Rows are reduced to
     distinct texts first, so an entity with very many revisions compares only
     those.  ``in_use`` marks the text of the first row, if it holds a date.
+    Both steps are dealt to more tasks as ``dates`` grows.
     """
-    texts = (dates.filter(not_in_keep_null("date_type", [COMMENT])).join(entities, "entity_id", "left_semi")
-             .groupBy("entity_id", F.coalesce("date_type", F.lit(LAUNCH)).alias("date_type"), F.col("date").alias("date_text"))
+    tasks = tasks_for(dates)
+    texts = (dates.filter(not_in_keep_null("date_type", [COMMENT]))
+             .select("entity_id", F.coalesce("date_type", F.lit(LAUNCH)).alias("date_type"), F.col("date").alias("date_text"), id_col)
+             .repartition(tasks, "entity_id", "date_type", "date_text").groupBy("entity_id", "date_type", "date_text")
              .agg(F.count_distinct(id_col).alias("rows"), F.min(id_col).alias("first_id"))
+             .repartition(tasks, "entity_id").join(entities.repartition(tasks, "entity_id"), "entity_id")
              .withColumn("date", parse_key_date("date_text")))
     per_type = Window.partitionBy("entity_id", "date_type")
     return (texts.withColumn("_differ", F.min("date").over(per_type) != F.max("date").over(per_type))
             .withColumn("in_use", F.col("first_id") == F.min("first_id").over(per_type))
-            .filter(F.col("_differ") & F.col("date").isNotNull()).join(entities, "entity_id")
+            .filter(F.col("_differ") & F.col("date").isNotNull())
             .select(F.lit(level).alias("level"), "entity_id", "acronym", "date_type", "date_text", "date", "rows", "in_use"))
 
 

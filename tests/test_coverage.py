@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orbitline import config
 from orbitline.jobs import JOBS
+from orbitline.operators import skew
 from orbitline.plans import capability, changes, country, coverage, inventory, publish, register, spelling, timeline
 from orbitline.sources.catalog import Catalog
 
@@ -93,6 +94,15 @@ def test_date_conflicts_return_the_rows_that_prove_them(spark):
                    (2, "01-01-2001", 1, False), (2, "01-01-2002", 1, False)}
 
 
+def test_date_conflicts_are_dealt_to_more_tasks_as_dates_grow(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 100)
+    entities = spark.range(500).select(F.col("id").alias("entity_id"), F.lit("A").alias("acronym"))
+    dates = spark.range(1000).select(F.col("id").alias("date_id"), (F.col("id") % 500).alias("entity_id"), F.lit("Date Launched").alias("date_type"),
+                                     F.when(F.col("id") < 500, "01-01-2001").otherwise("01-01-2002").alias("date"))
+    sizes = [r["count"] for r in inventory.date_conflicts(entities, dates, "date_id", "x").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 250
+
+
 def test_totals_count_platforms_not_cells(spark, sf0001):
     cat = Catalog(spark, sf0001)
     got = {tuple(r[:3]): r.platforms for r in country.totals(cat.platforms, cat.platform_dates).collect()}
