@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions.dates import covered_years
 from ..functions.labels import is_owner_affiliation, owner_label
+from ..operators.skew import tasks_for
 from ..sources.catalog import Catalog
 from .key_dates import latest_lifetimes, lifetimes
 from .timeline import carriers, chart_list, lifetimes_by_sensor, merged_lifetimes
@@ -95,13 +96,13 @@ def withdrawal_impact(lifetimes_df: DataFrame, owners: DataFrame,
 
     ``owners`` has distinct ``sensor``, ``platform`` and ``owner_name``.
     Platforms are counted per orbit first; an orbit is lost where an owner
-    holds as many platforms as there are.
+    holds as many platforms as there are.  Owners are joined to lifetimes, not
+    to each of their years.
     """
-    cells = lifetimes_df.select("sensor", "platform", "orbit_code", F.explode(
-        covered_years("launch_date", "eol_date", *window)).alias("year"))
-    held = cells.groupBy("sensor", "year", "orbit_code").agg(F.count(F.lit(1)).alias("_held"))
+    year = F.explode(covered_years("launch_date", "eol_date", *window)).alias("year")
+    held = lifetimes_df.select("sensor", "orbit_code", year).groupBy("sensor", "year", "orbit_code").agg(F.count(F.lit(1)).alias("_held"))
     whole = held.groupBy("sensor", "year").agg(F.sum("_held").alias("platforms"), F.count(F.lit(1)).alias("orbits"))
-    own = (cells.join(owners, ["sensor", "platform"]).groupBy("sensor", "year", "owner_name", "orbit_code")
+    own = (lifetimes_df.join(owners, ["sensor", "platform"]).select("sensor", "owner_name", "orbit_code", year).groupBy("sensor", "year", "owner_name", "orbit_code")
            .agg(F.count(F.lit(1)).alias("_own")))
     return (own.join(held, ["sensor", "year", "orbit_code"]).groupBy("sensor", "year", "owner_name")
             .agg(F.sum("_own").alias("lost"), F.count_if(F.col("_own") == F.col("_held")).alias("orbits_lost"))
@@ -114,9 +115,12 @@ def owner_withdrawal_impact(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """For each owning agency, what every sensor class would lose in each year without its satellites."""
     cat = Catalog(spark, catalog_dir)
     carried = carriers(cat)
-    owners = (carried.select("sensor", "platform_id", F.col("platform_acronym").alias("platform"))
-              .join(cat.platform_orgs.filter(is_owner_affiliation()).select("platform_id", owner_label().alias("owner_name")), "platform_id")
-              .filter(F.col("owner_name").isNotNull()).select("sensor", "platform", "owner_name").distinct())
+    tasks = tasks_for(cat.platform_orgs)
+    labels = (cat.platform_orgs.filter(is_owner_affiliation()).select("platform_id", owner_label().alias("owner_name"))
+              .filter(F.col("owner_name").isNotNull()))
+    owners = (carried.select("sensor", "platform_id", F.col("platform_acronym").alias("platform")).repartition(tasks, "platform_id")
+              .join(labels.repartition(tasks, "platform_id").hint("merge"), "platform_id")  # not broadcast: small in files only
+              .select("sensor", "platform", "owner_name").distinct())
     return withdrawal_impact(merged_lifetimes(carried, cat.platform_dates), owners)
 
 

@@ -160,6 +160,18 @@ def test_withdrawal_takes_shared_platforms_along(spark):
         ("S", 2024, "X", 3, 2, 2, 1, False), ("S", 2024, "Y", 3, 2, 2, 1, False), ("T", 2024, "X", 1, 1, 1, 1, True)])
 
 
+def test_lifetimes_are_joined_by_more_tasks_as_dates_grow(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 100)
+    carried = spark.range(500).select(F.col("id").alias("platform_id"), F.concat(F.lit("P"), "id").alias("platform_acronym"), F.lit("a").alias("orbit_code"),
+                                      F.lit("a").alias("sun_sync_code"), F.lit(None).cast("double").alias("longitude"), F.lit("S").alias("sensor"))
+    kinds = F.when(F.col("id") < 500, "Date Launched").otherwise("Date End of Life (EOL)")
+    dates = spark.range(1000).select(F.col("id").alias("platform_date_id"), (F.col("id") % 500).alias("platform_id"), kinds.alias("date_type"),
+                                     F.when(F.col("id") < 500, "01-01-2024").otherwise("02-01-2024").alias("date"))
+    lives = timeline.merged_lifetimes(carried, dates)
+    assert lives.count() == 500
+    assert lives._jdf.queryExecution().executedPlan().toString().count(", 11), REPARTITION_BY_NUM") >= 2
+
+
 def test_register_entry_launched_closest_is_taken(spark):
     day = dt.date(2020, 3, 1)
     missions = spark.createDataFrame([(1, "Polar-1", day), (2, "POLAR 1", None), (3, "Étoile 2", day), (4, "--", day), (5, None, day)],
