@@ -48,16 +48,17 @@ def _listed(values: Column) -> Column:
     return F.nullif(F.array_join(values, ", "), F.lit(""))
 
 
-def matrix_platforms(cat: Catalog) -> DataFrame:
-    """The platforms that the capability matrix describes."""
-    return (coordination_platforms(cat, require_acronym=False)
+def matrix_platforms(cat: Catalog, ids: DataFrame | None = None) -> DataFrame:
+    """The platforms that the capability matrix describes; ``ids`` as in ``coordination_platforms``."""
+    return (coordination_platforms(cat, require_acronym=False, ids=ids)
             .filter(not_in_keep_null("platform_life_cycle_phase", config.INACTIVE_PHASES)))
 
 
-def satellite_rows(cat: Catalog, slots: int) -> DataFrame:
+def satellite_rows(cat: Catalog, slots: int, ids: DataFrame | None = None) -> DataFrame:
     """Per in-scope platform: descriptive fields, parsed slots and sensor classes."""
-    plats = matrix_platforms(cat)
-    s = coverage_slots(F.col("platform_deployment_plans"), slots)
+    # A column of their own, as Spark would parse the text anew for each field taken from it.
+    plats = matrix_platforms(cat, ids).withColumn("_slots", coverage_slots(F.col("platform_deployment_plans"), slots))
+    s = F.col("_slots")
     base = plats.select(
         "platform_id", strip_name_suffix("platform_name").alias("satellite"), "platform_acronym",
         na_text(literal_display("country_names")).alias("countries"),
@@ -93,13 +94,13 @@ def satellite_rows(cat: Catalog, slots: int) -> DataFrame:
             .join(instruments, "platform_id", "left"))
 
 
-def satellites(cat: Catalog, slots: int = 5) -> DataFrame:
+def satellites(cat: Catalog, slots: int = 5, ids: DataFrame | None = None) -> DataFrame:
     """One row per satellite name, with the sensor classes of all its platforms in ``classes``.
 
     ``sensors`` lists the acronyms of its instruments that have neither failed
     nor degraded, in the order they are first seen.
     """
-    rows = satellite_rows(cat, slots)
+    rows = satellite_rows(cat, slots, ids)
 
     def collected(col: str) -> Column:
         return _ordered_distinct(F.collect_list(F.struct(F.col("platform_id").alias("o"),
@@ -123,8 +124,8 @@ def satellites(cat: Catalog, slots: int = 5) -> DataFrame:
         F.array_distinct(F.flatten(F.collect_list("classes"))).alias("classes"))
 
 
-def matrix(cat: Catalog, slots: int = 5, marks: list[str] = config.SENSOR_CLASSES) -> DataFrame:
-    return satellites(cat, slots).select(
+def matrix(cat: Catalog, slots: int = 5, marks: list[str] = config.SENSOR_CLASSES, ids: DataFrame | None = None) -> DataFrame:
+    return satellites(cat, slots, ids).select(
         "satellite", "platform_acronym", "countries", "agencies", "sensors", "instrument_types", "orbit", "launch_dates",
         "end_of_life", "usable", "usable_by", *presence_marks(F.col("classes"), marks, MARK_COLUMNS[:len(marks)]))
 

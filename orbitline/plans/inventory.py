@@ -21,7 +21,7 @@ from ..operators.aggregate import CHUNK_WIDTH, concat_in_order
 from ..operators.reshape import slot_value, split_slots
 from ..operators.skew import tasks_for
 from ..sources.catalog import Catalog
-from ..session import scratch_path
+from ..session import checkpoint_dir, scratch_path
 from ..sources.sinks import write_partitioned
 from .catalog import not_in_keep_null
 from .key_dates import exclude_pairs
@@ -160,7 +160,7 @@ def instrument_records(elements: DataFrame, plans: DataFrame, element_orgs: Data
               own.filter(F.col("sensing_element_acronym").isin(*acronyms)).join(plans, "sensing_element_id", "left"))
     # Instrument plan keys are matched as written: unlike the platform plan
     # text, a key padded with blanks names no attribute.
-    slots = split_slots(F.col("sensing_element_deployment_plans"), 3, ": ")
+    listed = listed.withColumn("_slots", split_slots(F.col("sensing_element_deployment_plans"), 3, ": "))
     suppliers = (element_orgs.filter(F.col("poh_affiliation_type") == ELEMENT_SUPPLIER)
                  .select("sensing_element_id", org_long_path().alias("organizations")))
     hosts = bridge.select("sensing_element_id", "platform_id")
@@ -168,7 +168,7 @@ def instrument_records(elements: DataFrame, plans: DataFrame, element_orgs: Data
         "sensing_element_id", "sensing_element_name", "sensing_element_acronym", "sensing_element_type",
         "sensing_element_description", "sensing_element_life_cycle_phase",
         literal_unquoted("country_names").alias("country"),
-        *[slot_value(slots, key).alias(name) for name, key in config.STATUS_KEYS])
+        *[slot_value("_slots", key).alias(name) for name, key in config.STATUS_KEYS])
         .join(suppliers, "sensing_element_id", "left").join(hosts, "sensing_element_id", "left"))
 
 
@@ -277,8 +277,14 @@ def inventory_date_conflicts(spark: SparkSession, catalog_dir: str) -> DataFrame
             cat.platform_dates.withColumnRenamed("platform_id", "entity_id"), "platform_date_id", "platform"))
 
 
-def partner_platforms(cat: Catalog, system_exclusions: list[tuple[str, str]],
-                      platform_exclusions: list[tuple[str, str]], acronyms: list[str] | None) -> DataFrame:
+def partner_links(cat: Catalog) -> DataFrame:
+    """Ids of the partner networks' systems and their platforms, each pair once."""
+    systems, _ = partner_members(cat)
+    return cat.system_platforms.select("system_id", "platform_id").distinct().join(systems, "system_id", "left_semi")
+
+
+def partner_platforms(cat: Catalog, system_exclusions: list[tuple[str, str]], platform_exclusions: list[tuple[str, str]],
+                      acronyms: list[str] | None, links: DataFrame | None = None) -> DataFrame:
     """Partner platforms with status attributes, instrument overrides and system fallbacks.
 
     Steps: attach platforms, first key dates (hand-listed wrong dates
@@ -286,19 +292,23 @@ def partner_platforms(cat: Catalog, system_exclusions: list[tuple[str, str]],
     and retired platforms and the hand-listed ones; let a listed instrument's
     values replace the platform's (nulls included) except dates; finally
     fill missing country, organisations, phase, description and web page from
-    the system.
+    the system.  ``links`` gives the ``partner_links``, which several of these
+    steps read, where a run has them already.
     """
-    systems = partner_systems(cat, system_exclusions).select(
+    if links is None:
+        checkpoint_dir(cat.spark)
+        links = partner_links(cat).checkpoint()
+    system_pages = web_pages(cat.system_docs, "system_id", "system_document_id", config.SYSTEM_WEB_PAGE)
+    systems = partner_systems(cat, system_exclusions).join(system_pages, "system_id", "left").select(
         "network_acronym", "system_id",
         F.concat(F.coalesce("system_name", F.lit("NA")), F.lit(" ("),
                  F.coalesce("system_acronym", F.lit("NA")), F.lit(")")).alias("system"),
         F.col("system_description").alias("s_description"),
         F.col("system_life_cycle_phase").alias("s_phase"), F.col("country").alias("s_country"),
         F.col("organizations").alias("s_organizations"),
-        F.col("launch_text").alias("system_launch_date"), F.col("eol_text").alias("system_end_of_life"))
-    links = cat.system_platforms.select("system_id", "platform_id").distinct()
-    linked_ids = links.join(systems.select("system_id"), "system_id", "left_semi").select("platform_id")
-    dates = exclude_pairs(cat.platform_dates.join(linked_ids, "platform_id", "left_semi"),
+        F.col("launch_text").alias("system_launch_date"), F.col("eol_text").alias("system_end_of_life"),
+        F.col("website").alias("s_website"))
+    dates = exclude_pairs(cat.platform_dates.join(links, "platform_id", "left_semi"),
                           cat.platforms, platform_exclusions, "platform_id", "platform_acronym")
     dated = first_date_texts(dates, "platform_id", "platform_date_id").select(
         "platform_id", F.coalesce("launch_text", "foc_text").alias("launch_date"),
@@ -306,15 +316,13 @@ def partner_platforms(cat: Catalog, system_exclusions: list[tuple[str, str]],
     owners = concat_in_order(cat.platform_orgs.filter(F.col("poh_affiliation_type") == PLATFORM_OWNER),
                              ["platform_id"], "platform_poh_id",
                              na_text(level_label("level_3_name", "level_3_short_name")), "organizations")
-    slots = partner_slots(F.col("platform_deployment_plans"))
-    plats = cat.platforms.select(
+    # A column of their own, as Spark would parse the text anew for each attribute.
+    plats = cat.platforms.withColumn("_slots", partner_slots(F.col("platform_deployment_plans"))).select(
         "platform_id", "platform_name", "platform_acronym", "platform_type", "platform_description",
         "platform_life_cycle_phase", literal_unquoted("country_names").alias("country"),
-        *status_attribute_columns(slots))
-    system_pages = web_pages(cat.system_docs, "system_id", "system_document_id", config.SYSTEM_WEB_PAGE)
+        *status_attribute_columns("_slots"))
     pages = web_pages(cat.platform_docs, "platform_id", "platform_document_id", config.PLATFORM_WEB_PAGE)
     rows = (listed_platforms(systems.join(links, "system_id", "left").join(plats, "platform_id", "left"))
-            .join(system_pages.withColumnRenamed("website", "s_website"), "system_id", "left")
             .join(pages, "platform_id", "left").join(dated, "platform_id", "left").join(owners, "platform_id", "left"))
 
     records = instrument_records(cat.elements, cat.element_partner_plans, cat.element_orgs, cat.platform_elements, acronyms) \
@@ -367,8 +375,10 @@ MISSION_COLUMNS = [
 
 
 def missions(cat: Catalog) -> DataFrame:
-    rows = partner_platforms(cat, config.SYSTEM_DATE_EXCLUSIONS, config.PLATFORM_DATE_EXCLUSIONS, None)
-    lists = instrument_lists(cat.elements, cat.platform_elements)
+    checkpoint_dir(cat.spark)
+    links = partner_links(cat).checkpoint()
+    rows = partner_platforms(cat, config.SYSTEM_DATE_EXCLUSIONS, config.PLATFORM_DATE_EXCLUSIONS, None, links)
+    lists = instrument_lists(cat.elements, cat.platform_elements.join(links, "platform_id", "left_semi"))
     out = rows.join(lists, "platform_id", "left").filter(F.col("network_acronym").isNotNull())
     blanks = {c: F.lit(None).cast("string") for c in MISSION_COLUMNS[:4]}
     return out.withColumns(blanks).select("network_acronym", *MISSION_COLUMNS)

@@ -34,17 +34,8 @@ from .platforms import sensor_class_array
 from ..functions.labels import is_owner_affiliation
 
 
-def coordination_platforms(cat: Catalog, network: str = config.COORDINATION_GROUP,
-                           require_acronym: bool = True) -> DataFrame:
-    """Platforms the coverage charts may show.
-
-    A platform qualifies when it has an acronym, belongs to a satellite
-    system of the coordination group, has an owner (any affiliation but
-    operator), has no instruments or at least one not failed or degraded
-    (an unknown instrument counts as kept), and its plan text names the group.
-    This is settled on ids alone; the rows with their long texts are joined
-    last, by more tasks as the catalog grows.
-    """
+def coordination_ids(cat: Catalog, network: str = config.COORDINATION_GROUP, require_acronym: bool = False) -> DataFrame:
+    """Ids of the platforms that ``coordination_platforms`` returns."""
     nets = cat.networks.filter(F.col("network_acronym") == network).select("network_id")
     systems = (cat.network_systems.join(nets, "network_id", "left_semi").select("system_id")
                .join(satellite_systems(cat).select("system_id"), "system_id", "left_semi"))
@@ -58,20 +49,39 @@ def coordination_platforms(cat: Catalog, network: str = config.COORDINATION_GROU
                      .agg(F.max(not_in_keep_null("sensing_element_type",
                                                  config.FAILED_ELEMENT_TYPES).cast("int")).alias("k")))
     all_failed = element_state.filter(F.col("k") == 0).select("platform_id")
-    platforms = cat.platforms.filter(F.col("platform_deployment_plans").contains(network))
-    if require_acronym:
-        platforms = platforms.filter(F.col("platform_acronym").isNotNull())
-    kept = (platforms.select("platform_id")
+    return (named_platforms(cat, network, require_acronym).select("platform_id")
             .join(linked, "platform_id", "left_semi")
             .join(owned, "platform_id", "left_semi")
             .join(all_failed, "platform_id", "left_anti"))
+
+
+def named_platforms(cat: Catalog, network: str, require_acronym: bool) -> DataFrame:
+    """Platforms whose plan text names the network."""
+    platforms = cat.platforms.filter(F.col("platform_deployment_plans").contains(network))
+    return platforms.filter(F.col("platform_acronym").isNotNull()) if require_acronym else platforms
+
+
+def coordination_platforms(cat: Catalog, network: str = config.COORDINATION_GROUP,
+                           require_acronym: bool = True, ids: DataFrame | None = None) -> DataFrame:
+    """Platforms the coverage charts may show.
+
+    A platform qualifies when it has an acronym, belongs to a satellite
+    system of the coordination group, has an owner (any affiliation but
+    operator), has no instruments or at least one not failed or degraded
+    (an unknown instrument counts as kept), and its plan text names the group.
+    This is settled on ids alone; the rows with their long texts are joined
+    last, by more tasks as the catalog grows.  ``ids`` gives the
+    ``coordination_ids`` where a run has them already.
+    """
+    platforms = named_platforms(cat, network, require_acronym)
+    kept = coordination_ids(cat, network, require_acronym) if ids is None else ids
     tasks = tasks_for(cat.platforms)
     return platforms.repartition(tasks, "platform_id").join(kept.repartition(tasks, "platform_id"), "platform_id", "left_semi")
 
 
-def carriers(cat: Catalog, network: str = config.COORDINATION_GROUP) -> DataFrame:
+def carriers(cat: Catalog, network: str = config.COORDINATION_GROUP, ids: DataFrame | None = None) -> DataFrame:
     """One row per in-scope platform and sensor class that it names, with its orbit codes."""
-    platforms = coordination_platforms(cat, network)
+    platforms = coordination_platforms(cat, network, ids=ids)
     args = ("orbit_type", "orbit_crossing_time", "satellite_longitude_deg", "orbit_inclination_deg")
     return platforms.select(
         "platform_id", "platform_acronym",
@@ -81,19 +91,21 @@ def carriers(cat: Catalog, network: str = config.COORDINATION_GROUP) -> DataFram
         F.explode(sensor_class_array(F.col("platform_deployment_plans"))).alias("sensor"))
 
 
-def merged_lifetimes(carriers_df: DataFrame, dates: DataFrame) -> DataFrame:
+def merged_lifetimes(carriers_df: DataFrame, dates: DataFrame, life: DataFrame | None = None) -> DataFrame:
     """One row per sensor class and platform acronym with orbit and lifetime.
 
     Platforms sharing an acronym are one: the lowest platform_id gives the
     orbit fields, the lowest key-date id of each type gives the dates.  Rows
-    without both a launch and an end-of-life date are dropped.
+    without both a launch and an end-of-life date are dropped.  ``life`` gives
+    the ``lifetimes`` of ``dates`` where a run has them already.
     """
     # Aggregated before joining: the key-date scan is needed anyway, and the
     # join then meets one row per platform instead of every key-date row.  A
     # platform has a row per sensor class, so the join is dealt to more tasks
     # as the catalog grows.
     tasks = tasks_for(dates)
-    rows = carriers_df.repartition(tasks, "platform_id").join(lifetimes(dates).repartition(tasks, "platform_id"), "platform_id", "left")
+    life = lifetimes(dates) if life is None else life
+    rows = carriers_df.repartition(tasks, "platform_id").join(life.repartition(tasks, "platform_id"), "platform_id", "left")
     grouped = rows.groupBy("sensor", F.col("platform_acronym").alias("platform")).agg(
         F.min(F.struct("platform_id", "orbit_code", "sun_sync_code", "longitude")).alias("o"),
         F.min(F.when(F.col("launch_id").isNotNull(),
@@ -105,9 +117,10 @@ def merged_lifetimes(carriers_df: DataFrame, dates: DataFrame) -> DataFrame:
             .filter(F.col("launch_date").isNotNull() & F.col("eol_date").isNotNull()))
 
 
-def lifetimes_by_sensor(cat: Catalog, network: str = config.COORDINATION_GROUP) -> DataFrame:
+def lifetimes_by_sensor(cat: Catalog, network: str = config.COORDINATION_GROUP, ids: DataFrame | None = None,
+                        life: DataFrame | None = None) -> DataFrame:
     """The common input of all coverage charts: every class's platforms with orbit and lifetime."""
-    return merged_lifetimes(carriers(cat, network), cat.platform_dates)
+    return merged_lifetimes(carriers(cat, network, ids), cat.platform_dates, life)
 
 
 def sensor_platform_lifetimes(spark: SparkSession, catalog_dir: str) -> DataFrame:
@@ -283,10 +296,15 @@ def timeline_all_sensors(spark: SparkSession, catalog_dir: str, out_dir: str | N
     return write_partitioned(cells, out, "sensor", sort_within=["row_rank", "year"])
 
 
-def timeline_cell_colors(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """Every timeline cell with its chart colour (first matching palette rule)."""
+def timeline_cell_colors(spark: SparkSession, catalog_dir: str, ids: DataFrame | None = None,
+                         life: DataFrame | None = None) -> DataFrame:
+    """Every timeline cell with its chart colour (first matching palette rule).
+
+    ``ids`` and ``life`` give the platforms' ``coordination_ids`` and
+    ``lifetimes`` where a run has them already.
+    """
     cat = Catalog(spark, catalog_dir)
-    cells = all_sensor_cells(lifetimes_by_sensor(cat), chart_list(spark))
+    cells = all_sensor_cells(lifetimes_by_sensor(cat, ids=ids, life=life), chart_list(spark))
     return cells.select("sensor", "sensor_rank", "row_rank", "platform", "year", "orbit_code",
                         "palette", palette_color("palette", "orbit_code", "longitude").alias("color"))
 

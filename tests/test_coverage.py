@@ -192,6 +192,25 @@ def test_publication_lists_every_output(spark, sf0001, tmp_path):
     assert manifest["capability_matrix", "all"] == JOBS["capability_matrix"](spark, sf0001).count() > 0
 
 
+def test_publication_shares_what_its_reports_have_in_common(spark, sf0001, tmp_path, monkeypatch):
+    read, table = Counter(), Catalog.table
+    monkeypatch.setattr(Catalog, "table", lambda cat, name: read.update([name]) or table(cat, name))
+    publish.publish_reports(spark, sf0001, str(tmp_path / "published"))
+    assert read["platform_orgs"] == 4 and read["platform_elements"] == 4
+
+
+def test_charts_of_a_fleet_are_ranked_in_one_pass(spark, monkeypatch):
+    passes, rank_rows = [], country.rank_rows
+    monkeypatch.setattr(country, "rank_rows", lambda *args, **more: passes.append(1) or rank_rows(*args, **more))
+    day, end = dt.date(2022, 1, 1), dt.date(2022, 12, 30)
+    fleet = spark.createDataFrame([(1, "B", "SS"), (1, "B", "SS"), (2, "B", "Geo"), (3, "A", "Drift"), (4, "C", "Geo"), (5, None, "Geo"), (6, "D", None)],
+                                  "platform_id long, platform_acronym string, orbit_class string").withColumns({"launch_date": F.lit(day), "eol_date": F.lit(end)})
+    cells = country.fleet_cells(fleet).select("subset", "row_rank", "platform", "year", "orbit_class")
+    assert rows(cells) == Counter([("all", 1, "A", 2022, "Drift"), ("all", 2, "C", 2022, "Geo"), ("all", 3, "B", 2022, "SS"),
+                                   ("leo", 1, "A", 2022, "Drift"), ("leo", 2, "B", 2022, "SS"), ("geo", 1, "B", 2022, "Geo"), ("geo", 2, "C", 2022, "Geo")])
+    assert len(passes) == 1
+
+
 def test_register_work_grows_with_rows_not_pairs_of_one_name(spark):
     days = spark.range(30_000).select("id", F.lit("GEO").alias("name"), F.date_add(F.lit("2000-01-01").cast("date"), (F.col("id") % 9000).cast("int")).alias("launch"))
     missions = days.withColumnRenamed("id", "platform_id")
