@@ -43,12 +43,14 @@ def seeds(texts: DataFrame, key: str) -> DataFrame:
     Texts with fewer words than a window have no seeds.
     """
     hashed = texts.select(F.col(key), word_hashes().alias("_words"))
+    # A text too short for a window has an empty array. A filter on the number of words would be moved below the
+    # projection, and every text split and hashed a second time for it.
     masks = ", ".join(
         "transform(sequence(0, size(_words) - {0}), i -> xxhash64({1}L, {2}))".format(
             SPAN, number, ", ".join(f"get(_words, i + {place})" for place in mask))
         for number, mask in enumerate(MASKS))
-    return (hashed.where(F.size("_words") >= SPAN)
-            .select(key, F.size("_words").alias("_size"), F.posexplode(F.expr(f"concat({masks})")).alias("_at", "seed"))
+    return (hashed.select(key, F.size("_words").alias("_size"), F.posexplode(F.expr(
+                f"if(size(_words) >= {SPAN}, concat({masks}), cast(array() AS array<bigint>))")).alias("_at", "seed"))
             .select(key, (F.col("_at") % (F.col("_size") - (SPAN - 1))).alias("place"), "seed", "_size"))
 
 

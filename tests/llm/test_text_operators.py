@@ -159,6 +159,14 @@ def test_decontamination_judges_each_run_of_a_diagonal_alone(spark):
         (1, 0, 0, 20, 1.0), (1, 60, 60, 20, 1.0), (2, 29, 29, 12, 0.92)]
 
 
+def test_seeds_split_each_text_once(spark):
+    texts = spark.createDataFrame([(1, None), (2, ""), (3, "a b c d e"), (4, "a b c d e f"), (5, "A-b c, d e f g"), (5, "A-b c, d e f g")],
+                                  "doc_id long, text string")
+    made = decontaminate.seeds(texts, "doc_id")
+    assert Counter((r.doc_id, r.place, r._size) for r in made.collect()) == {(4, 0, 6): 2, (5, 0, 7): 4, (5, 1, 7): 4}
+    assert made._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_licences_by_line(spark, odd_docs):
     docs = spark.createDataFrame([(1, "Intro\nlicensed under CC BY-NC 4.0\nmore text here", None, None),
                                   (2, "Released under the MIT Licence", None, None), (3, "the MIT campus", None, None)], SCHEMA)
