report_envelope_parse: rank records without moving them a second time

Symptom: the query wrote 33 MB of shuffle for 37500 platforms of a few MB.
Evidence: rows ranked as one group were shuffled again, whole, to join the offset of their slice, though there is one offset per slice however large the table is.
Fix: without groups, rank_rows sends the slices' offsets to every task, so the ranked rows stay where they are; grouped ranks are joined as before.
Effect: at 1 GB of input CPU 598 -> 637 s, shuffle 3.30 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 1987 -> 1879 s, shuffle 19.78 -> 13.14 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 4.85 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 1 GB of input CPU 581 -> 613 s, shuffle 3.31 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -51,5 +51,8 @@ def rank_rows(df: DataFrame, keys: Sequence[Column], group: Sequence[str] = (),
     match = [f"_of{i}" for i in range(len(group) + 1)]
     offsets = counts.select(*[F.col(c).alias(m) for c, m in zip(["_slice", *group], match)],
                             (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+    if not group:
+        # One row per slice, however large the table; sent to every task, so that the ranked rows stay where they are.
+        offsets = F.broadcast(offsets)
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(m)) for c, m in zip(["_slice", *group], match)])
     return sliced.join(offsets, same).select(*df.columns, (F.col("_offset") + F.col("_row")).cast("int").alias(rank_col))

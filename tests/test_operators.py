@@ -33,6 +33,17 @@ def test_rank_rows_without_groups_and_null_keys(spark):
     assert got == [(3, 1), (2, 2), (1, 3), (4, 4)]
 
 
+def test_ranks_without_groups_leave_rows_in_place(spark):
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a table too large to be sent to every task
+    try:
+        ranked = rank_rows(spark.createDataFrame([(3,), (None,), (1,), (3,)], "u int"), [F.col("u")])
+        assert [tuple(r) for r in ranked.orderBy("row_rank").collect()] == [(1, 1), (3, 2), (3, 3), (None, 4)]
+        assert "SortMergeJoin" not in ranked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+
+
 def test_connected_components_against_union_find(spark):
     rnd = random.Random(5)
     edges = [(rnd.randrange(200), rnd.randrange(150)) for _ in range(260)]
